@@ -144,4 +144,4 @@ def parse_ctime(c: ColumnLike) -> Column:
 def archive_date(c: ColumnLike) -> Column:
     """The ``YYYYMMDD`` date in an archive name such as ``tolls-20240307.tgz``."""
     digits = F.regexp_extract(_col(c), r"(\d{8})\.tgz$", 1)
-    return F.try_to_date(F.nullif(digits, F.lit("")), F.lit("yyyyMMdd"))
+    return F.try_to_date(F.nullif(digits, F.lit("")), "yyyyMMdd")

@@ -191,7 +191,7 @@ def top_categories_per_mall(fact: DataFrame, k: int = 3) -> DataFrame:
 TOP_CATEGORIES_PER_MALL_SQL = """
 SELECT shopping_mall_id, rank, category, revenue FROM (
   SELECT shopping_mall_id, category, revenue,
-         CAST(row_number() OVER (PARTITION BY shopping_mall_id ORDER BY revenue DESC, category COLLATE binary) AS INTEGER) AS rank
+         CAST(row_number() OVER (PARTITION BY shopping_mall_id ORDER BY revenue DESC, category) AS INTEGER) AS rank
   FROM (SELECT shopping_mall_id, category, CAST(sum({amount}) AS DECIMAL(38,2)) AS revenue FROM fact
         WHERE shopping_mall_id IS NOT NULL AND category IS NOT NULL GROUP BY 1, 2) s
   WHERE revenue IS NOT NULL) r

@@ -174,7 +174,7 @@ FROM customer_transaction GROUP BY ALL HAVING count(*) >= 2
 """
 
 INVOICE_KEY_VARIANTS_SQL = """
-SELECT upper(trim(invoice_no)) AS normalised_no, count(DISTINCT invoice_no) AS spellings, count(*) AS rows
+SELECT translate(trim(invoice_no), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS normalised_no, count(DISTINCT invoice_no) AS spellings, count(*) AS rows
 FROM customer_transaction WHERE invoice_no IS NOT NULL
 GROUP BY 1 HAVING count(DISTINCT invoice_no) >= 2
 """

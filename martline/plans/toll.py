@@ -308,7 +308,8 @@ CONSOLIDATION_SQL = f"""
 WITH c AS ({VEHICLE_CSV_FIELDS_SQL}), t AS ({PLAZA_TSV_FIELDS_SQL}), p AS ({PAYMENT_ALIGNED_FIELDS_SQL}),
      k AS (SELECT DISTINCT archive, line_no FROM toll_lines)
 SELECT k.archive, k.line_no,
-       upper(coalesce(c.fields, '') || ',' || coalesce(t.fields, '') || ',' || coalesce(p.fields, '')) AS line
+       translate(coalesce(c.fields, '') || ',' || coalesce(t.fields, '') || ',' || coalesce(p.fields, ''),
+                 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS line
 FROM k LEFT JOIN c USING (archive, line_no) LEFT JOIN t USING (archive, line_no) LEFT JOIN p USING (archive, line_no)
 """
 
