@@ -120,14 +120,18 @@ def enrich(tx: DataFrame, dims: Dimensions, keep: tuple[str, ...] = ()) -> DataF
     return j.select(*STAGING_COLUMNS, *keep)
 
 
-def clean(enriched: DataFrame) -> DataFrame:
-    """Drop exact repeats (price still text), relabel, parse price, keep positive prices."""
-    distinct = enriched.dropDuplicates()
+def finish(distinct: DataFrame) -> DataFrame:
+    """Relabel the category, parse the price and keep positive prices."""
     relabelled = distinct.withColumn("category", replace_values("category", CATEGORY_RELABEL))
     parsed = relabelled.withColumn("price", parse_double("price"))
     return keep_positive(parsed, "price")
 
 
+def clean(enriched: DataFrame) -> DataFrame:
+    """Drop exact repeats (price still text), then :func:`finish`."""
+    return finish(enriched.dropDuplicates())
+
+
 def stage(tx: DataFrame, dims: Dimensions) -> DataFrame:
     """The staging rows of a transaction slice."""
     return clean(enrich(tx, dims)).select(*STAGING_COLUMNS)
@@ -157,6 +161,13 @@ def gender_mart(fact: DataFrame) -> DataFrame:
     return revenue_by(fact, ["gender"]).withColumnRenamed("revenue", "total_transactions")
 
 
+def staging_text_schema() -> T.StructType:
+    """The 14 staging columns before parsing: price still as its landed text."""
+    return T.StructType(
+        [T.StructField("price", T.StringType()) if f.name == "price" else f for f in _staging_schema().fields]
+    )
+
+
 def _staging_schema() -> T.StructType:
     return T.StructType(
         [T.StructField("gender_name", T.StringType()) if f.name == "gender" else f for f in FACT_SCHEMA.fields]

@@ -153,6 +153,13 @@ class Warehouse:
         """The fact rows one committed load appended."""
         return self.fact_with_load_id().where(F.col("load_id") == load_id).select(*FACT_COLUMNS)
 
+    def committed_rows(self, table: str, schema: T.StructType) -> DataFrame:
+        """All committed versions of an append-style side table (``schema`` columns)."""
+        rows = self._read(table, _with_load_id(schema))
+        if rows is None:
+            return self.spark.createDataFrame([], schema)
+        return self._committed(rows).select(*schema.fieldNames())
+
     def read_version(self, table: str, load_id: str, schema: T.StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.path(table)}/load_id={load_id}")
 

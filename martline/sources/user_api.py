@@ -150,8 +150,8 @@ def _urllib_fetch(url: str, timeout: float) -> tuple[int | None, str | None, str
 
     try:
         with urllib.request.urlopen(url, timeout=timeout) as resp:
-            status = getattr(resp, "status", None) or 200
-            return int(status), resp.read().decode("utf-8", errors="replace"), None
+            status = getattr(resp, "status", None)  # None for non-HTTP schemes such as file://
+            return (int(status) if status is not None else None), resp.read().decode("utf-8", errors="replace"), None
     except urllib.error.HTTPError as exc:
         body = exc.read().decode("utf-8", errors="replace") if exc.fp else None
         return int(exc.code), body, f"HTTP {exc.code}"
