@@ -46,10 +46,10 @@ def parse_double(c: ColumnLike) -> Column:
     text = F.trim(_col(c))
     parsed = text.try_cast("double")
     checked = F.when(
-        text.isNotNull() & parsed.isNull(),
+        parsed.isNull() & text.isNotNull(),
         F.raise_error(F.concat(F.lit("malformed number: '"), text, F.lit("'"))).cast("double"),
     ).otherwise(parsed)
-    return F.when(F.isnan(checked), F.lit(None).cast("double")).otherwise(checked)
+    return F.nanvl(checked, F.lit(None).cast("double"))
 
 
 def parse_bigint(c: ColumnLike, what: str = "id") -> Column:

@@ -14,14 +14,19 @@ from pyspark.sql import functions as F
 from martline.functions import is_positive_price, line_amount
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only when it provably holds at most ``max_rows`` rows.
+def fits(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` provably holds at most ``max_rows`` rows.
 
     The check reads at most ``max_rows + 1`` rows (a limited count), so it
-    stays cheap even when the table turns out to be large; a larger table is
-    returned unmarked and joins by shuffle instead.
+    stays cheap even when the table turns out to be large.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+    """Mark ``df`` for broadcast only when it provably holds at most ``max_rows`` rows;
+    a larger table is returned unmarked and joins by shuffle instead."""
+    if fits(df, max_rows):
         return F.broadcast(df)
     return df
 

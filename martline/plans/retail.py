@@ -29,8 +29,8 @@ from pyspark.sql import types as T
 
 from martline.functions import full_name, parse_double, replace_values
 from martline.operators.relational import (
-    bounded_broadcast,
     daily_slice,
+    fits,
     history_slice,
     keep_positive,
     lookup_join,
@@ -80,38 +80,60 @@ class Dimensions:
     payments: DataFrame
     malls: DataFrame
     genders: DataFrame
+    cached: tuple[DataFrame, ...] = ()
+
+    def release(self) -> None:
+        """Drop the cached dimension data."""
+        for df in self.cached:
+            df.unpersist()
 
 
 def load_dimensions(spark: SparkSession, tables_dir: str, patched: bool) -> Dimensions:
-    """Parse the master inputs; with ``patched`` the daily workbook is applied over the base."""
+    """Parse the master inputs; with ``patched`` the daily workbook is applied over the base.
+
+    Each dimension is made distinct on (id, label) and its size is checked
+    before it is marked for broadcast: the master sheets together (one check),
+    the genders and the users. A dimension over its bound joins by shuffle.
+    The checked dimensions are cached, so the check and the join read the
+    inputs once.
+    """
     records = sheet_records(master_sheet_rows(spark, tables_dir))
     if patched:
         check_unique_ids(records)
         sheets = upsert(records)
     else:
         sheets = records.where(F.col("workbook") == "base").select("sheet", "id", "label")
+    sheets = sheets.distinct().cache()
+    small_sheets = fits(sheets, MASTER_BROADCAST_ROWS)
 
     def sheet(name: str) -> DataFrame:
         label = MASTER_SHEETS[name]
         dim = sheets.where(F.col("sheet") == name).select("id", F.col("label").alias(label))
-        return bounded_broadcast(dim, MASTER_BROADCAST_ROWS)
+        return F.broadcast(dim) if small_sheets else dim
 
-    users = page_records(read_table(spark, tables_dir, "user_pages")).select(
-        "id", full_name("first_name", "last_name").alias("full_name")
+    users = (
+        page_records(read_table(spark, tables_dir, "user_pages"))
+        .select("id", full_name("first_name", "last_name").alias("full_name"))
+        .distinct()
+        .cache()
     )
-    genders = gender_records(read_table(spark, tables_dir, "gender_docs"))
+    genders = gender_records(read_table(spark, tables_dir, "gender_docs")).distinct().cache()
     return Dimensions(
-        users=bounded_broadcast(users, USER_BROADCAST_ROWS),
+        users=F.broadcast(users) if fits(users, USER_BROADCAST_ROWS) else users,
         categories=sheet("master_category"),
         payments=sheet("master_payment_method"),
         malls=sheet("master_shopping_mall"),
-        genders=bounded_broadcast(genders, MASTER_BROADCAST_ROWS),
+        genders=F.broadcast(genders) if fits(genders, MASTER_BROADCAST_ROWS) else genders,
+        cached=(sheets, users, genders),
     )
 
 
+SOURCE_COLUMNS = [c for c in TRANSACTION_COLUMNS if c != "received_at"]
+
+
 def enrich(tx: DataFrame, dims: Dimensions, keep: tuple[str, ...] = ()) -> DataFrame:
     """Left-join the five dimensions; returns the 14 staging columns (price as text)."""
-    t = tx.select(*[c for c in TRANSACTION_COLUMNS if c != "received_at"], *keep)
+    t = tx.select(*SOURCE_COLUMNS, *keep)
     j = lookup_join(t, dims.users, "user_id", "id", ["full_name"])
     j = lookup_join(j, dims.categories, "category_id", "id", ["category"])
     j = lookup_join(j, dims.payments, "payment_method_id", "id", ["payment_method"])
@@ -132,9 +154,22 @@ def clean(enriched: DataFrame) -> DataFrame:
     return finish(enriched.dropDuplicates())
 
 
+def distinct_enriched(tx: DataFrame, dims: Dimensions) -> DataFrame:
+    """The distinct 14-column staging rows (price still text) of a slice.
+
+    Equal to ``enrich(tx, dims).dropDuplicates()``: every staging row is its
+    source row's nine columns plus labels looked up by those columns, so two
+    source rows that differ in any of the nine never meet, and with distinct
+    dimensions one source row never yields two equal rows. De-duplicating the
+    nine landed columns first shuffles narrower rows, before the joins, and
+    the map-side partial step collapses re-sent copies within each task.
+    """
+    return enrich(tx.select(*SOURCE_COLUMNS).dropDuplicates(), dims)
+
+
 def stage(tx: DataFrame, dims: Dimensions) -> DataFrame:
     """The staging rows of a transaction slice."""
-    return clean(enrich(tx, dims)).select(*STAGING_COLUMNS)
+    return finish(distinct_enriched(tx, dims)).select(*STAGING_COLUMNS)
 
 
 def quarantine_reason() -> F.Column:
@@ -193,6 +228,7 @@ def run_load(
     run_date: str,
     mode: str,
     stop_at: Callable[[str], None] | None = None,
+    quarantine: bool = False,
 ) -> LoadResult:
     """One load: ``initial`` stages the history before ``run_date`` with base masters;
     ``daily`` stages the rows of ``run_date`` with masters patched by the daily
@@ -200,7 +236,8 @@ def run_load(
     committed to the run log, then the gender mart is rebuilt.
 
     ``stop_at`` is called with each step name once the step is done; raising
-    from it stops the load there.
+    from it stops the load there. With ``quarantine`` the rows dropped for
+    their price are also written beside the staging table.
     """
     if mode not in ("initial", "daily"):
         raise ValueError(f"unknown load mode {mode!r}")
@@ -214,7 +251,9 @@ def run_load(
     batch = history_slice(tx, "invoice_date", run_date) if mode == "initial" else daily_slice(tx, "invoice_date", run_date)
 
     warehouse.write_version(stage(batch, dims), "staging", load_id)
-    warehouse.write_version(rejected_rows(batch), "quarantine", load_id)
+    dims.release()
+    if quarantine:
+        warehouse.write_version(rejected_rows(batch), "quarantine", load_id)
     step("staging")
 
     staged = warehouse.read_version("staging", load_id, _staging_schema())
@@ -250,6 +289,7 @@ def retail_staging_table(spark: SparkSession, tables_dir: str, run_date: str = D
     batch = history_slice(read_transactions(spark, tables_dir), "invoice_date", run_date)
     load_id = new_load_id(dt.datetime.now(dt.timezone.utc))
     warehouse.write_version(stage(batch, dims), "staging", load_id)
+    dims.release()
     return warehouse.read_version("staging", load_id, _staging_schema()).select(*STAGING_COLUMNS)
 
 
