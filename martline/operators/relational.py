@@ -74,38 +74,56 @@ def new_rows(batch: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFr
     return batch.join(t, list(keys), "left_anti")
 
 
-def _patch(base: DataFrame, delta: DataFrame, keys: Sequence[str], how: str, prefer: str) -> DataFrame:
+def _patch(base: DataFrame, delta: DataFrame, keys: Sequence[str], keep: str, prefer: str) -> DataFrame:
+    """Combine base and delta rows per key in one aggregation (no full outer join).
+
+    Both sides are tagged and unioned, then grouped by key: per value column
+    the base value and the delta value are picked and combined with
+    ``coalesce`` in the preferred order. ``keep`` is ``"base"`` (keys of the
+    base only) or ``"all"`` (keys of either side). Keys must be unique
+    within each side (see :func:`unique_key_violations`); the aggregation
+    is partial per task, so a large base never has to shuffle whole rows
+    to meet a small delta.
+    """
     value_cols = [c for c in base.columns if c not in keys]
-    extra = [c for c in delta.columns if c not in keys and c not in value_cols]
-    b = base.select(*keys, *[F.col(c).alias(f"_b_{c}") for c in value_cols], F.lit(True).alias("_in_base"))
-    d = delta.select(*keys, *[F.col(c).alias(f"_d_{c}") for c in value_cols + extra if c in delta.columns])
-    joined = b.join(d, list(keys), how)
+    tagged = base.select(*keys, *value_cols, F.lit(0).alias("_side")).unionByName(
+        delta.select(
+            *keys,
+            *[(F.col(c) if c in delta.columns else F.lit(None).cast(base.schema[c].dataType)).alias(c) for c in value_cols],
+            F.lit(1).alias("_side"),
+        )
+    )
+    aggs = [F.max((F.col("_side") == 0).cast("int")).alias("_in_base")]
+    for c in value_cols:
+        aggs.append(F.first(F.when(F.col("_side") == 0, F.col(c)), ignorenulls=True).alias(f"_b_{c}"))
+        aggs.append(F.first(F.when(F.col("_side") == 1, F.col(c)), ignorenulls=True).alias(f"_d_{c}"))
+    grouped = tagged.groupBy(*keys).agg(*aggs)
+    if keep == "base":
+        grouped = grouped.where(F.col("_in_base") == 1)
     out = []
     for c in value_cols:
-        bc, dc = F.col(f"_b_{c}"), (F.col(f"_d_{c}") if c in delta.columns else F.lit(None))
-        out.append((F.coalesce(dc, bc) if prefer == "delta" else F.coalesce(bc, dc)).alias(c))
-    for c in extra:
-        out.append(F.col(f"_d_{c}").alias(c))
-    return joined.select(*keys, *out)
+        b, d = F.col(f"_b_{c}"), F.col(f"_d_{c}")
+        out.append((F.coalesce(d, b) if prefer == "delta" else F.coalesce(b, d)).alias(c))
+    return grouped.select(*keys, *out)
 
 
 def update_by_key(base: DataFrame, delta: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Overwrite base cells with non-null delta cells for keys already in base; add no rows."""
-    return _patch(base, delta, keys, "left", "delta")
+    return _patch(base, delta, keys, "base", "delta")
 
 
 def fill_by_key(base: DataFrame, delta: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Union keys; base values win and delta only fills base nulls."""
-    return _patch(base, delta, keys, "full", "base")
+    return _patch(base, delta, keys, "all", "base")
 
 
 def upsert_by_key(base: DataFrame, delta: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Delta values win where non-null, new keys are added, nothing is deleted.
 
     Equal to :func:`update_by_key` followed by :func:`fill_by_key`, in one
-    full outer join. An empty delta leaves the base unchanged.
+    aggregation. An empty delta leaves the base unchanged.
     """
-    return _patch(base, delta, keys, "full", "delta")
+    return _patch(base, delta, keys, "all", "delta")
 
 
 def unique_key_violations(df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -88,7 +88,9 @@ class Dimensions:
             df.unpersist()
 
 
-def load_dimensions(spark: SparkSession, tables_dir: str, patched: bool) -> Dimensions:
+def load_dimensions(
+    spark: SparkSession, tables_dir: str, patched: bool, sheet_rows: DataFrame | None = None
+) -> Dimensions:
     """Parse the master inputs; with ``patched`` the daily workbook is applied over the base.
 
     Each dimension is made distinct on (id, label) and its size is checked
@@ -97,8 +99,10 @@ def load_dimensions(spark: SparkSession, tables_dir: str, patched: bool) -> Dime
     The checked dimensions are cached, so the check and the join read the
     inputs once.
     """
-    records = sheet_records(master_sheet_rows(spark, tables_dir))
+    rows = sheet_rows if sheet_rows is not None else master_sheet_rows(spark, tables_dir)
+    records = sheet_records(rows)
     if patched:
+        records = records.cache()
         check_unique_ids(records)
         sheets = upsert(records)
     else:
@@ -124,7 +128,7 @@ def load_dimensions(spark: SparkSession, tables_dir: str, patched: bool) -> Dime
         payments=sheet("master_payment_method"),
         malls=sheet("master_shopping_mall"),
         genders=F.broadcast(genders) if fits(genders, MASTER_BROADCAST_ROWS) else genders,
-        cached=(sheets, users, genders),
+        cached=(sheets, users, genders, records),
     )
 
 
@@ -245,13 +249,15 @@ def run_load(
     run_ts = dt.datetime.now(dt.timezone.utc)
     load_id = new_load_id(run_ts)
 
-    require_master_inputs(spark, tables_dir)
-    dims = load_dimensions(spark, tables_dir, patched=(mode == "daily"))
+    sheet_rows = master_sheet_rows(spark, tables_dir).cache()
+    require_master_inputs(spark, tables_dir, sheet_rows)
+    dims = load_dimensions(spark, tables_dir, patched=(mode == "daily"), sheet_rows=sheet_rows)
     tx = read_transactions(spark, tables_dir)
     batch = history_slice(tx, "invoice_date", run_date) if mode == "initial" else daily_slice(tx, "invoice_date", run_date)
 
     warehouse.write_version(stage(batch, dims), "staging", load_id)
     dims.release()
+    sheet_rows.unpersist()
     if quarantine:
         warehouse.write_version(rejected_rows(batch), "quarantine", load_id)
     step("staging")

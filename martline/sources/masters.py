@@ -125,11 +125,11 @@ def missing_master_inputs(
         [(wb, sh) for wb in workbooks for sh in MASTER_SHEETS] + [(gender_xml, None)],
         "path string, sheet string",
     )
-    present = sheet_rows.select(F.col("workbook").alias("path"), "sheet").unionByName(
+    present = sheet_rows.select(F.col("workbook").alias("path"), "sheet").distinct().unionByName(
         gender_docs.select("path", F.lit(None).cast("string").alias("sheet"))
     )
     missing = expected.join(
-        present.distinct(),
+        present,
         (expected["path"] == present["path"]) & expected["sheet"].eqNullSafe(present["sheet"]),
         "left_anti",
     )
@@ -140,11 +140,10 @@ class MissingInputsError(RuntimeError):
     """Raised before a load starts when expected master inputs are absent."""
 
 
-def require_master_inputs(spark: SparkSession, tables_dir: str) -> None:
+def require_master_inputs(spark: SparkSession, tables_dir: str, sheet_rows: DataFrame | None = None) -> None:
     """Stop with an error naming every absent master input."""
-    missing = missing_master_inputs(
-        spark, master_sheet_rows(spark, tables_dir), read_table(spark, tables_dir, "gender_docs")
-    )
+    rows = sheet_rows if sheet_rows is not None else master_sheet_rows(spark, tables_dir)
+    missing = missing_master_inputs(spark, rows, read_table(spark, tables_dir, "gender_docs").select("path"))
     absent = missing.limit(100).collect()
     if absent:
         names = ", ".join(f"{r['path']}" + (f" [{r['sheet']}]" if r["sheet"] else "") for r in absent)
