@@ -64,13 +64,30 @@ def lookup_join(
     return fact.join(d, cond, "left").drop("_lk")
 
 
-def new_rows(batch: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
+# Batches with up to this many distinct keys filter the target by broadcasting their keys.
+BATCH_KEYS_BROADCAST = 2_000_000
+
+
+def new_rows(
+    batch: DataFrame, target: DataFrame, keys: Sequence[str], max_broadcast_keys: int = BATCH_KEYS_BROADCAST
+) -> DataFrame:
     """Rows of ``batch`` whose key is not yet in ``target``.
 
     Plain equality: a row with a null key never matches, so it always
     counts as new. Several new rows sharing a key all pass.
+
+    A daily batch is small and the target (the fact) grows without bound,
+    so when the batch's distinct keys provably fit ``max_broadcast_keys``
+    they are broadcast to filter the target's key column inside each scan
+    task (a map-side semi-join); only the target keys that occur in the
+    batch then meet the batch in the anti-join. A larger batch anti-joins
+    against the whole key column by shuffle.
     """
-    t = target.select(*keys).where(" AND ".join(f"`{k}` IS NOT NULL" for k in keys))
+    not_null = " AND ".join(f"`{k}` IS NOT NULL" for k in keys)
+    t = target.select(*keys).where(not_null)
+    batch_keys = batch.select(*keys).where(not_null).distinct()
+    if fits(batch_keys, max_broadcast_keys):
+        t = t.join(F.broadcast(batch_keys), list(keys), "left_semi").distinct()
     return batch.join(t, list(keys), "left_anti")
 
 

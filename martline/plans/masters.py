@@ -114,6 +114,14 @@ def master_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return change_log(sheet_records(master_sheet_rows(spark, tables_dir)))
 
 
+HISTORY_SCHEMA = "sheet string, id bigint, version int, label string"
+
+
+def create_history(spark: SparkSession, history_path: str) -> None:
+    """Create an empty label-history table."""
+    spark.createDataFrame([], HISTORY_SCHEMA).write.mode("errorifexists").parquet(history_path)
+
+
 def append_history(history_path: str, records: DataFrame) -> DataFrame:
     """Append the versions not yet in the history table at ``history_path``.
 
@@ -122,16 +130,13 @@ def append_history(history_path: str, records: DataFrame) -> DataFrame:
     the whole history with ``is_current`` derived on read.
     """
     spark = records.sparkSession
-    candidates = history_versions(records)
-    try:
-        stored = spark.read.parquet(history_path)
-        fresh = candidates.join(stored.select("sheet", "id", "version"), ["sheet", "id", "version"], "left_anti")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
-            raise
-        fresh = candidates
+    candidates = history_versions(records).select(
+        "sheet", "id", F.col("version").cast("int").alias("version"), "label"
+    )
+    stored = spark.read.schema(HISTORY_SCHEMA).parquet(history_path)
+    fresh = candidates.join(stored.select("sheet", "id", "version"), ["sheet", "id", "version"], "left_anti")
     fresh.write.mode("append").parquet(history_path)
-    return mark_current(spark.read.parquet(history_path))
+    return mark_current(spark.read.schema(HISTORY_SCHEMA).parquet(history_path))
 
 
 def master_dimension_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -139,7 +144,9 @@ def master_dimension_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     from martline.session import fresh_dir
 
     records = sheet_records(master_sheet_rows(spark, tables_dir))
-    return append_history(fresh_dir(spark, "master-history"), records).select(*HISTORY_COLUMNS)
+    path = fresh_dir(spark, "master-history")
+    create_history(spark, path)
+    return append_history(path, records).select(*HISTORY_COLUMNS)
 
 
 # -- reference SQL (DuckDB) over ``sheet_records`` -------------------------------

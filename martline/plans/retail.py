@@ -38,7 +38,7 @@ from martline.operators.relational import (
     revenue_by,
 )
 from martline.plans.masters import check_unique_ids, upsert
-from martline.plans.warehouse import FACT_COLUMNS, FACT_SCHEMA, Warehouse, new_load_id
+from martline.plans.warehouse import FACT_COLUMNS, FACT_SCHEMA, STAGING_TEXT_SCHEMA, Warehouse, new_load_id
 from martline.session import fresh_dir
 from martline.sources.landed import TRANSACTION_COLUMNS, master_sheet_rows, read_table, read_transactions
 from martline.sources.masters import MASTER_SHEETS, gender_records, require_master_inputs, sheet_records
@@ -202,9 +202,7 @@ def gender_mart(fact: DataFrame) -> DataFrame:
 
 def staging_text_schema() -> T.StructType:
     """The 14 staging columns before parsing: price still as its landed text."""
-    return T.StructType(
-        [T.StructField("price", T.StringType()) if f.name == "price" else f for f in _staging_schema().fields]
-    )
+    return STAGING_TEXT_SCHEMA
 
 
 def _staging_schema() -> T.StructType:

@@ -52,6 +52,19 @@ FACT_SCHEMA = T.StructType(
 )
 FACT_COLUMNS = [f.name for f in FACT_SCHEMA.fields]
 
+# Staged rows before the price is parsed (text), kept by the streamed load for
+# rows without an invoice number.
+STAGING_TEXT_SCHEMA = T.StructType(
+    [
+        T.StructField("gender_name", T.StringType())
+        if f.name == "gender"
+        else T.StructField("price", T.StringType())
+        if f.name == "price"
+        else f
+        for f in FACT_SCHEMA.fields
+    ]
+)
+
 RUN_LOG_SCHEMA = T.StructType(
     [
         T.StructField("load_id", T.StringType()),
@@ -96,6 +109,8 @@ class Warehouse:
         """
         empty_fact = self.spark.createDataFrame([], FACT_SCHEMA)
         empty_fact.write.mode("errorifexists").parquet(f"{self.path('fact')}/load_id={UNCOMMITTED_SEED}")
+        empty_loose = self.spark.createDataFrame([], STAGING_TEXT_SCHEMA)
+        empty_loose.write.mode("errorifexists").parquet(f"{self.path('loose_staging')}/load_id={UNCOMMITTED_SEED}")
         self.spark.createDataFrame([], RUN_LOG_SCHEMA).write.mode("errorifexists").parquet(self.path("run_log"))
         return self
 
