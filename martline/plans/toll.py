@@ -26,6 +26,7 @@ from martline.functions import (
     select_fields,
     squeeze_spaces,
 )
+from martline.operators.positional import zip_by_position
 from martline.session import fresh_dir
 from martline.sinks.text import write_ordered_lines
 from martline.sources.landed import toll_lines
@@ -74,13 +75,26 @@ def consolidate(lines: DataFrame) -> DataFrame:
     A missing member or line contributes an empty part, like ``paste``; the
     rows run from line 1 to the longest member's last line.
     """
-    zipped = by_position(lines)
     parts = [
-        F.coalesce(csv_fields(F.col("csv_line")), F.lit("")),
-        F.coalesce(tsv_fields(F.col("tsv_line")), F.lit("")),
-        F.coalesce(payment_fields(F.col("payment_line")), F.lit("")),
+        member_fields(lines, CSV_MEMBER, csv_fields),
+        member_fields(lines, TSV_MEMBER, tsv_fields),
+        member_fields(lines, PAYMENT_MEMBER, payment_fields),
     ]
-    return zipped.select("archive", "line_no", ascii_upper(F.concat_ws(",", *parts)).alias("line"))
+    zipped = zip_by_position(parts, keys=["archive"], text_col="fields", sep=",")
+    return zipped.select("archive", "line_no", ascii_upper(F.col("line")).alias("line"))
+
+
+def consolidate_archives(spark: SparkSession, archives: str, out: str) -> DataFrame:
+    """The toll pipeline from files: read every ``.tgz`` under ``archives`` without
+    unpacking it, consolidate, and write one ordered text file per archive under ``out``.
+
+    Returns the consolidated records ``(archive, line_no, line)``.
+    """
+    from martline.sources.archive import scan_archives
+
+    records = consolidate(scan_archives(spark, archives, root=archives, members=MEMBERS))
+    write_ordered_lines(records, out, "archive", "line_no", "line")
+    return records
 
 
 def passes_typed(lines: DataFrame) -> DataFrame:

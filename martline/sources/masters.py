@@ -100,6 +100,14 @@ def gender_records(docs: DataFrame) -> DataFrame:
     )
 
 
+def gender_files(spark: SparkSession, path: str) -> DataFrame:
+    """``(id, gender_name)`` from XML files under ``path``, one document per file."""
+    docs = spark.read.option("wholetext", "true").text(path).select(
+        F.col("_metadata.file_path").alias("path"), F.col("value").alias("content")
+    )
+    return gender_records(docs)
+
+
 def gender_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Job: the gender XML master as id and name records."""
     return gender_records(read_table(spark, tables_dir, "gender_docs"))

@@ -114,6 +114,23 @@ def user_id_conflicts(pages: DataFrame) -> DataFrame:
     )
 
 
+def page_files(spark: SparkSession, path: str) -> DataFrame:
+    """Saved API responses under ``path`` (one JSON document per file) as fetched pages.
+
+    Each file counts as a fetch with status 200; ``url`` is the file path and
+    ``fetched_at`` its modification time, so :func:`page_records` and
+    :func:`user_dimension` apply unchanged.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return files.select(
+        F.xxhash64("path").alias("fetch_id"),
+        F.col("path").alias("url"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("fetched_at"),
+        F.lit(200).alias("status"),
+        F.col("content").cast("string").alias("body"),
+    )
+
+
 def user_page_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Job: flatten the fetched user pages into one row per user element."""
     return page_records(read_table(spark, tables_dir, "user_pages"))

@@ -168,3 +168,49 @@ def test_reference_readers_match_sql(spark, sf001):
     assert_same(page_records(read_table(spark, sf001, "user_pages")), statement("SELECT * FROM page_records", plain), sf001)
     assert_same(sheet_records(master_sheet_rows(spark, sf001)), statement("SELECT * FROM sheet_records", plain), sf001)
     assert_same(gender_records(read_table(spark, sf001, "gender_docs")), statement("SELECT * FROM gender_records", plain), sf001)
+
+
+def test_scan_lines_numbers_across_many_splits(spark, tmp_path):
+    from martline.sources.lines import scan_lines
+
+    folder = tmp_path / "txt"
+    folder.mkdir()
+    # Made-up member files: one large (many splits), one with CR endings and an empty line.
+    (folder / "big.txt").write_text("".join(f"line {i}\n" for i in range(1, 20001)))
+    (folder / "crlf.tsv").write_bytes(b"a\r\nb\rc\n\nd")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        rows = scan_lines(spark, str(folder), root=str(tmp_path)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    big = sorted((r["line_no"], r["line"]) for r in rows if r["source"] == "txt/big.txt")
+    assert big == [(i, f"line {i}") for i in range(1, 20001)]
+    crlf = sorted((r["line_no"], r["line"]) for r in rows if r["source"] == "txt/crlf.tsv")
+    assert crlf == [(1, "a\r"), (2, "b\rc"), (3, ""), (4, "d")]
+
+
+def test_missing_files(spark, tmp_path):
+    from martline.sources.lines import missing_files
+
+    (tmp_path / "a.csv").write_text("x\n")
+    (tmp_path / "empty.tsv").write_text("")
+    expected = spark.createDataFrame([("a.csv",), ("empty.tsv",), ("gone.txt",)], "path string")
+    assert sorted(r["path"] for r in missing_files(spark, expected, str(tmp_path)).collect()) == ["empty.tsv", "gone.txt"]
+
+
+def test_page_and_gender_files(spark, tmp_path):
+    from martline.sources.masters import gender_files
+    from martline.sources.user_api import page_files
+
+    pages_dir = tmp_path / "pages"
+    pages_dir.mkdir()
+    # Made-up saved API responses for the test.
+    (pages_dir / "p1.json").write_text('{"users": [{"id": 9, "firstName": "Iñes", "lastName": "Dal"}]}')
+    (pages_dir / "p2.json").write_text('{"users": [{"id": 9, "firstN')
+    recs = [(r["id"], r["first_name"]) for r in page_records(page_files(spark, str(pages_dir))).collect()]
+    assert recs == [(9, "Iñes")]
+    xml_dir = tmp_path / "xml"
+    xml_dir.mkdir()
+    (xml_dir / "genders.xml").write_text(GENDERS)
+    assert sorted(tuple(r) for r in gender_files(spark, str(xml_dir)).collect())[0] == (1, " Male ")
