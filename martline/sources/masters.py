@@ -102,8 +102,11 @@ def gender_records(docs: DataFrame) -> DataFrame:
 
 def gender_files(spark: SparkSession, path: str) -> DataFrame:
     """``(id, gender_name)`` from XML files under ``path``, one document per file."""
-    docs = spark.read.option("wholetext", "true").text(path).select(
-        F.col("_metadata.file_path").alias("path"), F.col("value").alias("content")
+    docs = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load(path)
+        .select("path", F.col("content").cast("string").alias("content"))
     )
     return gender_records(docs)
 
