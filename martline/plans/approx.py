@@ -121,3 +121,11 @@ def approx_heavy_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_revenue_forecast(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     """Job: next two weeks' daily revenue per mall from the fact history."""
     return revenue_forecast(loaded_fact(spark, tables_dir, run_date), as_of=run_date)
+
+
+HEAVY_USERS_SQL = """
+SELECT user_id, CAST(count(*) AS DOUBLE) AS rows_est,
+       CAST(count(*) AS DOUBLE) / (SELECT count(*) FROM customer_transaction) AS share_est
+FROM customer_transaction WHERE user_id IS NOT NULL GROUP BY user_id
+HAVING count(*) > 0.01 * (SELECT count(*) FROM customer_transaction)
+"""

@@ -180,3 +180,82 @@ FROM (
   SELECT sheet, id, CASE WHEN change = 'added' THEN 1 ELSE 2 END, new_label FROM (""" + CHANGE_LOG_SQL + """) c
 ) v
 """
+
+
+# -- labels stored in the fact versus the current masters ------------------------------
+
+# Fact columns holding each master dimension's id and label, by sheet.
+FACT_DIMENSIONS = {
+    "master_category": ("category", "category_id", "category"),
+    "master_payment_method": ("payment_method", "payment_method_id", "payment_method"),
+    "master_shopping_mall": ("shopping_mall", "shopping_mall_id", "shopping_mall"),
+}
+
+
+def label_drift(fact: DataFrame, patched: DataFrame, relabel: dict[str, str]) -> DataFrame:
+    """Fact labels that differ from the current patched master label.
+
+    Fact rows are first counted per (dimension, id, stored label), so the
+    join with the small master table sees one row per distinct label, not
+    one per fact row. Only ids present in the patched sheet are compared;
+    labels compare as values (null to text differs) and exactly. The
+    category relabel the staging applies is applied to the master label
+    before comparing.
+    """
+    stacked = fact.select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(dim).alias("dimension"), F.col(id_col).alias("id"), F.col(label_col).alias("fact_label"))
+                    for dim, id_col, label_col in FACT_DIMENSIONS.values()
+                ]
+            )
+        ).alias("d")
+    ).select("d.*")
+    counted = (
+        stacked.where(F.col("id").isNotNull())
+        .groupBy("dimension", "id", "fact_label")
+        .agg(F.count(F.lit(1)).alias("fact_rows"))
+    )
+    sheet_to_dim = F.create_map(*[x for sheet, (dim, _, _) in FACT_DIMENSIONS.items() for x in (F.lit(sheet), F.lit(dim))])
+    label = F.col("label")
+    for old, new in relabel.items():
+        label = F.when(
+            (F.col("sheet") == "master_category") & (F.col("label") == F.lit(old)), F.lit(new)
+        ).otherwise(label)
+    current = patched.select(sheet_to_dim[F.col("sheet")].alias("dimension"), "id", label.alias("current_label"))
+    joined = counted.join(F.broadcast(current), ["dimension", "id"])
+    return joined.where(~F.col("fact_label").eqNullSafe(F.col("current_label"))).select(
+        "dimension", "id", "fact_label", "current_label", "fact_rows"
+    )
+
+
+def fact_label_drift(spark: SparkSession, tables_dir: str, run_date: str = "2024-03-15") -> DataFrame:
+    """Job: after an initial and a daily load, fact rows whose stored master label
+    differs from the current patched label."""
+    from martline.plans.retail import CATEGORY_RELABEL, new_warehouse, run_load
+
+    warehouse = new_warehouse(spark, "label-drift")
+    run_load(spark, tables_dir, warehouse, run_date, "initial")
+    run_load(spark, tables_dir, warehouse, run_date, "daily")
+    records = sheet_records(master_sheet_rows(spark, tables_dir))
+    check_unique_ids(records)
+    return label_drift(warehouse.fact(), upsert(records), CATEGORY_RELABEL)
+
+
+LABEL_DRIFT_SQL = """
+SELECT dimension, id, fact_label, current_label, count(*) AS fact_rows
+FROM (
+  SELECT 'category' AS dimension, category_id AS id, category AS fact_label FROM fact
+  UNION ALL SELECT 'payment_method', payment_method_id, payment_method FROM fact
+  UNION ALL SELECT 'shopping_mall', shopping_mall_id, shopping_mall FROM fact
+) f
+JOIN (
+  SELECT CASE sheet WHEN 'master_category' THEN 'category' WHEN 'master_payment_method' THEN 'payment_method'
+                    ELSE 'shopping_mall' END AS dimension, id,
+         CASE WHEN sheet = 'master_category' AND label = 'Food & Beverage' THEN 'Food and Beverage' ELSE label END AS current_label
+  FROM masters
+) m USING (dimension, id)
+WHERE f.id IS NOT NULL AND f.fact_label IS DISTINCT FROM m.current_label
+GROUP BY ALL
+"""

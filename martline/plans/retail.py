@@ -378,9 +378,13 @@ def gender_revenue_mart(spark: SparkSession, tables_dir: str, run_date: str = DE
 
 
 def rejected_rows_quarantine(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
-    """Job: history-slice rows dropped for their price, written beside the staging table."""
+    """Job: stage the history slice and write the rows it drops for their price
+    beside the staging table, with the reason; returns the quarantined rows."""
     warehouse = new_warehouse(spark, "quarantine")
     load_id = new_load_id(dt.datetime.now(dt.timezone.utc))
     batch = history_slice(read_transactions(spark, tables_dir), "invoice_date", run_date)
+    dims = load_dimensions(spark, tables_dir, patched=False)
+    warehouse.write_version(stage(batch, dims), "staging", load_id)
+    dims.release()
     warehouse.write_version(rejected_rows(batch), "quarantine", load_id)
     return spark.read.parquet(f"{warehouse.path('quarantine')}/load_id={load_id}")

@@ -359,3 +359,54 @@ DUPLICATE_PASSES_SQL = f"""
 SELECT archive, split_part(line, ',', 1) AS row_id, count(*) AS lines, min(line_no) AS first_line_no
 FROM toll_lines WHERE member = '{CSV_MEMBER}' GROUP BY 1, 2 HAVING count(*) >= 2
 """
+
+PASSES_TYPED_SQL = f"""
+SELECT archive, line_no,
+       TRY_CAST(cf[1] AS BIGINT) AS row_id,
+       try_strptime(regexp_replace(regexp_replace(trim(cf[2]), '^[A-Za-z]+ +', ''), ' +', ' ', 'g'), '%b %d %H:%M:%S %Y') AS pass_ts,
+       TRY_CAST(cf[3] AS BIGINT) AS vehicle_no, cf[4] AS vehicle_type, TRY_CAST(cf[5] AS INTEGER) AS axles,
+       cf[6] AS vehicle_code, TRY_CAST(tf[6] AS BIGINT) AS plaza_id, tf[7] AS plaza_code,
+       CASE WHEN len(pf) >= 2 THEN pf[len(pf) - 1] END AS payment_code
+FROM (
+  SELECT *,
+         list_transform(regexp_extract_all(c, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1),
+                        lambda x: CASE WHEN x LIKE '"%"' THEN replace(x[2:-2], '""', '"') ELSE x END) AS cf,
+         string_split(t, chr(9)) AS tf,
+         string_split(regexp_replace(trim(p), ' +', ' ', 'g'), ' ') AS pf
+  FROM (
+    SELECT archive, line_no,
+           max(CASE WHEN member = '{CSV_MEMBER}' THEN line END) AS c,
+           max(CASE WHEN member = '{TSV_MEMBER}' THEN replace(line, chr(13), '') END) AS t,
+           max(CASE WHEN member = '{PAYMENT_MEMBER}' THEN line END) AS p
+    FROM toll_lines GROUP BY 1, 2) z
+  WHERE c IS NOT NULL) f
+"""
+
+
+def over_passes(final: str) -> str:
+    """``final`` (reading ``passes``) over the typed passes."""
+    return f"WITH passes AS ({PASSES_TYPED_SQL})\n{final}"
+
+
+TRAFFIC_BY_PLAZA_HOUR_SQL = over_passes(
+    "SELECT plaza_id, date_trunc('hour', pass_ts) AS hour, count(*) AS passes, count(DISTINCT vehicle_no) AS vehicles "
+    "FROM passes WHERE plaza_id IS NOT NULL AND pass_ts IS NOT NULL GROUP BY 1, 2"
+)
+VEHICLE_TYPE_MIX_SQL = over_passes(
+    "SELECT plaza_id, vehicle_type, count(*) AS passes, "
+    "count(*) / sum(count(*)) OVER (PARTITION BY plaza_id) AS share FROM passes WHERE plaza_id IS NOT NULL GROUP BY 1, 2"
+)
+PAYMENT_MIX_BY_PLAZA_SQL = over_passes(
+    "SELECT plaza_id, payment_code, count(*) AS passes FROM passes WHERE plaza_id IS NOT NULL GROUP BY 1, 2"
+)
+FREQUENT_VEHICLES_SQL = over_passes(
+    "SELECT CAST(row_number() OVER (ORDER BY passes DESC, vehicle_no) AS INTEGER) AS rank, vehicle_no, passes "
+    "FROM (SELECT vehicle_no, count(*) AS passes FROM passes WHERE vehicle_no IS NOT NULL GROUP BY 1) v "
+    "QUALIFY rank <= 20"
+)
+LATE_PASSES_SQL = over_passes(
+    "SELECT archive, line_no, row_id, pass_ts, d AS archive_date, "
+    "CAST(floor(epoch(CAST(d AS TIMESTAMP) - pass_ts) / 3600) AS INTEGER) AS hours_early "
+    "FROM (SELECT *, CAST(strptime(regexp_extract(archive, '(\\d{8})\\.tgz$', 1), '%Y%m%d') AS DATE) AS d FROM passes) "
+    "WHERE CAST(pass_ts AS DATE) < d"
+)

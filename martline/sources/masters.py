@@ -166,3 +166,14 @@ def missing_master_inputs_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return missing_master_inputs(
         spark, master_sheet_rows(spark, tables_dir), read_table(spark, tables_dir, "gender_docs")
     )
+
+
+MISSING_INPUTS_SQL = """
+SELECT e.path, e.sheet
+FROM (VALUES ('landing/base/masters.xlsx', 'master_category'), ('landing/base/masters.xlsx', 'master_payment_method'),
+             ('landing/base/masters.xlsx', 'master_shopping_mall'), ('landing/daily/masters.xlsx', 'master_category'),
+             ('landing/daily/masters.xlsx', 'master_payment_method'), ('landing/daily/masters.xlsx', 'master_shopping_mall'),
+             ('landing/base/genders.xml', NULL)) e(path, sheet)
+WHERE NOT EXISTS (SELECT 1 FROM master_sheets m WHERE m.workbook = e.path AND m.sheet = e.sheet)
+  AND NOT (e.sheet IS NULL AND EXISTS (SELECT 1 FROM gender_docs g WHERE g.path = e.path))
+"""
