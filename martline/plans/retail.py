@@ -195,11 +195,30 @@ def to_fact_layout(staged: DataFrame) -> DataFrame:
     return staged.withColumnRenamed("gender_name", "gender").select(*FACT_COLUMNS)
 
 
+MART_SCHEMA = T.StructType(
+    [T.StructField("gender", T.StringType()), T.StructField("total_transactions", T.DecimalType(38, 2))]
+)
+
+
 def gender_mart(fact: DataFrame) -> DataFrame:
     """Revenue by gender over the whole fact: ``(gender, total_transactions)``."""
     return revenue_by(fact, ["gender"]).withColumnRenamed("revenue", "total_transactions")
 
 
+def add_to_gender_mart(previous: DataFrame, appended: DataFrame) -> DataFrame:
+    """The mart after appending rows, from the previous mart and the appended rows only.
+
+    Sums are associative, so adding each group's new amount to its previous
+    total equals a rebuild from the whole fact (a group whose amounts are all
+    null stays null), while reading only the appended rows.
+    """
+    return (
+        previous.unionByName(gender_mart(appended))
+        .groupBy("gender")
+        .agg(F.sum("total_transactions").cast("decimal(38,2)").alias("total_transactions"))
+    )
+
+
 def staging_text_schema() -> T.StructType:
     """The 14 staging columns before parsing: price still as its landed text."""
     return STAGING_TEXT_SCHEMA

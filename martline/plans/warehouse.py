@@ -187,6 +187,19 @@ class Warehouse:
         latest = committed.agg(F.max("load_id").alias("load_id"))
         return committed.join(F.broadcast(latest), "load_id", "left_semi").select(*schema.fieldNames())
 
+    def latest_version_id(self, table: str) -> str | None:
+        """The load id of the newest committed version of ``table`` (None when there is none)."""
+        versions = self._read(table, T.StructType([T.StructField("load_id", T.StringType())]))
+        if versions is None:
+            return None
+        row = self._committed(versions.select("load_id").distinct()).agg(F.max("load_id").alias("m")).first()
+        return row["m"] if row else None
+
+    def latest_commit_before(self, load_id: str) -> str | None:
+        """The newest committed load id older than ``load_id``."""
+        row = self.run_log().where(F.col("load_id") < load_id).agg(F.max("load_id").alias("m")).first()
+        return row["m"] if row else None
+
     # -- writing -------------------------------------------------------------
 
     def write_version(self, df: DataFrame, table: str, load_id: str) -> None:

@@ -3,7 +3,7 @@
 import datetime as dt
 
 
-from martline.plans.retail import load_dimensions, new_warehouse
+from martline.plans.retail import MART_SCHEMA, gender_mart, load_dimensions, new_warehouse
 from martline.sources.landed import TRANSACTION_SCHEMA, TOLL_LINES_SCHEMA
 from martline.streaming import retail as streams
 from martline.streaming import toll as toll_streams
@@ -47,6 +47,9 @@ def test_stream_fact_load_keeps_first_arrivals_across_a_restart(spark, sf0001, t
     # I-1 keeps its first copy only; the null-invoice line loads once; I-2 (no date) stays; I-3 (price 0) drops.
     assert got == [("", 1, 7.5), ("I-1", 1, 5.0), ("I-2", 1, 1.0)]
     assert set(r["mode"] for r in warehouse.run_log().collect()) == {"stream"}
+    # The mart kept up batch by batch equals a rebuild from the whole fact.
+    mart = warehouse.current_version("mart_gender", MART_SCHEMA)
+    assert rows_of(mart.collect()) == rows_of(gender_mart(warehouse.fact()).collect())
 
 
 def test_stream_quarantine_and_dedup(spark, tmp_path):
