@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -97,24 +98,16 @@ def load_dimensions(
     before it is marked for broadcast: the master sheets together (one check),
     the genders and the users. A dimension over its bound joins by shuffle.
     The checked dimensions are cached, so the check and the join read the
-    inputs once.
+    inputs once; the independent checks run as concurrent Spark jobs.
     """
     rows = sheet_rows if sheet_rows is not None else master_sheet_rows(spark, tables_dir)
     records = sheet_records(rows)
     if patched:
         records = records.cache()
-        check_unique_ids(records)
         sheets = upsert(records)
     else:
         sheets = records.where(F.col("workbook") == "base").select("sheet", "id", "label")
     sheets = sheets.distinct().cache()
-    small_sheets = fits(sheets, MASTER_BROADCAST_ROWS)
-
-    def sheet(name: str) -> DataFrame:
-        label = MASTER_SHEETS[name]
-        dim = sheets.where(F.col("sheet") == name).select("id", F.col("label").alias(label))
-        return F.broadcast(dim) if small_sheets else dim
-
     users = (
         page_records(read_table(spark, tables_dir, "user_pages"))
         .select("id", full_name("first_name", "last_name").alias("full_name"))
@@ -122,12 +115,27 @@ def load_dimensions(
         .cache()
     )
     genders = gender_records(read_table(spark, tables_dir, "gender_docs")).distinct().cache()
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        ids_checked = pool.submit(check_unique_ids, records) if patched else None
+        small_sheets = pool.submit(fits, sheets, MASTER_BROADCAST_ROWS)
+        small_users = pool.submit(fits, users, USER_BROADCAST_ROWS)
+        small_genders = pool.submit(fits, genders, MASTER_BROADCAST_ROWS)
+        if ids_checked is not None:
+            ids_checked.result()
+        small_sheets, small_users, small_genders = small_sheets.result(), small_users.result(), small_genders.result()
+
+    def sheet(name: str) -> DataFrame:
+        label = MASTER_SHEETS[name]
+        dim = sheets.where(F.col("sheet") == name).select("id", F.col("label").alias(label))
+        return F.broadcast(dim) if small_sheets else dim
+
     return Dimensions(
-        users=F.broadcast(users) if fits(users, USER_BROADCAST_ROWS) else users,
+        users=F.broadcast(users) if small_users else users,
         categories=sheet("master_category"),
         payments=sheet("master_payment_method"),
         malls=sheet("master_shopping_mall"),
-        genders=F.broadcast(genders) if fits(genders, MASTER_BROADCAST_ROWS) else genders,
+        genders=F.broadcast(genders) if small_genders else genders,
         cached=(sheets, users, genders, records),
     )
 
@@ -267,8 +275,11 @@ def run_load(
     load_id = new_load_id(run_ts)
 
     sheet_rows = master_sheet_rows(spark, tables_dir).cache()
-    require_master_inputs(spark, tables_dir, sheet_rows)
-    dims = load_dimensions(spark, tables_dir, patched=(mode == "daily"), sheet_rows=sheet_rows)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        inputs_checked = pool.submit(require_master_inputs, spark, tables_dir, sheet_rows)
+        dims_loaded = pool.submit(load_dimensions, spark, tables_dir, mode == "daily", sheet_rows)
+        inputs_checked.result()  # stops the load, before anything is written, if inputs are missing
+        dims = dims_loaded.result()
     tx = read_transactions(spark, tables_dir)
     batch = history_slice(tx, "invoice_date", run_date) if mode == "initial" else daily_slice(tx, "invoice_date", run_date)
 
