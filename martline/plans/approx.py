@@ -7,7 +7,7 @@
   summaries merge with a bounded rank error;
 * heavy users from counts pre-combined in every task, so the shuffle
   carries one partial count per (task, user);
-* a seasonal daily revenue forecast per mall.
+* a robust seasonal daily revenue forecast per mall.
 """
 
 from __future__ import annotations
@@ -57,46 +57,40 @@ def heavy_users(tx: DataFrame, share: float = 0.01) -> DataFrame:
 
 
 def revenue_forecast(fact: DataFrame, horizon_days: int = 14, weeks: int = 8, as_of: str = DEFAULT_RUN_DATE) -> DataFrame:
-    """Forecast daily revenue per mall for the ``horizon_days`` after ``as_of``.
-
-    A seasonal-naive model: each future day gets the mean revenue of the
-    same weekday over the last ``weeks`` weeks of history (days without
-    sales count as zero), scaled by the ratio of the last four weeks to
-    the four before them (the recent trend, 1 when there is no earlier
-    revenue). Everything is grouped per mall, so malls forecast in parallel.
+    """Forecast daily revenue per mall for the ``horizon_days`` from ``as_of``.
+
+    A robust seasonal-naive model: each future day gets the median revenue of
+    the same weekday over the last ``weeks`` weeks before ``as_of``, with days
+    without sales counted as zero. The median keeps a few bulk or luxury
+    lines from dragging a whole week of forecasts. Each mall's history is a
+    fixed ``7 * weeks`` days, so the per-mall work is bounded and malls
+    forecast in parallel.
     """
     start = dt.date.fromisoformat(as_of)
     window_start = start - dt.timedelta(days=7 * weeks)
-    daily = (
-        fact.where(
-            (F.col("invoice_date") >= F.lit(window_start)) & (F.col("invoice_date") < F.lit(start))
-        )
-        .groupBy("shopping_mall_id", "invoice_date")
-        .agg(F.sum(line_amount("price", "quantity")).alias("revenue"))
+    recent = fact.where((F.col("invoice_date") >= F.lit(window_start)) & (F.col("invoice_date") < F.lit(start)))
+    daily = recent.groupBy("shopping_mall_id", "invoice_date").agg(
+        F.sum(line_amount("price", "quantity")).alias("revenue")
     )
-    days_back = F.datediff(F.lit(start), F.col("invoice_date"))
-    per_mall = daily.groupBy("shopping_mall_id").agg(
-        F.sum(F.when(days_back <= 28, F.col("revenue")).otherwise(0)).alias("recent"),
-        F.sum(F.when((days_back > 28) & (days_back <= 56), F.col("revenue")).otherwise(0)).alias("earlier"),
+    days = F.sequence(F.lit(window_start), F.lit(start - dt.timedelta(days=1)))
+    grid = recent.select("shopping_mall_id").distinct().select("shopping_mall_id", F.explode(days).alias("invoice_date"))
+    filled = grid.join(daily, ["shopping_mall_id", "invoice_date"], "left").select(
+        "shopping_mall_id",
+        F.dayofweek("invoice_date").alias("dow"),
+        F.coalesce(F.col("revenue"), F.lit(0)).cast("double").alias("revenue"),
     )
-    by_weekday = daily.groupBy("shopping_mall_id", F.dayofweek("invoice_date").alias("dow")).agg(
-        (F.sum("revenue") / F.lit(weeks)).alias("mean_revenue")
+    by_weekday = filled.groupBy("shopping_mall_id", "dow").agg(F.median("revenue").alias("median_revenue"))
+    horizon = F.sequence(F.lit(start), F.lit(start + dt.timedelta(days=horizon_days - 1)))
+    future = recent.select("shopping_mall_id").distinct().select("shopping_mall_id", F.explode(horizon).alias("forecast_date"))
+    joined = future.join(
+        by_weekday,
+        future["shopping_mall_id"].eqNullSafe(by_weekday["shopping_mall_id"]) & (F.dayofweek("forecast_date") == by_weekday["dow"]),
+        "left",
     )
-    horizon = F.sequence(F.lit(start), F.date_add(F.lit(start), horizon_days - 1))
-    future = per_mall.select("shopping_mall_id", "recent", "earlier", F.explode(horizon).alias("forecast_date"))
-    trend = F.when(F.col("earlier") > 0, F.col("recent") / F.col("earlier")).otherwise(F.lit(1))
-    return (
-        future.join(
-            by_weekday,
-            (future["shopping_mall_id"].eqNullSafe(by_weekday["shopping_mall_id"]))
-            & (F.dayofweek("forecast_date") == by_weekday["dow"]),
-            "left",
-        )
-        .select(
-            future["shopping_mall_id"],
-            "forecast_date",
-            (F.coalesce(F.col("mean_revenue"), F.lit(0)) * trend).cast("decimal(38,2)").alias("revenue_forecast"),
-        )
+    return joined.select(
+        future["shopping_mall_id"],
+        "forecast_date",
+        F.coalesce(F.col("median_revenue"), F.lit(0)).cast("decimal(38,2)").alias("revenue_forecast"),
     )
 
 

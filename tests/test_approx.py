@@ -48,3 +48,30 @@ def test_forecast_covers_every_mall_and_day(spark, sf001):
     malls = fact.where("invoice_date >= DATE'2024-01-19' AND invoice_date < DATE'2024-03-15'").select("shopping_mall_id").distinct().count()
     assert out.count() == 7 * malls
     assert out.where("revenue_forecast < 0").count() == 0
+
+
+def test_forecast_beats_last_week_on_held_out_days(spark, sf001):
+    from martline.functions import line_amount
+
+    fact = loaded_fact(spark, sf001)
+    as_of = "2023-12-01"
+    actual = (
+        fact.where((F.col("invoice_date") >= F.lit(as_of)) & (F.col("invoice_date") < F.date_add(F.lit(as_of), 14)))
+        .groupBy("shopping_mall_id", F.col("invoice_date").alias("forecast_date"))
+        .agg(F.sum(line_amount("price", "quantity")).alias("actual"))
+    )
+    last_week = (
+        fact.where((F.col("invoice_date") >= F.date_sub(F.lit(as_of), 7)) & (F.col("invoice_date") < F.lit(as_of)))
+        .groupBy("shopping_mall_id", F.dayofweek("invoice_date").alias("dow"))
+        .agg(F.sum(line_amount("price", "quantity")).alias("naive"))
+    )
+    fc = approx.revenue_forecast(fact, horizon_days=14, as_of=as_of)
+    j = fc.join(actual, ["shopping_mall_id", "forecast_date"], "full").fillna(0, ["actual"])
+    j = j.join(
+        last_week, [j["shopping_mall_id"].eqNullSafe(last_week["shopping_mall_id"]), F.dayofweek(j["forecast_date"]) == last_week["dow"]], "left"
+    ).fillna(0, ["naive"])
+    r = j.agg(
+        F.sum(F.abs(F.coalesce(F.col("revenue_forecast"), F.lit(0)) - F.col("actual"))).alias("err"),
+        F.sum(F.abs(F.col("naive") - F.col("actual"))).alias("naive_err"),
+    ).first()
+    assert r["err"] < r["naive_err"]
