@@ -6,29 +6,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+# Lines per output file of one group; a group with more lines gets several ordered files.
+CHUNK_LINES = 1_000_000
+
+
 def write_ordered_lines(
     df: DataFrame,
     path: str,
     group_col: str,
     order_col: str,
     line_col: str,
-    single_file: bool = True,
+    chunk_lines: int = CHUNK_LINES,
     partitions: int | None = None,
 ) -> None:
     """Write ``line_col`` as headerless, unquoted text: one folder per group, lines in order.
 
-    With ``single_file`` each group's lines go to one task and one file
-    (``repartition`` by the group, then a sort inside each task). Without
-    it the rows are range-partitioned on (group, order), so a very large
-    group is spread over several part files whose names follow the line
-    order.
+    Each group's lines are cut into consecutive chunks of ``chunk_lines`` by
+    their 1-based ``order_col``; a group with up to ``chunk_lines`` lines is one
+    chunk and so one file. Rows are range-partitioned on (group, chunk) and
+    sorted inside each task, so a chunk is written by one task, a very large
+    group is spread over several tasks instead of one, and within a group
+    folder the part files' names follow the line order.
     """
-    if single_file:
-        laid_out = df.repartition(*( [partitions] if partitions else []), group_col)
-    else:
-        laid_out = df.repartitionByRange(*([partitions] if partitions else []), group_col, order_col)
+    chunk = F.floor((F.col(order_col) - 1) / F.lit(chunk_lines)).alias("_chunk")
+    laid_out = df.select(group_col, order_col, line_col, chunk).repartitionByRange(
+        *([partitions] if partitions else []), group_col, "_chunk"
+    )
     (
-        laid_out.sortWithinPartitions(group_col, order_col)
+        laid_out.sortWithinPartitions(group_col, "_chunk", order_col)
         .select(F.col(group_col), F.col(line_col).alias("value"))
         .write.mode("errorifexists")
         .partitionBy(group_col)

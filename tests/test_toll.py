@@ -54,3 +54,29 @@ def test_frequent_vehicles_rank_ties_by_number(spark):
     passes = spark.createDataFrame([(v,) for v in [5, 5, 3, 3, 9, None, None, None]], "vehicle_no long")
     out = [tuple(r) for r in toll.frequent_vehicles(passes, k=2).collect()]
     assert out == [(1, 3, 2), (2, 5, 2)]
+
+
+def test_ordered_text_files_per_group(spark, tmp_path):
+    import glob
+    import os
+
+    from martline.sinks.text import write_ordered_lines
+
+    rows = [("a", n, f"A{n}") for n in range(1, 26)] + [("b", n, f"B{n}") for n in range(1, 4)]
+    df = spark.createDataFrame(rows, "g string, n long, line string").repartition(5)
+    out = str(tmp_path / "out")
+    # Keep the range partitions apart so that group "a" really spans several files.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_ordered_lines(df, out, "g", "n", "line", chunk_lines=10, partitions=8)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+    def read(group):
+        files = sorted(glob.glob(os.path.join(out, f"g={group}", "part-*")))
+        return files, [line for f in files for line in open(f).read().splitlines()]
+
+    files_a, lines_a = read("a")
+    files_b, lines_b = read("b")
+    assert lines_a == [f"A{n}" for n in range(1, 26)] and len(files_a) == 3
+    assert lines_b == ["B1", "B2", "B3"] and len(files_b) == 1
