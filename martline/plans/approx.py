@@ -44,15 +44,17 @@ def approx_quantiles(values: DataFrame, col: str, probs=(0.5, 0.9, 0.99), accura
 
 
 def heavy_users(tx: DataFrame, share: float = 0.01) -> DataFrame:
-    """Customers holding more than ``share`` of all landed lines (null users count in the total)."""
-    total = tx.agg(F.count(F.lit(1)).alias("n"))
+    """Customers holding more than ``share`` of all landed lines (null users count in the total).
+
+    The total is one count job; per-user counts are pre-combined in each task,
+    so the shuffle carries one partial count per task and user.
+    """
+    total = tx.count()
     per_user = tx.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.count(F.lit(1)).alias("rows"))
-    # One-row total attached to every user row (a broadcast of a single row).
-    joined = per_user.join(F.broadcast(total), how="inner")
-    return joined.where(F.col("rows") > F.lit(share) * F.col("n")).select(
+    return per_user.where(F.col("rows") > F.lit(share * total)).select(
         "user_id",
         F.col("rows").cast("double").alias("rows_est"),
-        (F.col("rows") / F.col("n")).cast("double").alias("share_est"),
+        (F.col("rows") / F.lit(total)).cast("double").alias("share_est"),
     )
 
 
