@@ -210,11 +210,16 @@ class Warehouse:
         """Write ``rows`` as the fact rows of ``load_id``; returns how many were written.
 
         The count is observed on the write itself, so the rows are computed
-        once and the number is exactly what landed in the files.
+        once and the number is exactly what landed in the files. Each task
+        sorts its rows by invoice date before writing.
         """
         obs = Observation(f"append_{load_id}")
         observed = rows.select(*FACT_COLUMNS).observe(obs, F.count(F.lit(1)).alias("rows"))
-        observed.write.mode("errorifexists").parquet(f"{self.path('fact')}/load_id={load_id}")
+        # Files sorted by date inside each task: row-group statistics then let
+        # date filters on the fact skip most of each file.
+        observed.sortWithinPartitions("invoice_date").write.mode("errorifexists").parquet(
+            f"{self.path('fact')}/load_id={load_id}"
+        )
         return int(obs.get["rows"])
 
     def commit(self, load_id: str, run_ts: dt.datetime, run_date: str, mode: str, rows_inserted: int) -> None:
