@@ -85,8 +85,9 @@ def new_rows(
     """
     not_null = " AND ".join(f"`{k}` IS NOT NULL" for k in keys)
     t = target.select(*keys).where(not_null)
-    batch_keys = batch.select(*keys).where(not_null).distinct()
-    if fits(batch_keys, max_broadcast_keys):
+    # The batch's row count bounds its distinct keys, and a limited count stops early.
+    if fits(batch, max_broadcast_keys):
+        batch_keys = batch.select(*keys).where(not_null).distinct()
         t = t.join(F.broadcast(batch_keys), list(keys), "left_semi").distinct()
     return batch.join(t, list(keys), "left_anti")
 

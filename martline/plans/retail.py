@@ -290,8 +290,9 @@ def run_load(
         warehouse.write_version(rejected_rows(batch), "quarantine", load_id)
     step("staging")
 
-    staged = warehouse.read_version("staging", load_id, _staging_schema())
-    unseen = new_rows(to_fact_layout(staged), warehouse.fact(), ["invoice_no"])
+    staged = to_fact_layout(warehouse.read_version("staging", load_id, _staging_schema()))
+    # Into an empty fact every staged row is new; otherwise keep the unseen invoices.
+    unseen = new_rows(staged, warehouse.fact(), ["invoice_no"]) if warehouse.has_committed_load() else staged
     inserted = warehouse.append_fact(unseen, load_id)
     step("fact_append")
 

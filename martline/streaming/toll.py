@@ -4,9 +4,9 @@
   from plaza lines (a stateful aggregation with checkpointed state).
 * :func:`archive_consolidator` consolidates archives as their member lines
   land. Members of one archive may arrive in different micro-batches, so
-  each batch first appends its lines to a landed-lines table and then
-  re-consolidates only the archives it touched, from all of their landed
-  lines, as a new version. The current consolidation is the latest version
+  each batch first appends its lines to a landed-lines table partitioned by
+  archive and then re-consolidates only the archives it touched, reading
+  just their folders, as a new version. The current consolidation is the latest version
   of each archive, so every record appears once, also after a replayed
   batch.
 """
@@ -39,12 +39,14 @@ def archive_consolidator(lines_path: str, versions_path: str) -> Callable[[DataF
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         attempt = uuid.uuid4().hex[:8]
-        batch.select("archive", "member", "line_no", "line").write.mode("errorifexists").parquet(
-            f"{lines_path}/batch={batch_id:012d}-{attempt}"
-        )
-        touched = batch.select("archive").distinct()
+        batch = batch.select("archive", "member", "line_no", "line").persist()
+        batch.write.mode("errorifexists").partitionBy("archive").parquet(f"{lines_path}/batch={batch_id:012d}-{attempt}")
+        # The archives of one micro-batch are few (bounded by the trigger's file
+        # limit); naming them prunes the landed lines to their folders.
+        touched = [r["archive"] for r in batch.select("archive").distinct().collect()]
+        batch.unpersist()
         landed = spark.read.parquet(lines_path).select("archive", "member", "line_no", "line")
-        mine = landed.join(touched, "archive", "left_semi")
+        mine = landed.where(F.col("archive").isin(touched))
         version = f"{batch_id:012d}-{attempt}"
         consolidate(mine).write.mode("errorifexists").parquet(f"{versions_path}/version={version}")
         # The version becomes readable once its log row exists.
