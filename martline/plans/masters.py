@@ -149,7 +149,7 @@ def master_dimension_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return append_history(path, records).select(*HISTORY_COLUMNS)
 
 
-# -- reference SQL (DuckDB) over ``sheet_records`` -------------------------------
+# -- the same results in SQL (DuckDB), for the tests, over ``sheet_records`` -------------------------------
 
 UPDATE_BY_KEY_SQL = """
 SELECT b.sheet, b.id, coalesce(d.label, b.label) AS label

@@ -158,7 +158,7 @@ __all__ = [
 ]
 
 
-# -- reference SQL (DuckDB) over the landed tables ------------------------------
+# -- the same results in SQL (DuckDB), for the tests, over the landed tables ------------------------------
 
 TYPED_TRANSACTIONS_SQL = """
 SELECT invoice_no, invoice_date, user_id, gender_id, category_id, quantity,

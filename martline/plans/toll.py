@@ -208,14 +208,16 @@ def frequent_vehicles(passes: DataFrame, k: int = 20) -> DataFrame:
 def late_passes(passes: DataFrame) -> DataFrame:
     """Passes dated before their archive's day, with whole hours early."""
     day = archive_date(F.col("archive"))
-    midnight = F.to_timestamp(day)
+    # Wall-clock arithmetic (no zone), so a daylight-saving change cannot shift the hours.
+    wall = F.col("pass_ts").cast("timestamp_ntz")
+    midnight = day.cast("timestamp_ntz")
     return passes.where(F.to_date("pass_ts") < day).select(
         "archive",
         "line_no",
         "row_id",
         "pass_ts",
         day.alias("archive_date"),
-        F.floor((F.unix_timestamp(midnight) - F.unix_timestamp("pass_ts")) / 3600).cast("int").alias("hours_early"),
+        F.timestamp_diff("HOUR", wall, midnight).cast("int").alias("hours_early"),
     )
 
 
@@ -295,7 +297,7 @@ def toll_late_passes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late_passes(passes_typed(toll_lines(spark, tables_dir)))
 
 
-# -- reference SQL (DuckDB) over ``toll_lines`` ------------------------------------
+# -- the same results in SQL (DuckDB), for the tests, over ``toll_lines`` ------------------------------------
 
 
 def _cut_sql(expr: str, sep: str, first: int, last: int) -> str:

@@ -226,7 +226,7 @@ __all__ = [
 ]
 
 
-# -- reference SQL (DuckDB) over ``user_pages`` and ``page_records`` ---------------
+# -- the same results in SQL (DuckDB), for the tests, over ``user_pages`` and ``page_records`` ---------------
 
 PAGE_ERRORS_SQL = """
 WITH m AS (

@@ -160,7 +160,7 @@ def test_fetch_pages_reports_errors_per_url(spark, tmp_path):
     assert got[f"file://{tmp_path}/missing.json"][1] is False
 
 
-def test_reference_readers_match_sql(spark, sf001):
+def test_readers_match_sql(spark, sf001):
     from martline.plans.sql import master_ctes, statement
     from martline.sources.landed import master_sheet_rows, read_table
 
