@@ -283,11 +283,11 @@ def run_load(
     tx = read_transactions(spark, tables_dir)
     batch = history_slice(tx, "invoice_date", run_date) if mode == "initial" else daily_slice(tx, "invoice_date", run_date)
 
-    warehouse.write_version(stage(batch, dims), "staging", load_id)
+    warehouse.replace(stage(batch, dims), "staging", load_id)
     dims.release()
     sheet_rows.unpersist()
     if quarantine:
-        warehouse.write_version(rejected_rows(batch), "quarantine", load_id)
+        warehouse.replace(rejected_rows(batch), "quarantine", load_id)
     step("staging")
 
     staged = to_fact_layout(warehouse.read_version("staging", load_id, _staging_schema()))
@@ -299,7 +299,7 @@ def run_load(
     warehouse.commit(load_id, run_ts, run_date, mode, inserted)
     step("run_log")
 
-    warehouse.write_version(gender_mart(warehouse.fact()).coalesce(1), "mart_gender", load_id)
+    warehouse.replace(gender_mart(warehouse.fact()).coalesce(1), "mart_gender", load_id)
     step("mart")
     return LoadResult(load_id, mode, run_ts, inserted)
 
@@ -323,7 +323,7 @@ def retail_staging_table(spark: SparkSession, tables_dir: str, run_date: str = D
     dims = load_dimensions(spark, tables_dir, patched=False)
     batch = history_slice(read_transactions(spark, tables_dir), "invoice_date", run_date)
     load_id = new_load_id(dt.datetime.now(dt.timezone.utc))
-    warehouse.write_version(stage(batch, dims), "staging", load_id)
+    warehouse.replace(stage(batch, dims), "staging", load_id)
     dims.release()
     return warehouse.read_version("staging", load_id, _staging_schema()).select(*STAGING_COLUMNS)
 
@@ -382,8 +382,8 @@ def retail_load_restart(spark: SparkSession, tables_dir: str, run_date: str = DE
 _LOADED: dict[tuple[str, str, str], str] = {}
 
 
-def loaded_fact(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
-    """The fact table after an initial load of ``run_date``.
+def loaded_warehouse(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN_DATE) -> Warehouse:
+    """A warehouse holding the fact after an initial load of ``run_date``.
 
     Analysis jobs read the fact the way they would in production: from the
     committed table. Within one session the initial load runs once per
@@ -396,16 +396,28 @@ def loaded_fact(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RU
     if root is not None:
         warehouse = Warehouse(spark, root)
         if warehouse.has_committed_load():
-            return warehouse.fact()
+            return warehouse
     warehouse = new_warehouse(spark, "fact")
     run_load(spark, tables_dir, warehouse, run_date, "initial")
     _LOADED[key] = warehouse.root
-    return warehouse.fact()
+    return warehouse
+
+
+def loaded_fact(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """The committed fact after an initial load of ``run_date`` (see :func:`loaded_warehouse`)."""
+    return loaded_warehouse(spark, tables_dir, run_date).fact()
+
+
+def refresh_mart(warehouse: Warehouse) -> DataFrame:
+    """Rebuild the gender mart from the whole committed fact and replace the mart table."""
+    version = new_load_id(dt.datetime.now(dt.timezone.utc))
+    warehouse.replace(gender_mart(warehouse.fact()).coalesce(1), "mart_gender", version)
+    return warehouse.read_version("mart_gender", version, MART_SCHEMA)
 
 
 def gender_revenue_mart(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
-    """Job: rebuild the revenue-by-gender mart from the whole fact table."""
-    return gender_mart(loaded_fact(spark, tables_dir, run_date))
+    """Job: rebuild the revenue-by-gender mart from the whole fact table and replace the mart."""
+    return refresh_mart(loaded_warehouse(spark, tables_dir, run_date))
 
 
 def rejected_rows_quarantine(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
@@ -415,7 +427,7 @@ def rejected_rows_quarantine(spark: SparkSession, tables_dir: str, run_date: str
     load_id = new_load_id(dt.datetime.now(dt.timezone.utc))
     batch = history_slice(read_transactions(spark, tables_dir), "invoice_date", run_date)
     dims = load_dimensions(spark, tables_dir, patched=False)
-    warehouse.write_version(stage(batch, dims), "staging", load_id)
+    warehouse.replace(stage(batch, dims), "staging", load_id)
     dims.release()
-    warehouse.write_version(rejected_rows(batch), "quarantine", load_id)
+    warehouse.replace(rejected_rows(batch), "quarantine", load_id)
     return spark.read.parquet(f"{warehouse.path('quarantine')}/load_id={load_id}")

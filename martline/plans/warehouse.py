@@ -17,8 +17,10 @@ folders are pruned). A load stopped half-way therefore leaves an unread
 folder behind, and a rerun appends the same rows once: no row is lost or
 doubled, and no file of an earlier run has to be deleted.
 
-"Replacing" the staging table or a mart writes a new version under the new
-load id; the current version is the one of the latest committed load.
+"Replacing" the staging table or a mart writes a new version folder and then
+publishes it in the ``versions`` log; the current version of a table is its
+latest published one, so a replace that stops half-way leaves the previous
+version current.
 """
 
 from __future__ import annotations
@@ -65,6 +67,14 @@ STAGING_TEXT_SCHEMA = T.StructType(
     ]
 )
 
+VERSIONS_SCHEMA = T.StructType(
+    [
+        T.StructField("table_name", T.StringType()),
+        T.StructField("version_id", T.StringType()),
+        T.StructField("published_at", T.TimestampType()),
+    ]
+)
+
 RUN_LOG_SCHEMA = T.StructType(
     [
         T.StructField("load_id", T.StringType()),
@@ -112,6 +122,7 @@ class Warehouse:
         empty_loose = self.spark.createDataFrame([], STAGING_TEXT_SCHEMA)
         empty_loose.write.mode("errorifexists").parquet(f"{self.path('loose_staging')}/load_id={UNCOMMITTED_SEED}")
         self.spark.createDataFrame([], RUN_LOG_SCHEMA).write.mode("errorifexists").parquet(self.path("run_log"))
+        self.spark.createDataFrame([], VERSIONS_SCHEMA).write.mode("errorifexists").parquet(self.path("versions"))
         return self
 
     # -- reading -------------------------------------------------------------
@@ -178,22 +189,24 @@ class Warehouse:
     def read_version(self, table: str, load_id: str, schema: T.StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.path(table)}/load_id={load_id}")
 
-    def current_version(self, table: str, schema: T.StructType) -> DataFrame:
-        """The version of ``table`` written by the latest committed load that wrote one."""
-        versions = self._read(table, _with_load_id(schema))
-        if versions is None:
-            return self.spark.createDataFrame([], schema)
-        committed = self._committed(versions)
-        latest = committed.agg(F.max("load_id").alias("load_id"))
-        return committed.join(F.broadcast(latest), "load_id", "left_semi").select(*schema.fieldNames())
-
     def latest_version_id(self, table: str) -> str | None:
-        """The load id of the newest committed version of ``table`` (None when there is none)."""
-        versions = self._read(table, T.StructType([T.StructField("load_id", T.StringType())]))
-        if versions is None:
+        """The id of the latest published version of ``table`` (None when there is none)."""
+        log = self._read("versions", VERSIONS_SCHEMA)
+        if log is None:
             return None
-        row = self._committed(versions.select("load_id").distinct()).agg(F.max("load_id").alias("m")).first()
-        return row["m"] if row else None
+        row = (
+            log.where(F.col("table_name") == table)
+            .agg(F.max_by("version_id", F.struct("published_at", "version_id")).alias("v"))
+            .first()
+        )
+        return row["v"] if row else None
+
+    def current_version(self, table: str, schema: T.StructType) -> DataFrame:
+        """The latest published version of ``table`` (empty when none was published)."""
+        version = self.latest_version_id(table)
+        if version is None:
+            return self.spark.createDataFrame([], schema)
+        return self.read_version(table, version, schema)
 
     def latest_commit_before(self, load_id: str) -> str | None:
         """The newest committed load id older than ``load_id``."""
@@ -203,9 +216,17 @@ class Warehouse:
     # -- writing -------------------------------------------------------------
 
     def write_version(self, df: DataFrame, table: str, load_id: str) -> None:
-        """Write ``df`` as the version of ``table`` that belongs to ``load_id``."""
+        """Write ``df`` as the version of ``table`` that belongs to ``load_id`` (not yet published)."""
         df.write.mode("errorifexists").parquet(f"{self.path(table)}/load_id={load_id}")
 
+    def replace(self, df: DataFrame, table: str, version_id: str) -> None:
+        """Replace ``table``: write ``df`` as a new version, then publish it as current."""
+        self.write_version(df, table, version_id)
+        published = [(table, version_id, dt.datetime.now(dt.timezone.utc))]
+        self.spark.createDataFrame(published, VERSIONS_SCHEMA).coalesce(1).write.mode("append").parquet(
+            self.path("versions")
+        )
+
     def append_fact(self, rows: DataFrame, load_id: str) -> int:
         """Write ``rows`` as the fact rows of ``load_id``; returns how many were written.
 

@@ -64,6 +64,19 @@ def current_consolidation(spark: SparkSession, versions_path: str) -> DataFrame:
     return versions.join(latest, ["archive", "version"], "left_semi").select("archive", "line_no", "line")
 
 
+def export_consolidated_text(spark: SparkSession, versions_path: str, out: str) -> DataFrame:
+    """Write the current consolidation as one ordered text file per archive under ``out``.
+
+    Run when the stream has caught up (for example after an ``availableNow``
+    trigger): each archive's text is then written once, from its final version.
+    """
+    from martline.sinks.text import write_ordered_lines
+
+    records = current_consolidation(spark, versions_path)
+    write_ordered_lines(records, out, "archive", "line_no", "line")
+    return records
+
+
 def start_archive_stream(
     stream: DataFrame, lines_path: str, versions_path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
