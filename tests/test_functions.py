@@ -12,7 +12,6 @@ from martline.functions import (
     parse_ctime,
     parse_double,
     replace_values,
-    select_fields,
     to_bigint,
 )
 from martline.plans.toll import csv_fields, payment_fields, tsv_fields

@@ -83,3 +83,16 @@ def test_upsert_equals_update_then_fill(spark, base, delta):
         if v is not None or k not in expected:
             expected[k] = v if v is not None else expected.get(k)
     assert one_pass == two_steps == expected
+
+
+def test_bounded_broadcast_marks_only_small_tables(spark):
+    from martline.operators.relational import bounded_broadcast
+
+    fact = spark.range(0, 100).withColumnRenamed("id", "k")
+    dim = spark.range(0, 50).withColumnRenamed("id", "k")
+
+    def plan(d):
+        return fact.join(d, "k")._jdf.queryExecution().optimizedPlan().toString()
+
+    assert "broadcast" in plan(bounded_broadcast(dim, 50)).lower()
+    assert "broadcast" not in plan(bounded_broadcast(dim, 49)).lower()

@@ -214,3 +214,15 @@ def test_page_and_gender_files(spark, tmp_path):
     xml_dir.mkdir()
     (xml_dir / "genders.xml").write_text(GENDERS)
     assert sorted(tuple(r) for r in gender_files(spark, str(xml_dir)).collect())[0] == (1, " Male ")
+
+
+def test_sheet_dimension_selects_one_sheet(spark):
+    from martline.sources.masters import sheet_dimension
+
+    records = spark.createDataFrame(
+        [("base", "master_category", 1, "Books", "category"), ("daily", "master_category", 1, "Novels", "category"),
+         ("base", "master_shopping_mall", 1, "Plaza", "shopping_mall")],
+        "workbook string, sheet string, id long, label string, label_column string",
+    )
+    dim = sheet_dimension(records, "base", "master_category")
+    assert dim.columns == ["id", "category"] and [tuple(r) for r in dim.collect()] == [(1, "Books")]
