@@ -274,18 +274,21 @@ def run_load(
     run_ts = dt.datetime.now(dt.timezone.utc)
     load_id = new_load_id(run_ts)
 
-    sheet_rows = master_sheet_rows(spark, tables_dir).cache()
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        inputs_checked = pool.submit(require_master_inputs, spark, tables_dir, sheet_rows)
-        dims_loaded = pool.submit(load_dimensions, spark, tables_dir, mode == "daily", sheet_rows)
-        inputs_checked.result()  # stops the load, before anything is written, if inputs are missing
-        dims = dims_loaded.result()
     tx = read_transactions(spark, tables_dir)
     batch = history_slice(tx, "invoice_date", run_date) if mode == "initial" else daily_slice(tx, "invoice_date", run_date)
-
-    warehouse.replace(stage(batch, dims), "staging", load_id)
-    dims.release()
-    sheet_rows.unpersist()
+    sheet_rows = master_sheet_rows(spark, tables_dir).cache()
+    try:
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            inputs_checked = pool.submit(require_master_inputs, spark, tables_dir, sheet_rows)
+            dims_loaded = pool.submit(load_dimensions, spark, tables_dir, mode == "daily", sheet_rows)
+            inputs_checked.result()  # stops the load, before anything is written, if inputs are missing
+            dims = dims_loaded.result()
+        try:
+            warehouse.replace(stage(batch, dims), "staging", load_id)
+        finally:
+            dims.release()
+    finally:
+        sheet_rows.unpersist()
     if quarantine:
         warehouse.replace(rejected_rows(batch), "quarantine", load_id)
     step("staging")
@@ -314,6 +317,7 @@ def scheduled_run(spark: SparkSession, tables_dir: str, warehouse: Warehouse, ru
 
 
 def new_warehouse(spark: SparkSession, purpose: str) -> Warehouse:
+    """An empty warehouse in a new folder below the shared folder."""
     return Warehouse(spark, fresh_dir(spark, purpose)).create()
 
 
