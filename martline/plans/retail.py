@@ -424,6 +424,37 @@ def gender_revenue_mart(spark: SparkSession, tables_dir: str, run_date: str = DE
     return refresh_mart(loaded_warehouse(spark, tables_dir, run_date))
 
 
+def load_reconciliation(warehouse: Warehouse) -> DataFrame:
+    """Per committed load: rows staged, rows appended, and rows skipped as already loaded.
+
+    The staged rows are counted from each load's staging version; the
+    appended rows are the run log's observed count. A re-run of a daily load
+    shows its whole batch as skipped except the rows without an invoice
+    number.
+    """
+    staging = warehouse.spark.read.schema(
+        T.StructType([*_staging_schema().fields, T.StructField("load_id", T.StringType())])
+    ).parquet(warehouse.path("staging"))
+    staged = staging.groupBy("load_id").agg(F.count(F.lit(1)).alias("staged_rows"))
+    log = warehouse.run_log_view_with_ids()
+    return log.join(staged, "load_id", "left").select(
+        "run_seq",
+        "run_date",
+        "mode",
+        F.coalesce(F.col("staged_rows"), F.lit(0)).cast("bigint").alias("staged_rows"),
+        "rows_inserted",
+        (F.coalesce(F.col("staged_rows"), F.lit(0)) - F.col("rows_inserted")).cast("bigint").alias("skipped_rows"),
+    )
+
+
+def retail_load_reconciliation(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """Job: initial, daily and repeated daily load; per load, staged, appended and skipped rows."""
+    warehouse = new_warehouse(spark, "reconciliation")
+    for _ in range(3):
+        scheduled_run(spark, tables_dir, warehouse, run_date)
+    return load_reconciliation(warehouse)
+
+
 def rejected_rows_quarantine(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     """Job: stage the history slice and write the rows it drops for their price
     beside the staging table, with the reason; returns the quarantined rows."""

@@ -158,6 +158,18 @@ class Warehouse:
             "rows_inserted",
         )
 
+    def run_log_view_with_ids(self) -> DataFrame:
+        """:meth:`run_log_view` with each load's id."""
+        order = Window.orderBy("run_ts", "load_id")
+        return self.run_log().select(
+            "load_id",
+            F.row_number().over(order).cast("bigint").alias("run_seq"),
+            "run_ts",
+            "run_date",
+            "mode",
+            "rows_inserted",
+        )
+
     def has_committed_load(self) -> bool:
         return self.run_log().limit(1).count() > 0
 
