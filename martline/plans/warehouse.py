@@ -27,6 +27,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -117,12 +118,20 @@ class Warehouse:
         The fact gets an empty version under a load id that is never
         committed, so it never shows through.
         """
-        empty_fact = self.spark.createDataFrame([], FACT_SCHEMA)
-        empty_fact.write.mode("errorifexists").parquet(f"{self.path('fact')}/load_id={UNCOMMITTED_SEED}")
-        empty_loose = self.spark.createDataFrame([], STAGING_TEXT_SCHEMA)
-        empty_loose.write.mode("errorifexists").parquet(f"{self.path('loose_staging')}/load_id={UNCOMMITTED_SEED}")
-        self.spark.createDataFrame([], RUN_LOG_SCHEMA).write.mode("errorifexists").parquet(self.path("run_log"))
-        self.spark.createDataFrame([], VERSIONS_SCHEMA).write.mode("errorifexists").parquet(self.path("versions"))
+        seeds = [
+            (FACT_SCHEMA, f"{self.path('fact')}/load_id={UNCOMMITTED_SEED}"),
+            (STAGING_TEXT_SCHEMA, f"{self.path('loose_staging')}/load_id={UNCOMMITTED_SEED}"),
+            (RUN_LOG_SCHEMA, self.path("run_log")),
+            (VERSIONS_SCHEMA, self.path("versions")),
+        ]
+
+        def seed(schema: T.StructType, path: str) -> None:
+            self.spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
+
+        # Independent small writes: submitted together as concurrent Spark jobs.
+        with ThreadPoolExecutor(max_workers=len(seeds)) as pool:
+            for done in [pool.submit(seed, schema, path) for schema, path in seeds]:
+                done.result()
         return self
 
     # -- reading -------------------------------------------------------------
