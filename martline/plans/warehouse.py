@@ -68,6 +68,11 @@ STAGING_TEXT_SCHEMA = T.StructType(
     ]
 )
 
+# First arrival time of each invoice loaded by a stream.
+ARRIVALS_SCHEMA = T.StructType(
+    [T.StructField("invoice_no", T.StringType()), T.StructField("first_received_at", T.TimestampNTZType())]
+)
+
 VERSIONS_SCHEMA = T.StructType(
     [
         T.StructField("table_name", T.StringType()),
@@ -121,6 +126,7 @@ class Warehouse:
         seeds = [
             (FACT_SCHEMA, f"{self.path('fact')}/load_id={UNCOMMITTED_SEED}"),
             (STAGING_TEXT_SCHEMA, f"{self.path('loose_staging')}/load_id={UNCOMMITTED_SEED}"),
+            (ARRIVALS_SCHEMA, f"{self.path('invoice_arrivals')}/load_id={UNCOMMITTED_SEED}"),
             (RUN_LOG_SCHEMA, self.path("run_log")),
             (VERSIONS_SCHEMA, self.path("versions")),
         ]

@@ -83,3 +83,20 @@ def test_archive_stream_consolidates_members_arriving_apart(spark, tmp_path):
         toll_streams.start_archive_stream(stream, lines_path, versions, str(tmp_path / "cp")).awaitTermination()
     out = [tuple(r) for r in toll_streams.current_consolidation(spark, versions).collect()]
     assert out == [("t/a-20240301.tgz", 1, "1,X,2,CAR,2,40,PC1,PTE,VC1")]
+
+
+def test_invoice_split_between_batches_loads_every_line_once(spark, sf0001, tmp_path):
+    warehouse = new_warehouse(spark, "test-split")
+    dims = load_dimensions(spark, sf0001, patched=False)
+    d, t = dt.date(2024, 3, 2), dt.datetime(2024, 3, 2, 9)
+    line_a = ("I-9", d, 100002, 1, 1, 1, "3.00", 1, 1, t)
+    line_b = ("I-9", d, 100002, 1, 2, 2, "4.00", 1, 1, t)
+    resend = ("I-9", d, 100002, 1, 2, 5, "4.00", 1, 1, t + dt.timedelta(hours=2))
+    landing = str(tmp_path / "landing")
+    # The invoice's two lines land in different files; the second file also repeats line A.
+    for rows in ([line_a], [line_b, line_a, resend]):
+        land(spark, landing, rows)
+        stream = spark.readStream.schema(TRANSACTION_SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing)
+        streams.start_fact_load(stream, warehouse, dims, str(tmp_path / "cp")).awaitTermination()
+    got = sorted((r["category_id"], r["quantity"], r["price"]) for r in warehouse.fact().collect())
+    assert got == [(1, 1, 3.0), (2, 2, 4.0)]
