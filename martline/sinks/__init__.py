@@ -1,0 +1 @@
+"""Writers: ordered text per group, and table writes."""

@@ -1,0 +1 @@
+"""Readers: landed tables, API pages, workbooks, XML, archives, text lines and JDBC tables."""

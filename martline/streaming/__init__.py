@@ -1,0 +1 @@
+"""Structured Streaming jobs: the streamed fact load, stream analyses and toll streams."""
