@@ -226,3 +226,19 @@ def test_sheet_dimension_selects_one_sheet(spark):
     )
     dim = sheet_dimension(records, "base", "master_category")
     assert dim.columns == ["id", "category"] and [tuple(r) for r in dim.collect()] == [(1, "Books")]
+
+
+def test_user_dimension_tie_breaks(spark):
+    import datetime as dt
+
+    t = dt.datetime(2024, 4, 1, 2, 0, 0)
+    # Made-up pages: fetches 7 and 8 share a time; fetch 8 lists user 5 twice.
+    rows = [
+        (7, "u?a", t, 200, '{"users": [{"id": 5, "firstName": "A", "lastName": "One"}]}'),
+        (8, "u?b", t, 200, '{"users": [{"id": 5, "firstName": "B", "lastName": "Two"}, {"id": 5, "firstName": "C", "lastName": null}]}'),
+        (6, "u?c", t - dt.timedelta(seconds=1), 200, '{"users": [{"id": 5, "firstName": "Z", "lastName": "Old"}]}'),
+    ]
+    dim = user_dimension(spark.createDataFrame(rows, PAGES)).collect()
+    assert [(r["id"], r["first_name"], r["last_name"], r["full_name"], r["records"], r["fetch_id"]) for r in dim] == [
+        (5, "C", None, None, 4, 8)
+    ]
