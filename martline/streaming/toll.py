@@ -21,9 +21,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martline.functions import archive_date, field
+from martline.operators.relational import fits
 from martline.plans.toll import TSV_MEMBER, consolidate
 
 
+# Up to this many archives in one micro-batch are named for partition pruning.
+PRUNE_ARCHIVES = 10_000
+
+
 def plaza_counts(stream: DataFrame) -> DataFrame:
     """Running passes per (archive_date, plaza_id) from plaza TSV lines (null plaza is a value)."""
     plaza = stream.where(F.col("member") == TSV_MEMBER).select(
@@ -41,14 +46,16 @@ def archive_consolidator(lines_path: str, versions_path: str) -> Callable[[DataF
         attempt = uuid.uuid4().hex[:8]
         batch = batch.select("archive", "member", "line_no", "line").persist()
         batch.write.mode("errorifexists").partitionBy("archive").parquet(f"{lines_path}/batch={batch_id:012d}-{attempt}")
-        # The archives of one micro-batch are few (bounded by the trigger's file
-        # limit); naming them prunes the landed lines to their folders.
-        touched = [r["archive"] for r in batch.select("archive").distinct().collect()]
-        batch.unpersist()
+        touched = batch.select("archive").distinct()
         landed = spark.read.parquet(lines_path).select("archive", "member", "line_no", "line")
-        mine = landed.where(F.col("archive").isin(touched))
+        if fits(touched, PRUNE_ARCHIVES):
+            # A micro-batch touches few archives: naming them prunes the landed lines to their folders.
+            mine = landed.where(F.col("archive").isin([r["archive"] for r in touched.collect()]))
+        else:
+            mine = landed.join(touched, "archive", "left_semi")
         version = f"{batch_id:012d}-{attempt}"
         consolidate(mine).write.mode("errorifexists").parquet(f"{versions_path}/version={version}")
+        batch.unpersist()
         # The version becomes readable once its log row exists.
         spark.createDataFrame([(version,)], "version string").write.mode("append").parquet(f"{versions_path}_log")
 
