@@ -100,3 +100,19 @@ def test_invoice_split_between_batches_loads_every_line_once(spark, sf0001, tmp_
         streams.start_fact_load(stream, warehouse, dims, str(tmp_path / "cp")).awaitTermination()
     got = sorted((r["category_id"], r["quantity"], r["price"]) for r in warehouse.fact().collect())
     assert got == [(1, 1, 3.0), (2, 2, 4.0)]
+
+
+def test_revenue_stream_drops_state_of_closed_days(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "rev")
+    start = dt.date(2024, 1, 1)
+    days = [start + dt.timedelta(days=i) for i in range(30)]
+    rows = [(f"I-{i}", day, 100002, 1, 1, 1, "2.00", 1, 1, dt.datetime.combine(day, dt.time(12))) for i, day in enumerate(days)]
+    for part in (rows[:10], rows[10:20], rows[20:]):
+        land(spark, landing, part)
+    stream = spark.readStream.schema(TRANSACTION_SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing)
+    query = streams.start_update_aggregate(streams.daily_mall_revenue(stream), out, str(tmp_path / "cp"))
+    query.awaitTermination()
+    state_rows = query.lastProgress["stateOperators"][0]["numRowsTotal"]
+    assert state_rows < 30  # days past the lateness bound left the state store
+    result = streams.latest_rows(spark, out, ["invoice_date", "shopping_mall_id"])
+    assert result.count() == 30 and {str(r["revenue"]) for r in result.collect()} == {"2.00"}
