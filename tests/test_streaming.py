@@ -116,3 +116,16 @@ def test_revenue_stream_drops_state_of_closed_days(spark, tmp_path):
     assert state_rows < 30  # days past the lateness bound left the state store
     result = streams.latest_rows(spark, out, ["invoice_date", "shopping_mall_id"])
     assert result.count() == 30 and {str(r["revenue"]) for r in result.collect()} == {"2.00"}
+
+
+def test_dedup_stream_expires_old_keys(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "distinct")
+    t0 = dt.datetime(2024, 1, 1, 8)
+    rows = [(f"I-{i}", t0.date(), 100002, 1, 1, 1, "2.00", 1, 1, t0 + dt.timedelta(hours=6 * i)) for i in range(40)]
+    for part in (rows[:20], rows[20:] + rows[20:25]):  # the second file re-sends five lines
+        land(spark, landing, part)
+    stream = spark.readStream.schema(TRANSACTION_SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing)
+    query = streams.start_append(streams.distinct_lines(stream), out, str(tmp_path / "cp"))
+    query.awaitTermination()
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] < 40
+    assert rows_of(spark.read.parquet(out).collect()) == rows_of(rows)
