@@ -2,18 +2,21 @@
 
 Layout below a root folder::
 
-    fact/load_id=<id>/        rows appended by one load
-    run_log/                  one row per committed load
-    staging/load_id=<id>/     the staged rows of that load
-    quarantine/load_id=<id>/  rows the staging rejected
-    mart_gender/load_id=<id>/ the mart rebuilt after that load
+    fact/load_id=<id>/              rows appended by one load
+    run_log/                        one row per committed load
+    versions/                       one row per published table version
+    staging/load_id=<id>/           the staged rows of that load
+    quarantine/load_id=<id>/        rows the staging rejected
+    mart_gender/load_id=<id>/       the mart rebuilt after that load
+    loose_staging/load_id=<id>/     streamed rows without an invoice number (price as text)
+    invoice_arrivals/load_id=<id>/  first arrival time of each invoice a stream loaded
 
 Every load writes into folders named by its own fresh ``load_id`` and
 touches nothing else. The run log is the commit record: a load becomes
 visible only once its log row is written, which happens after its fact
 append has fully succeeded. Readers keep fact rows whose ``load_id`` is in
-the log (a broadcast semi-join on the partition column, so uncommitted
-folders are pruned). A load stopped half-way therefore leaves an unread
+the log (a semi-join on the partition column against the broadcast log, so
+rows of uncommitted folders never show). A load stopped half-way therefore leaves an unread
 folder behind, and a rerun appends the same rows once: no row is lost or
 doubled, and no file of an earlier run has to be deleted.
 
