@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import heapq
 import json
+import os
 import unicodedata
 import zlib
 from functools import cached_property
@@ -274,7 +275,14 @@ def token_round_trip(spark: SparkSession, tables: str, vocabulary_path: str | No
     return token_digests(spark.read.parquet(f"{tables}/documents.parquet"), Vocabulary.load(vocabulary_path or default_path()))
 
 
-def default_path() -> str:
-    import os
+def tokenized(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+    """The documents as packed token ids, without those whose ids do not decode to any text."""
+    vocabulary = Vocabulary.load(default_path())
+    ids = docs.select("doc_id", "lang", "source", encode_text(F.col("text"), vocabulary).alias("ids"))
+    both = ids.withColumn("decoded", decode_ids(F.col("ids"), vocabulary)).where(F.length("decoded") > 0)
+    return both.select("doc_id", "lang", "source", F.expr("CAST(octet_length(ids) DIV 4 AS BIGINT)").alias("n_tokens"), "ids")
+
 
+def default_path() -> str:
+    """The vocabulary in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
