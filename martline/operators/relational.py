@@ -15,12 +15,8 @@ from martline.functions import is_positive_price, line_amount
 
 
 def fits(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` provably holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows (a limited count), so it
-    stays cheap even when the table turns out to be large.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` holds at most ``max_rows`` rows; each task sends only its count."""
+    return df.count() <= max_rows
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
