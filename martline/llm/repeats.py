@@ -22,10 +22,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martline.llm.shared import written
-from martline.operators.relational import bounded_broadcast
+from martline.operators.relational import bounded_broadcast, fits
 
 ANCHOR = 16
-#: Documents whose places are sent to every executor; more of them join by shuffle.
+#: Places, or documents with repeats, that are sent to every executor (at most about 30 MB); more join by shuffle.
+MAX_BROADCAST_PLACES = 2_000_000
 MAX_BROADCAST_DOCS = 300_000
 
 _BASE = 0xD1342543DE82EF95  # odd, so that it has an inverse
@@ -155,9 +156,10 @@ def _batch(names: list[str], parts: list[tuple]) -> pa.RecordBatch:
 
 
 def _with_text(wanted: DataFrame, documents: DataFrame, length: int) -> DataFrame:
-    """Add the text on both sides of each wanted anchor (key, at, anchor, context, many)."""
-    places = wanted.groupBy("key").agg(F.collect_list(F.struct("at", "anchor", "context", "many")).alias("places"))
-    texts = documents.select(_key().alias("key"), "text").join(bounded_broadcast(places, MAX_BROADCAST_DOCS), "key")
+    """(anchor, context, many, left, right): the text on both sides of each wanted anchor (key, at, many)."""
+    places = wanted.groupBy("key").agg(F.collect_list(F.col("at") * 2 + F.col("many").cast("int")).alias("places"))
+    places = F.broadcast(places) if fits(wanted, MAX_BROADCAST_PLACES) else places
+    texts = documents.select(_key().alias("key"), "text").join(places, "key")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["anchor", "context", "many", "left", "right"]
@@ -166,9 +168,11 @@ def _with_text(wanted: DataFrame, documents: DataFrame, length: int) -> DataFram
             rows = []
             for places, text in zip(batch["places"], batch["text"], strict=True):
                 data = text.as_buffer().to_pybytes()
-                for p in places.as_py():
-                    at = p["at"]
-                    rows.append((p["anchor"], p["context"], p["many"], data[max(0, at - length + ANCHOR) : at][::-1], data[at : at + length]))
+                own = {at: (h, c) for at, h, c in zip(*(x.tolist() for x in anchors(data, length)), strict=True)}
+                for place in places.as_py():
+                    at, many = divmod(place, 2)
+                    h, context = (v - (1 << 64) if v >> 63 else v for v in own[at])
+                    rows.append((h, context, bool(many), data[max(0, at - length + ANCHOR) : at][::-1], data[at : at + length]))
                 if len(rows) > 20_000:
                     yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names)
                     rows = []
@@ -208,7 +212,7 @@ def _compared(contexts: DataFrame, length: int) -> DataFrame:
 
 
 def repeated_spans(documents: DataFrame, length: int = 400) -> DataFrame:
-    """(key, spans): for each document with repeats, byte ranges (start, stop) that may overlap."""
+    """(key, spans): for each document with repeats, the byte ranges they cover as start, stop, start, stop, ..."""
     marks = written(_marks(documents, length), "anchors")
     # One occurrence stands for all with the same surroundings.
     kinds = marks.groupBy("anchor", "context").agg(
@@ -218,22 +222,30 @@ def repeated_spans(documents: DataFrame, length: int = 400) -> DataFrame:
     varied = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.sum("n").alias("total")).where("total > 1")
     kinds = kinds.join(varied.select("anchor", "kinds"), "anchor")
     alone = kinds.where((F.col("kinds") == 1) & (F.col("before") + F.col("after") >= length)).select("anchor", "context", "before", "after")
-    wanted = kinds.where("kinds > 1").select("key", "at", "anchor", "context", (F.col("n") > 1).alias("many"))
+    wanted = written(kinds.where("kinds > 1").select("key", "at", (F.col("n") > 1).alias("many")), "anchor-places")
     reach = written(alone.union(_compared(_with_text(wanted, documents, length), length)), "repeat-reach")
     spans = marks.select("key", "at", "anchor", "context").join(reach, ["anchor", "context"])
-    span = F.struct((F.col("at") - F.col("before")).alias("start"), (F.col("at") + F.col("after")).alias("stop"))
-    return written(spans.groupBy("key").agg(F.collect_set(span).alias("spans")), "repeat-spans")
+    span = F.shiftleft((F.col("at") - F.col("before")).cast("long"), 32) + F.col("at") + F.col("after")
+    merged = F.arrow_udf(lambda lists: pa.array([_merged(spans.as_py()) for spans in lists], pa.list_(pa.int32())), "array<int>")
+    return written(spans.groupBy("key").agg(merged(F.collect_set(span)).alias("spans")), "repeat-spans")
 
 
-def _cut(text: bytes, spans: list[dict]) -> tuple[bytes, int]:
-    """The bytes outside all spans, and the number of separate runs removed."""
-    kept, runs, done = [], 0, -1
-    for span in sorted(spans, key=lambda s: s["start"]):
-        if span["start"] > done:
-            kept.append(text[max(done, 0) : span["start"]])
-            runs += 1
-        done = max(done, span["stop"])
-    return b"".join(kept) + text[max(done, 0) :], runs
+def _merged(spans: list[int]) -> list[int]:
+    """start, stop, start, stop, ... of the separate runs that the spans (start << 32 | stop) cover."""
+    out: list[int] = []
+    for span in sorted(spans):
+        start, stop = span >> 32, span & 0xFFFFFFFF
+        if out and start <= out[-1]:
+            out[-1] = max(out[-1], stop)
+        else:
+            out += [start, stop]
+    return out
+
+
+def _cut(text: bytes, runs: list[int]) -> bytes:
+    """The bytes outside all runs."""
+    edges = [0, *runs, len(text)]
+    return b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
 
 
 def without_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
@@ -247,11 +259,11 @@ def without_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
     rows = documents.select("doc_id", _key().alias("key"), F.coalesce("text", F.lit("")).alias("text")).join(spans, "key", "left")
 
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        out = [_cut(t.as_buffer().to_pybytes(), s.as_py() or []) for t, s in zip(texts, spans, strict=True)]
-        return pa.StructArray.from_arrays([pa.array([o[0] for o in out], pa.binary()), pa.array([o[1] for o in out], pa.int64())], ["bytes", "n_spans"])
+        return pa.array([_cut(t.as_buffer().to_pybytes(), s.as_py() or []) for t, s in zip(texts, spans, strict=True)], pa.binary())
 
-    done = F.arrow_udf(cut, "struct<bytes: binary, n_spans: bigint>").asNondeterministic()
-    return rows.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), done("text", "spans").alias("kept")).select("doc_id", "n_bytes", "kept.*")
+    left = F.arrow_udf(cut, "binary").asNondeterministic()("text", "spans").alias("bytes")
+    runs = F.coalesce(F.size("spans") / 2, F.lit(0)).cast("long")
+    return rows.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), left, F.greatest(runs, F.lit(0)).alias("n_spans"))
 
 
 def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
