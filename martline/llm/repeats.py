@@ -1,6 +1,6 @@
 """Remove long byte strings that occur more than once in a corpus.
 
-Every document is marked at anchors: places whose 16-byte hash is the least in some
+Every document is marked at anchors: places whose 48-byte hash is the least in some
 window of the wanted length. Equal windows have equal anchors, so all copies of
 a repeated string meet under one anchor hash. There, an enhanced suffix array is built
 over the text that follows each anchor; scanning its common prefixes with a stack walks the
@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from martline.llm.shared import written
 from martline.operators.relational import bounded_broadcast, fits
 
-ANCHOR = 16
+#: Long enough that unrelated texts seldom share one.
+ANCHOR = 48
 #: Places, or documents with repeats, that are sent to every executor (at most about 30 MB); more join by shuffle.
 MAX_BROADCAST_PLACES = 2_000_000
 MAX_BROADCAST_DOCS = 300_000
