@@ -27,7 +27,7 @@ from martline.operators.relational import bounded_broadcast, fits
 #: Long enough that unrelated texts seldom share one.
 ANCHOR = 48
 #: Places, or documents with repeats, that are sent to every executor (at most about 30 MB); more join by shuffle.
-MAX_BROADCAST_PLACES = 2_000_000
+MAX_BROADCAST_PLACES = 5_000_000
 MAX_BROADCAST_DOCS = 300_000
 
 _BASE = 0xD1342543DE82EF95  # odd, so that it has an inverse
@@ -220,10 +220,11 @@ def repeated_spans(documents: DataFrame, length: int = 400) -> DataFrame:
         F.count("*").alias("n"), *[F.first(c).alias(c) for c in ("key", "at", "before", "after")]
     )
     kinds = written(kinds, "anchor-contexts")
-    varied = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.sum("n").alias("total")).where("total > 1")
-    kinds = kinds.join(varied.select("anchor", "kinds"), "anchor")
-    alone = kinds.where((F.col("kinds") == 1) & (F.col("before") + F.col("after") >= length)).select("anchor", "context", "before", "after")
-    wanted = written(kinds.where("kinds > 1").select("key", "at", (F.col("n") > 1).alias("many")), "anchor-places")
+    # Where every context occurs twice, all is repeated as far as it reaches, and nothing needs comparing.
+    varied = kinds.groupBy("anchor").agg(F.sum("n").alias("total"), F.min("n").alias("least")).where("total > 1")
+    kinds = kinds.join(varied.select("anchor", "least"), "anchor")
+    alone = kinds.where((F.col("least") > 1) & (F.col("before") + F.col("after") >= length)).select("anchor", "context", "before", "after")
+    wanted = written(kinds.where("least = 1").select("key", "at", (F.col("n") > 1).alias("many")), "anchor-places")
     reach = written(alone.union(_compared(_with_text(wanted, documents, length), length)), "repeat-reach")
     spans = marks.select("key", "at", "anchor", "context").join(reach, ["anchor", "context"])
     span = F.shiftleft((F.col("at") - F.col("before")).cast("long"), 32) + F.col("at") + F.col("after")
