@@ -65,9 +65,8 @@ def parse_bigint(c: ColumnLike, what: str = "id") -> Column:
 
 
 def to_bigint(c: ColumnLike) -> Column:
-    """Cast to bigint; fractional values round half to even like a database float cast."""
-    c = _col(c)
-    return F.bround(c.cast("double"), 0).cast("bigint")
+    """Cast to bigint; fractional values round half to even, and whole numbers of any size stay exact."""
+    return F.bround(_col(c), 0).cast("bigint")
 
 
 def is_positive_price(c: ColumnLike) -> Column:

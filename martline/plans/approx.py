@@ -76,9 +76,11 @@ def revenue_forecast(fact: DataFrame, horizon_days: int = 14, weeks: int = 8, as
     )
     days = F.sequence(F.lit(window_start), F.lit(start - dt.timedelta(days=1)))
     grid = recent.select("shopping_mall_id").distinct().select("shopping_mall_id", F.explode(days).alias("invoice_date"))
-    filled = grid.join(daily, ["shopping_mall_id", "invoice_date"], "left").select(
-        "shopping_mall_id",
-        F.dayofweek("invoice_date").alias("dow"),
+    # Null-safe, so that lines without a mall are forecast as one more mall.
+    same_day = grid["shopping_mall_id"].eqNullSafe(daily["shopping_mall_id"]) & (grid["invoice_date"] == daily["invoice_date"])
+    filled = grid.join(daily, same_day, "left").select(
+        grid["shopping_mall_id"],
+        F.dayofweek(grid["invoice_date"]).alias("dow"),
         F.coalesce(F.col("revenue"), F.lit(0)).cast("double").alias("revenue"),
     )
     by_weekday = filled.groupBy("shopping_mall_id", "dow").agg(F.median("revenue").alias("median_revenue"))

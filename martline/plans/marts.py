@@ -357,4 +357,10 @@ gender_category_revenue_job = _job(gender_category_revenue)
 payment_mix_by_mall_job = _job(payment_mix_by_mall)
 basket_size_distribution_job = _job(basket_size_distribution)
 customer_cohort_retention_job = _job(customer_cohort_retention)
-customer_rfm_scores_job = _job(customer_rfm_scores)
+
+
+def customer_rfm_scores_job(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """Job: customer scores as of the run date, from the fact after an initial load."""
+    return customer_rfm_scores(loaded_fact(spark, tables_dir, run_date), run_date)
+
+

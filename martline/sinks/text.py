@@ -1,4 +1,4 @@
-"""Text and table sinks."""
+"""Text sinks."""
 
 from __future__ import annotations
 
@@ -6,50 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-# Lines per output file of one group; a group with more lines gets several ordered files.
-CHUNK_LINES = 1_000_000
+def write_ordered_lines(df: DataFrame, path: str, group_col: str, order_col: str, line_col: str, partitions: int | None = None) -> None:
+    """Write ``line_col`` as headerless, unquoted text: one folder with one file per group, lines in order.
 
-
-def write_ordered_lines(
-    df: DataFrame,
-    path: str,
-    group_col: str,
-    order_col: str,
-    line_col: str,
-    chunk_lines: int = CHUNK_LINES,
-    partitions: int | None = None,
-) -> None:
-    """Write ``line_col`` as headerless, unquoted text: one folder per group, lines in order.
-
-    Each group's lines are cut into consecutive chunks of ``chunk_lines`` by
-    their 1-based ``order_col``; a group with up to ``chunk_lines`` lines is one
-    chunk and so one file. Rows are range-partitioned on (group, chunk) and
-    sorted inside each task, so a chunk is written by one task, a very large
-    group is spread over several tasks instead of one, and within a group
-    folder the part files' names follow the line order.
+    Groups are spread over tasks, and each group is sorted and written by one task.
     """
-    chunk = F.floor((F.col(order_col) - 1) / F.lit(chunk_lines)).alias("_chunk")
-    laid_out = df.select(group_col, order_col, line_col, chunk).repartitionByRange(
-        *([partitions] if partitions else []), group_col, "_chunk"
-    )
+    laid_out = df.select(group_col, order_col, line_col).repartition(*([partitions] if partitions else []), group_col)
     (
-        laid_out.sortWithinPartitions(group_col, "_chunk", order_col)
+        laid_out.sortWithinPartitions(group_col, order_col)
         .select(F.col(group_col), F.col(line_col).alias("value"))
         .write.mode("errorifexists")
         .partitionBy(group_col)
         .text(path)
     )
-
-
-def replace_table(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a new table at a path that must not exist yet.
-
-    Versioned tables (see :mod:`martline.plans.warehouse`) replace a table by
-    writing a new version folder instead of deleting the old files.
-    """
-    df.write.mode("errorifexists").parquet(path)
-
-
-def append_table(df: DataFrame, path: str) -> None:
-    """Append ``df`` to a Parquet table."""
-    df.write.mode("append").parquet(path)

@@ -49,6 +49,8 @@ def test_parse_double_fails_on_text_that_is_not_a_number(spark):
 def test_to_bigint_rounds_half_to_even(spark):
     df = spark.createDataFrame([(2.5,), (3.5,), (-1.5,)], "v double")
     assert [r[0] for r in df.select(to_bigint("v")).collect()] == [2, 4, -2]
+    whole = spark.createDataFrame([(9007199254740993,)], "v long")
+    assert whole.select(to_bigint("v")).first()[0] == 9007199254740993
 
 
 @pytest.mark.parametrize(

@@ -62,15 +62,10 @@ def test_ordered_text_files_per_group(spark, tmp_path):
 
     from martline.sinks.text import write_ordered_lines
 
-    rows = [("a", n, f"A{n}") for n in range(1, 26)] + [("b", n, f"B{n}") for n in range(1, 4)]
-    df = spark.createDataFrame(rows, "g string, n long, line string").repartition(5)
+    big = spark.range(1, 1_000_006).selectExpr("'a' AS g", "id AS n", "concat('A', id) AS line")
+    small = spark.createDataFrame([("b", n, f"B{n}") for n in range(1, 4)], "g string, n long, line string")
     out = str(tmp_path / "out")
-    # Keep the range partitions apart so that group "a" really spans several files.
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        write_ordered_lines(df, out, "g", "n", "line", chunk_lines=10, partitions=8)
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    write_ordered_lines(big.union(small).repartition(5), out, "g", "n", "line", partitions=8)
 
     def read(group):
         files = sorted(glob.glob(os.path.join(out, f"g={group}", "part-*")))
@@ -78,5 +73,5 @@ def test_ordered_text_files_per_group(spark, tmp_path):
 
     files_a, lines_a = read("a")
     files_b, lines_b = read("b")
-    assert lines_a == [f"A{n}" for n in range(1, 26)] and len(files_a) == 3
+    assert lines_a == [f"A{n}" for n in range(1, 1_000_006)] and len(files_a) == 1
     assert lines_b == ["B1", "B2", "B3"] and len(files_b) == 1
