@@ -18,6 +18,7 @@ import json
 import os
 import unicodedata
 import zlib
+from collections.abc import Callable
 from functools import cached_property
 
 import numpy as np
@@ -27,9 +28,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Words kept by a worker before its cache starts afresh (about 200 bytes each).
-CACHED_WORDS = 1_200_000
+CACHED_WORDS = 400_000
 #: Characters whose words are encoded together.
-GROUP_CHARS = 16_000_000
+GROUP_CHARS = 8_000_000
 
 _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 _SPACES = regex.compile(r"\p{White_Space}+")
@@ -218,6 +219,12 @@ class Vocabulary:
         return " ".join(map(self._tables["names"].__getitem__, np.frombuffer(packed or b"", "<u4").tolist()))
 
 
+def _sliced(values: pa.Array, convert: Callable[[list], list], kind: pa.DataType, rows: int = 2_000) -> pa.Array:
+    """Convert an array some rows at a time, so that few Python copies of its texts exist at once."""
+    parts = [pa.array(convert(values.slice(at, rows).to_pylist()), kind) for at in range(0, len(values), rows)]
+    return pa.concat_arrays(parts) if parts else pa.array([], kind)
+
+
 _LOADED: dict[int, Vocabulary] = {}
 
 
@@ -234,7 +241,7 @@ def encode_text(text: Column, vocabulary: Vocabulary) -> Column:
     """
 
     def encode(texts: pa.Array) -> pa.Array:
-        return pa.array(_shared(vocabulary).encode(texts.to_pylist()), pa.binary())
+        return _sliced(texts, _shared(vocabulary).encode, pa.binary())
 
     # Not deterministic to the optimiser: it would run the encoder once for each use of its result.
     return F.arrow_udf(encode, "binary").asNondeterministic()(text)
@@ -249,7 +256,7 @@ def decode_ids(ids: Column, vocabulary: Vocabulary) -> Column:
 
     def decode(packed: pa.Array) -> pa.Array:
         own = _shared(vocabulary)
-        return pa.array([own.decode(p.as_py()) for p in packed], pa.string())
+        return _sliced(packed, lambda ids: [own.decode(i) for i in ids], pa.string())
 
     return F.arrow_udf(decode, "string")(ids)
 
