@@ -28,9 +28,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Words kept by a worker before its cache starts afresh (about 200 bytes each).
-CACHED_WORDS = 400_000
+CACHED_WORDS = 150_000
 #: Characters whose words are encoded together.
-GROUP_CHARS = 8_000_000
+GROUP_CHARS = 3_000_000
 
 _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 _SPACES = regex.compile(r"\p{White_Space}+")
@@ -219,7 +219,7 @@ class Vocabulary:
         return " ".join(map(self._tables["names"].__getitem__, np.frombuffer(packed or b"", "<u4").tolist()))
 
 
-def _sliced(values: pa.Array, convert: Callable[[list], list], kind: pa.DataType, rows: int = 2_000) -> pa.Array:
+def _sliced(values: pa.Array, convert: Callable[[list], list], kind: pa.DataType, rows: int = 500) -> pa.Array:
     """Convert an array some rows at a time, so that few Python copies of its texts exist at once."""
     parts = [pa.array(convert(values.slice(at, rows).to_pylist()), kind) for at in range(0, len(values), rows)]
     return pa.concat_arrays(parts) if parts else pa.array([], kind)
