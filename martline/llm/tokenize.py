@@ -261,10 +261,20 @@ def decode_ids(ids: Column, vocabulary: Vocabulary) -> Column:
     return F.arrow_udf(decode, "string")(ids)
 
 
+def encode_and_decode(text: Column, vocabulary: Vocabulary) -> Column:
+    """Struct column (ids, decoded): both steps in one Python worker, as two would each hold a vocabulary and cache."""
+
+    def both(texts: pa.Array) -> pa.Array:
+        own = _shared(vocabulary)
+        ids = _sliced(texts, own.encode, pa.binary())
+        return pa.StructArray.from_arrays([ids, _sliced(ids, lambda packed: [own.decode(i) for i in packed], pa.string())], ["ids", "decoded"])
+
+    return F.arrow_udf(both, "struct<ids: binary, decoded: string>").asNondeterministic()(text)
+
+
 def token_digests(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """One row per document row: number of tokens and digests of its ids and of the decoded text."""
-    ids = documents.select("doc_id", encode_text(F.col("text"), vocabulary).alias("ids"))
-    both = ids.select("doc_id", "ids", decode_ids(F.col("ids"), vocabulary).alias("decoded"))
+    both = documents.select("doc_id", encode_and_decode(F.col("text"), vocabulary).alias("both")).select("doc_id", "both.*")
     return both.select(
         "doc_id",
         F.expr("CAST(octet_length(ids) DIV 4 AS BIGINT)").alias("n_tokens"),
@@ -285,8 +295,8 @@ def token_round_trip(spark: SparkSession, tables: str, vocabulary_path: str | No
 def tokenized(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """The documents as packed token ids, without those whose ids do not decode to any text."""
     vocabulary = Vocabulary.load(default_path())
-    ids = docs.select("doc_id", "lang", "source", encode_text(F.col("text"), vocabulary).alias("ids"))
-    both = ids.withColumn("decoded", decode_ids(F.col("ids"), vocabulary)).where(F.length("decoded") > 0)
+    both = docs.select("doc_id", "lang", "source", encode_and_decode(F.col("text"), vocabulary).alias("both"))
+    both = both.select("doc_id", "lang", "source", "both.*").where(F.length("decoded") > 0)
     return both.select("doc_id", "lang", "source", F.expr("CAST(octet_length(ids) DIV 4 AS BIGINT)").alias("n_tokens"), "ids")
 
 
