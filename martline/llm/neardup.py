@@ -5,7 +5,7 @@ bucket, and the least value in each bucket is stored as a register of two bytes:
 the count of leading zeros and ten mantissa bits. Empty buckets borrow from full
 ones. Bands of registers find candidates; a bucket of candidates is never
 expanded to all its pairs, as its members are only tied to two of them, chosen anew in
-each band. A Jaccard estimate from the registers, corrected for chance collisions,
+each turn. A Jaccard estimate from the registers, corrected for chance collisions,
 drops unlikely pairs, and the full shingle sets decide on the rest.
 """
 
@@ -180,17 +180,18 @@ def _candidates(sketches: DataFrame, turn: int) -> DataFrame:
     """(u, v, shared): each document with the two hubs of every band it shares, and in how many bands.
 
     ``sketches`` has each document's present ``component``; pairs within one are left out.
+    The first turn ranks documents alike in all bands, so that the members of a large group
+    mostly share their hubs. Later turns rank them anew in each band: by then few
+    pairs are left, and more different hubs find more of the remaining links.
     """
     rows = sketches.select("component", F.col("doc_id").alias("u"), F.explode("bands").alias("key"))
-    # The order of doc_id XOR a hash differs between bands and turns, so hubs do too.
-    order = F.xxhash64("key", F.lit(turn))
-    place = F.col("u").bitwiseXOR(order)
+    order = F.xxhash64("key", F.lit(turn)) if turn else F.xxhash64(F.lit(turn))
+    place = F.struct(F.col("u").bitwiseXOR(order).alias("place"), F.col("u").alias("v"), F.col("component").alias("other"))
     hubs = rows.groupBy("key").agg(
-        F.min(place).alias("low"), F.max(place).alias("high"), F.min("component").alias("one"), F.max("component").alias("other")
-    ).where("one < other")
-    ties = rows.join(hubs.select("key", "low", "high"), "key")
-    ties = ties.select("u", F.explode(F.array(F.col("low").bitwiseXOR(order), F.col("high").bitwiseXOR(order))).alias("v"))
-    ties = ties.where("u != v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
+        F.min(place).alias("low"), F.max(place).alias("high"), F.min("component").alias("one"), F.max("component").alias("two")
+    ).where("one < two")
+    ties = rows.join(hubs.select("key", "low", "high"), "key").select("u", "component", F.inline(F.array("low", "high")))
+    ties = ties.where("component != other").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
     return ties.groupBy("u", "v").agg(F.count("*").alias("shared"))
 
 
@@ -241,8 +242,8 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     turn = 0
     while True:
         pairs = _candidates(_with_component(chosen, groups), turn)
-        if turn:  # only what could still join two groups
-            pairs = _apart(pairs, groups).join(tried, ["u", "v"], "left_anti")
+        if turn:
+            pairs = pairs.join(tried, ["u", "v"], "left_anti")
         pairs = written(pairs, "candidate-pairs")
         rest = pairs
         if turn == 0:  # the likeliest partner of each document first: that joins most groups, and leaves few pairs to compare
@@ -251,7 +252,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
             groups = written(components(links), "groups")
             rest = _apart(pairs.join(best, ["u", "v"], "left_anti"), groups)
         found = written(_confirmed(rest, chosen, documents, words, percent), "confirmed-pairs")
-        if found.isEmpty() and turn:
+        if found.isEmpty() and turn > 1:
             break  # fresh hubs in every band brought nothing new
         if not found.isEmpty():
             links = links.union(found)
