@@ -9,6 +9,7 @@ Layout below a root folder::
     quarantine/load_id=<id>/        rows the staging rejected
     mart_gender/load_id=<id>/       the mart rebuilt after that load
     loose_staging/load_id=<id>/     streamed rows without an invoice number (price as text)
+    invoice_staging/load_id=<id>/   streamed rows with an invoice number (price as text)
     invoice_arrivals/load_id=<id>/  first arrival time of each invoice a stream loaded
 
 Every load writes into folders named by its own fresh ``load_id`` and
@@ -58,8 +59,8 @@ FACT_SCHEMA = T.StructType(
 )
 FACT_COLUMNS = [f.name for f in FACT_SCHEMA.fields]
 
-# Staged rows before the price is parsed (text), kept by the streamed load for
-# rows without an invoice number.
+# Staged rows before the price is parsed (text), kept by the streamed load to
+# compare later lines with.
 STAGING_TEXT_SCHEMA = T.StructType(
     [
         T.StructField("gender_name", T.StringType())
@@ -129,6 +130,7 @@ class Warehouse:
         seeds = [
             (FACT_SCHEMA, f"{self.path('fact')}/load_id={UNCOMMITTED_SEED}"),
             (STAGING_TEXT_SCHEMA, f"{self.path('loose_staging')}/load_id={UNCOMMITTED_SEED}"),
+            (STAGING_TEXT_SCHEMA, f"{self.path('invoice_staging')}/load_id={UNCOMMITTED_SEED}"),
             (ARRIVALS_SCHEMA, f"{self.path('invoice_arrivals')}/load_id={UNCOMMITTED_SEED}"),
             (RUN_LOG_SCHEMA, self.path("run_log")),
             (VERSIONS_SCHEMA, self.path("versions")),
@@ -239,9 +241,9 @@ class Warehouse:
         return self.read_version(table, version, schema)
 
     def latest_commit_before(self, load_id: str) -> str | None:
-        """The newest committed load id older than ``load_id``."""
-        row = self.run_log().where(F.col("load_id") < load_id).agg(F.max("load_id").alias("m")).first()
-        return row["m"] if row else None
+        """The load that ran last, apart from ``load_id``."""
+        others = self.run_log().where(F.col("load_id") != load_id)
+        return others.agg(F.max_by("load_id", F.struct("run_ts", "load_id"))).first()[0]
 
     # -- writing -------------------------------------------------------------
 

@@ -41,7 +41,7 @@ def run_two_phases(spark, tmp_path, start):
 
 def test_stream_fact_load_keeps_first_arrivals_across_a_restart(spark, sf0001, tmp_path):
     warehouse = new_warehouse(spark, "test-stream")
-    dims = load_dimensions(spark, sf0001, patched=False)
+    dims = lambda: load_dimensions(spark, sf0001, patched=False)
     run_two_phases(spark, tmp_path, lambda s, cp: streams.start_fact_load(s, warehouse, dims, cp))
     got = sorted((r["invoice_no"] or "", r["quantity"], r["price"]) for r in warehouse.fact().collect())
     # I-1 keeps its first copy only; the null-invoice line loads once; I-2 (no date) stays; I-3 (price 0) drops.
@@ -55,7 +55,7 @@ def test_stream_fact_load_keeps_first_arrivals_across_a_restart(spark, sf0001, t
 def test_stream_quarantine_and_dedup(spark, tmp_path):
     out_q, out_d = str(tmp_path / "q"), str(tmp_path / "d")
     run_two_phases(spark, tmp_path / "a", lambda s, cp: streams.start_append(streams.late_rows(s), out_q, cp))
-    run_two_phases(spark, tmp_path / "b", lambda s, cp: streams.start_append(streams.distinct_lines(s), out_d, cp))
+    run_two_phases(spark, tmp_path / "b", lambda s, cp: streams.start_distinct_lines(s, out_d, cp))
     reasons = sorted(r["reason"] for r in spark.read.parquet(out_q).collect())
     assert reasons == ["late", "no_date"]
     want = rows_of(set(tx_rows()))
@@ -65,7 +65,7 @@ def test_stream_quarantine_and_dedup(spark, tmp_path):
 def test_stream_revenue_counts_on_time_lines(spark, tmp_path):
     out = str(tmp_path / "rev")
     run_two_phases(spark, tmp_path, lambda s, cp: streams.start_update_aggregate(streams.daily_mall_revenue(s), out, cp))
-    got = {(r["shopping_mall_id"]): (str(r["revenue"]), r["lines"]) for r in streams.latest_rows(spark, out, ["invoice_date", "shopping_mall_id"]).collect()}
+    got = {(r["shopping_mall_id"]): (str(r["revenue"]), r["lines"]) for r in streams.revenue_by_day(spark, out).collect()}
     assert got == {1: ("10.00", 2), 2: ("15.00", 2)}
 
 
@@ -87,7 +87,7 @@ def test_archive_stream_consolidates_members_arriving_apart(spark, tmp_path):
 
 def test_invoice_split_between_batches_loads_every_line_once(spark, sf0001, tmp_path):
     warehouse = new_warehouse(spark, "test-split")
-    dims = load_dimensions(spark, sf0001, patched=False)
+    dims = lambda: load_dimensions(spark, sf0001, patched=False)
     d, t = dt.date(2024, 3, 2), dt.datetime(2024, 3, 2, 9)
     line_a = ("I-9", d, 100002, 1, 1, 1, "3.00", 1, 1, t)
     line_b = ("I-9", d, 100002, 1, 2, 2, "4.00", 1, 1, t)
@@ -114,18 +114,50 @@ def test_revenue_stream_drops_state_of_closed_days(spark, tmp_path):
     query.awaitTermination()
     state_rows = query.lastProgress["stateOperators"][0]["numRowsTotal"]
     assert state_rows < 30  # days past the lateness bound left the state store
-    result = streams.latest_rows(spark, out, ["invoice_date", "shopping_mall_id"])
+    result = streams.revenue_by_day(spark, out)
     assert result.count() == 30 and {str(r["revenue"]) for r in result.collect()} == {"2.00"}
 
 
-def test_dedup_stream_expires_old_keys(spark, tmp_path):
-    landing, out = str(tmp_path / "landing"), str(tmp_path / "distinct")
-    t0 = dt.datetime(2024, 1, 1, 8)
-    rows = [(f"I-{i}", t0.date(), 100002, 1, 1, 1, "2.00", 1, 1, t0 + dt.timedelta(hours=6 * i)) for i in range(40)]
-    for part in (rows[:20], rows[20:] + rows[20:25]):  # the second file re-sends five lines
-        land(spark, landing, part)
-    stream = spark.readStream.schema(TRANSACTION_SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing)
-    query = streams.start_append(streams.distinct_lines(stream), out, str(tmp_path / "cp"))
-    query.awaitTermination()
-    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] < 40
-    assert rows_of(spark.read.parquet(out).collect()) == rows_of(rows)
+def line(invoice, day, price="2.00", received=None):
+    return (invoice, day, 100002, 1, 1, 1, price, 1, 1, received or dt.datetime.combine(day, dt.time(12)))
+
+
+def replay(spark, tmp_path, batches, start, checkpoint="cp"):
+    """Land each batch as a file of its own and run the stream after each."""
+    landing = str(tmp_path / "landing")
+    for rows in batches:
+        land(spark, landing, rows)
+        stream = spark.readStream.schema(TRANSACTION_SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing)
+        start(stream, str(tmp_path / checkpoint)).awaitTermination()
+
+
+def test_distinct_lines_come_in_any_order(spark, tmp_path):
+    out = str(tmp_path / "distinct")
+    a, b, old = (line(i, dt.date(2024, 1, day)) for i, day in (("I-1", 10), ("I-2", 11), ("I-3", 2)))
+    unreceived = (*a[:-1], None)
+    replay(spark, tmp_path, [[a, a, b], [old, a, unreceived], [old, unreceived]], lambda s, cp: streams.start_distinct_lines(s, out, cp))
+    assert rows_of(spark.read.parquet(out).drop("received_day").collect()) == rows_of([a, b, old, unreceived])
+
+
+def test_invoice_dated_years_ahead_closes_no_earlier_day(spark, tmp_path):
+    out, day = str(tmp_path / "rev"), dt.date(2024, 1, 10)
+    ahead = line("I-1", dt.date(2030, 1, 1), received=dt.datetime(2024, 1, 10, 9))
+    batches = [[ahead], [line("I-2", day)], [line("I-3", day), line("I-4", dt.date(2024, 1, 11))]]
+    replay(spark, tmp_path, batches, lambda s, cp: streams.start_update_aggregate(streams.daily_mall_revenue(s), out, cp))
+    got = {str(r["invoice_date"]): r["lines"] for r in streams.revenue_by_day(spark, out).collect()}
+    assert got == {"2030-01-01": 1, "2024-01-10": 2, "2024-01-11": 1}
+
+
+def test_fact_stream_with_a_new_checkpoint_loads_new_invoices_only(spark, sf0001, tmp_path):
+    warehouse, day = new_warehouse(spark, "test-checkpoint"), dt.date(2024, 1, 10)
+    start = lambda s, cp: streams.start_fact_load(s, warehouse, lambda: load_dimensions(spark, sf0001, patched=False), cp)
+    replay(spark, tmp_path, [[line("I-1", day)]], start, "first")
+    replay(spark, tmp_path, [[line("I-2", day)]], start, "second")
+    assert sorted(r["invoice_no"] for r in warehouse.fact().collect()) == ["I-1", "I-2"]
+
+
+def test_price_formats_stay_apart_across_batches(spark, sf0001, tmp_path):
+    warehouse, day = new_warehouse(spark, "test-prices"), dt.date(2024, 1, 10)
+    start = lambda s, cp: streams.start_fact_load(s, warehouse, lambda: load_dimensions(spark, sf0001, patched=False), cp)
+    replay(spark, tmp_path, [[line("I-1", day, "12.5")], [line("I-1", day, "12.50"), line("I-1", day, "12.5")]], start)
+    assert [r["price"] for r in warehouse.fact().collect()] == [12.5, 12.5]
