@@ -25,6 +25,11 @@ from martline.operators.relational import bounded_broadcast
 #: With 32 bands of 6 registers, a pair at 0.85 similarity shares no band once in four million.
 BANDS, ROWS = 32, 6
 REGISTERS = BANDS * ROWS
+#: Documents outside the largest group of a bucket that are compared with all its members at once.
+FEW = 32
+#: A bucket with more is split by each of the next bands. Pairs share about 12 buckets at 0.85 similarity, and
+#: one of eight further bands in each of them 43 times in 44. After the last split, all are compared, however many.
+SPLITS, DEPTH = 8, 3
 #: Chance that two unrelated registers agree: equal zeros (about a third) and equal mantissas.
 CHANCE = 0.34 / 1024
 #: Ids that are sent to every executor; more of them join by shuffle.
@@ -176,25 +181,54 @@ def estimate(left: Column, right: Column) -> Column:
     return F.arrow_udf(similarity, "double").asNondeterministic()(left, right)
 
 
-def _candidates(sketches: DataFrame, turn: int) -> DataFrame:
-    """(u, v, shared): each document with the two hubs of every band it shares, and in how many bands.
+def _spread(buckets: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """(u, component, band, key): each document in each of its buckets, with its present component."""
+    if groups is None:
+        return buckets.select(F.col("doc_id").alias("u"), F.col("doc_id").alias("component"), F.inline("keys"))
+    both = buckets.join(groups.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left")
+    return both.select(F.col("doc_id").alias("u"), F.coalesce("component", "doc_id").alias("component"), F.inline("keys"))
+
+
+def _ties(rows: DataFrame, depth: int) -> DataFrame:
+    """(u, v, shared): each document with the hubs of its buckets, and in how many buckets.
 
-    ``sketches`` has each document's present ``component``; pairs within one are left out.
-    The first turn ranks documents alike in all bands, so that the members of a large group
-    mostly share their hubs. Later turns rank them anew in each band: by then few
-    pairs are left, and more different hubs find more of the remaining links.
+    The hubs of a bucket belong to two components. These are ranked alike in all
+    buckets, so that the members of a large group mostly share their hubs.
     """
-    rows = sketches.select("component", F.col("doc_id").alias("u"), F.explode("bands").alias("key"))
-    order = F.xxhash64("key", F.lit(turn)) if turn else F.xxhash64(F.lit(turn))
-    place = F.struct(F.col("u").bitwiseXOR(order).alias("place"), F.col("u").alias("v"), F.col("component").alias("other"))
-    hubs = rows.groupBy("key").agg(
-        F.min(place).alias("low"), F.max(place).alias("high"), F.min("component").alias("one"), F.max("component").alias("two")
-    ).where("one < two")
-    ties = rows.join(hubs.select("key", "low", "high"), "key").select("u", "component", F.inline(F.array("low", "high")))
+    order = F.xxhash64(F.lit(depth))
+    place = F.struct(F.col("component").bitwiseXOR(order).alias("place"), F.col("u").alias("v"), F.col("component").alias("other"))
+    hubs = rows.groupBy("key").agg(F.min(place).alias("low"), F.max(place).alias("high")).where("low.other != high.other")
+    ties = rows.join(hubs, "key").select("u", "component", F.inline(F.array("low", "high")))
     ties = ties.where("component != other").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
     return ties.groupBy("u", "v").agg(F.count("*").alias("shared"))
 
 
+def _unsettled(rows: DataFrame) -> DataFrame:
+    """Rows of the buckets with several components: also the largest component, and how many documents are outside it."""
+    sizes = rows.groupBy("key", "component").agg(F.count("*").alias("n"))
+    sizes = sizes.groupBy("key").agg(F.max(F.struct("n", "component")).alias("most"), F.sum("n").alias("n"))
+    sizes = sizes.select("key", F.col("most.component").alias("largest"), (F.col("n") - F.col("most.n")).alias("outside"))
+    return rows.join(sizes.where("outside > 0"), "key")
+
+
+def _across(rows: DataFrame) -> DataFrame:
+    """All pairs (u, v) of documents that share a bucket but no component."""
+    outside = rows.where("component != largest").select("key", F.col("u").alias("a"), F.col("component").alias("own"))
+    pairs = rows.select("key", "u", "component").join(outside, "key").where("component != own")
+    return pairs.select(F.greatest("u", "a").alias("u"), F.least("u", "a").alias("v")).distinct()
+
+
+def _split(rows: DataFrame, sketches: DataFrame) -> DataFrame:
+    """(doc_id, keys): the buckets of ``rows``, each split by the bands that follow its last one."""
+    own = rows.groupBy(F.col("u").alias("doc_id")).agg(F.collect_list(F.struct("band", "key")).alias("keys"))
+
+    def further(bucket: Column) -> Column:
+        bands = [(bucket["band"] + k) % BANDS for k in range(1, SPLITS + 1)]
+        return F.array(*[F.struct(b.alias("band"), F.xxhash64(bucket["key"], F.get("bands", b)).alias("key")) for b in bands])
+
+    return own.join(sketches.select("doc_id", "bands"), "doc_id").select("doc_id", F.flatten(F.transform("keys", further)).alias("keys"))
+
+
 def _confirmed(pairs: DataFrame, sketches: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of the pairs (u, v) whose full shingle sets are similar enough."""
     side = lambda name: sketches.select(F.col("doc_id").alias(name), F.col("registers").alias(f"r_{name}"), F.col("n_shingles").alias(f"n_{name}"))
@@ -211,13 +245,6 @@ def _confirmed(pairs: DataFrame, sketches: DataFrame, documents: DataFrame, word
     return both.where(100 * F.col("common") >= percent * union).select("u", "v")
 
 
-def _with_component(sketches: DataFrame, groups: DataFrame | None) -> DataFrame:
-    if groups is None:
-        return sketches.withColumn("component", F.col("doc_id"))
-    both = sketches.join(groups.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left")
-    return both.withColumn("component", F.coalesce("component", "doc_id"))
-
-
 def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     """Pairs whose documents are not in one component yet."""
     of = lambda name: groups.select(F.col("node").alias(name), F.col("component").alias(f"c_{name}"))
@@ -238,27 +265,30 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     first = sketches.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first"))
     chosen = sketches.join(first.select(*same, F.col("first").alias("doc_id")), [*same, "doc_id"], "left_semi").dropDuplicates(["doc_id"])
     chosen = written(chosen, "distinct-sketches")
-    groups = links = tried = None
-    turn = 0
-    while True:
-        pairs = _candidates(_with_component(chosen, groups), turn)
-        if turn:
-            pairs = pairs.join(tried, ["u", "v"], "left_anti")
-        pairs = written(pairs, "candidate-pairs")
-        rest = pairs
-        if turn == 0:  # the likeliest partner of each document first: that joins most groups, and leaves few pairs to compare
-            best = pairs.groupBy("u").agg(F.max_by("v", "shared").alias("v"))
-            links = written(_confirmed(best, chosen, documents, words, percent), "confirmed-pairs")
-            groups = written(components(links), "groups")
-            rest = _apart(pairs.join(best, ["u", "v"], "left_anti"), groups)
-        found = written(_confirmed(rest, chosen, documents, words, percent), "confirmed-pairs")
-        if found.isEmpty() and turn > 1:
-            break  # fresh hubs in every band brought nothing new
-        if not found.isEmpty():
-            links = links.union(found)
+    groups = links = None
+
+    def link(pairs: DataFrame) -> None:
+        nonlocal groups, links
+        found = written(_confirmed(pairs, chosen, documents, words, percent), "confirmed-pairs")
+        if groups is None or not found.isEmpty():
+            links = found if links is None else links.union(found)
             groups = written(components(links), "groups")
-        tried = pairs.select("u", "v") if tried is None else tried.union(pairs.select("u", "v"))
-        turn += 1
+
+    buckets = chosen.select("doc_id", F.transform("bands", lambda key, band: F.struct(band.alias("band"), key.alias("key"))).alias("keys"))
+    for depth in range(DEPTH + 1):
+        ties = written(_ties(_spread(buckets, groups), depth), "candidate-pairs")
+        if depth == 0:  # the likeliest partner of each document first: that joins most groups, and leaves few pairs to compare
+            best = ties.groupBy("u").agg(F.max_by("v", "shared").alias("v"))
+            link(best)
+            ties = _apart(ties.join(best, ["u", "v"], "left_anti"), groups)
+        link(ties)
+        rows = written(_unsettled(_spread(buckets, groups)), "unsettled-buckets")
+        small = F.lit(depth == DEPTH) | (F.col("outside") <= FEW)
+        link(written(_across(rows.where(small)), "candidate-pairs"))
+        large = rows.where(~small)
+        if large.isEmpty():
+            break
+        buckets = written(_split(large, chosen), "split-buckets")
     placed = first.join(groups, first["first"] == groups["node"], "left").select(*same, F.coalesce("component", "first").alias("group_id"))
     rows = sketches.select("doc_id", *same).join(placed, same, "left")
     return rows.select("doc_id", "n_shingles", F.coalesce("group_id", "doc_id").alias("component_id"))

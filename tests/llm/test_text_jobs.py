@@ -77,6 +77,17 @@ def test_near_duplicates_against_all_pairs(odd_docs):
     assert got == {(d, len(s), group[d]) for d, s in sets.items()}
 
 
+def test_a_large_group_hides_no_link_between_others(spark):
+    """Two invented texts, alike enough to be linked, share buckets only together with 400 copies of a form."""
+    words = lambda kind, size: [f"{kind}0x{i}" for i in range(size)]
+    body = words("body", 200)
+    texts = [" ".join([*body, *words("form", 48), f"copy{i}"]) for i in range(400)]
+    texts += [" ".join([*body, *words(kind, 42)]) for kind in ("left", "right")]
+    docs = spark.createDataFrame([(i, t, None, None, 0, "") for i, t in enumerate(texts)], SCHEMA)
+    got = {r.doc_id: r.component_id for r in neardup.near_duplicates(docs, 1, 70).collect()}
+    assert got == {i: 0 if i < 400 else 400 for i in range(402)}
+
+
 def test_personal_data_against_plain_patterns():
     rng = random.Random(5)
     email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
