@@ -1,11 +1,11 @@
 """Find personal data, and the words that give it away, in whole texts.
 
 Patterns find e-mail addresses, IP addresses, card numbers and phone numbers.
-Counts over the corpus then tell how much a nearby word reveals about one of
-these: with N documents, a word that stands in n_t of them, and next to the
-entity in n_et of its n_e different contexts, tells log(N n_et / (n_e n_t)) of
-the log(N / n_e) that the entity itself would tell. Words above a share of that are
-sanitised too. Entities are only kept as hashes.
+Counts over the corpus then tell how much a word reveals about one of these:
+with N documents, a word that stands in n_t of them, and in n_et of the n_e that hold the
+entity, tells log(N n_et / (n_e n_t)) of the log(N / n_e) that the entity itself would tell.
+Words above a share of that are masked wherever they stand in a document with the entity.
+Entities are only kept as hashes.
 """
 
 from __future__ import annotations
@@ -21,14 +21,12 @@ from martline.llm.shared import written
 from martline.operators.relational import bounded_broadcast
 
 KINDS = ["email", "ip", "card", "phone", "term"]
-#: Different contexts in which a word must stand next to an entity before it can count as revealing.
-MIN_CONTEXTS = 3
 #: Share of an entity's information that a word may reveal.
 MAX_DISCLOSURE = 0.8
-#: Characters on either side of an entity that are its context.
-REACH = 60
 #: Rows that are sent to every executor; more of them join by shuffle.
 MAX_BROADCAST_ROWS = 200_000
+#: The same for documents with all their revealing words.
+MAX_BROADCAST_DOCS = 50_000
 
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -37,9 +35,11 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"(?<![0-9])[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _TERM = re.compile(r"[^\W\d_]{4,}")
+_BETWEEN = r"[^\p{L}\p{Nl}\p{No}]+"  # what separates such words, as Java writes it
 
 _SPAN = "struct<kind: int, start: int, end: int>"
-_FOUND = f"struct<spans: array<{_SPAN}>, mentions: array<struct<entity: bigint, context: bigint, terms: array<struct<term: string, start: int, end: int>>>>>"
+_ARROW_SPAN = pa.struct([("kind", pa.int32()), ("start", pa.int32()), ("end", pa.int32())])
+_FOUND = f"struct<spans: array<{_SPAN}>, entities: array<bigint>>"
 
 
 def _emails(text: str) -> list[tuple[int, int]]:
@@ -84,64 +84,79 @@ def _hash(text: str) -> int:
     return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
 
 
-def _mentions(text: str, spans: list[tuple[int, int, int]]) -> list[dict]:
-    """Each entity by hash, with the words around it that are not personal data themselves."""
-    out = []
-    for kind, start, end in spans:
-        value = text[start:end].lower() if kind < 2 else _digits(text[start:end])
-        low, high = max(0, start - REACH), min(len(text), end + REACH)
-        terms = [
-            {"term": m[0].lower(), "start": m.start(), "end": m.end()}
-            for m in _TERM.finditer(text, low, high)
-            if not any(m.start() < e and s < m.end() for _, s, e in spans if s < high and e > low)
-            and (m.start() > low or low == 0) and (m.end() < high or high == len(text))
-        ]
-        out.append({"entity": _hash(f"{kind}:{value}"), "context": _hash(" ".join(t["term"] for t in terms)), "terms": terms})
+def _entities(text: str, spans: list[tuple[int, int, int]]) -> list[int]:
+    """The hash of each different entity."""
+    return sorted({_hash(f"{kind}:{text[a:b].lower() if kind < 2 else _digits(text[a:b])}") for kind, a, b in spans})
+
+
+def places_of(text: str, terms: list[str]) -> list[tuple[int, int, int]]:
+    """A span for every occurrence of the lower-case terms outside personal data."""
+    wanted, taken = set(terms), find_spans(text)
+    out, k = [], 0
+    for match in _TERM.finditer(text):
+        if match[0].lower() in wanted:
+            while k < len(taken) and taken[k][2] <= match.start():
+                k += 1
+            if k == len(taken) or taken[k][1] >= match.end():
+                out.append((KINDS.index("term"), *match.span()))
     return out
 
 
+def _span_rows(spans: list[tuple[int, int, int]]) -> list[dict]:
+    return [dict(zip(("kind", "start", "end"), s, strict=True)) for s in spans]
+
+
 def find_personal(text: Column) -> Column:
-    """Struct column: spans of personal data in each whole text, and the contexts of their entities."""
+    """Struct column: spans of personal data in each whole text, and the hashes of their entities."""
 
     def find(texts: pa.Array) -> pa.Array:
         out = []
         for value in texts:
             text = value.as_py() or ""
             spans = find_spans(text)
-            out.append({"spans": [dict(zip(("kind", "start", "end"), s, strict=True)) for s in spans], "mentions": _mentions(text, spans)})
-        span = pa.struct([("kind", pa.int32()), ("start", pa.int32()), ("end", pa.int32())])
-        term = pa.struct([("term", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
-        mention = pa.struct([("entity", pa.int64()), ("context", pa.int64()), ("terms", pa.list_(term))])
-        return pa.array(out, pa.struct([("spans", pa.list_(span)), ("mentions", pa.list_(mention))]))
+            out.append({"spans": _span_rows(spans), "entities": _entities(text, spans)})
+        return pa.array(out, pa.struct([("spans", pa.list_(_ARROW_SPAN)), ("entities", pa.list_(pa.int64()))]))
 
     return F.arrow_udf(find, _FOUND).asNondeterministic()(text)
 
 
 def found_in(documents: DataFrame) -> DataFrame:
-    """One written row per document row: its key (doc_id and a hash of the text), spans and mentions."""
+    """One written row per document row: its key (doc_id and a hash of the text), spans and entities."""
     text = F.coalesce("text", F.lit(""))
     rows = documents.select("doc_id", F.xxhash64(text).alias("text_hash"), find_personal(text).alias("found"))
-    return written(rows.select("doc_id", "text_hash", "found.spans", "found.mentions"), "personal-data")
+    return written(rows.select("doc_id", "text_hash", "found.spans", "found.entities"), "personal-data")
 
 
 def revealing_spans(found: DataFrame, documents: DataFrame) -> DataFrame:
-    """Spans of words that reveal an entity next to them, by doc_id and text hash."""
-    mentions = found.select("doc_id", "text_hash", F.explode("mentions").alias("m")).select("doc_id", "text_hash", "m.*")
-    # Copies of a context are one piece of evidence, and collapse before anything is spread out.
-    contexts = mentions.groupBy("entity", "context").agg(F.min("terms.term").alias("terms"))
-    pairs = contexts.select("entity", F.explode(F.array_distinct("terms")).alias("term")).groupBy("entity", "term").agg(F.count("*").alias("n_et"))
-    pairs = written(pairs.where(F.col("n_et") >= MIN_CONTEXTS), "personal-terms")
+    """Spans of all words that reveal an entity of their document, by doc_id and text hash."""
+    key = ["doc_id", "text_hash"]
     total = max(2, found.count())
-    words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
-    terms = bounded_broadcast(pairs.select("term").distinct(), MAX_BROADCAST_ROWS)
-    spread = documents.select(F.explode(words).alias("term")).join(terms, "term", "left_semi").groupBy("term").agg(F.count("*").alias("n_t"))
-    sizes = contexts.groupBy("entity").agg(F.count("*").alias("n_e"))
-    told = F.log(total * F.col("n_et") / (F.col("n_e") * F.greatest("n_t", "n_et"))) / F.log(total / F.col("n_e"))
-    revealing = pairs.join(sizes, "entity").join(spread, "term").where((F.col("n_e") < total) & (told >= MAX_DISCLOSURE)).select("entity", "term")
-    places = mentions.select("doc_id", "text_hash", "entity", F.inline("terms"))
-    hits = places.join(bounded_broadcast(written(revealing, "personal-revealing"), MAX_BROADCAST_ROWS), ["entity", "term"], "left_semi")
-    span = F.struct(F.lit(KINDS.index("term")).alias("kind"), "start", "end")
-    return hits.groupBy("doc_id", "text_hash").agg(F.collect_set(span).alias("more"))
+    held = found.select(*key, F.explode("entities").alias("entity")).distinct()
+    sizes = held.groupBy("entity").agg(F.count("*").alias("n_e")).where(F.col("n_e") < total)
+    # No word in more documents than this can reveal the entity, even if it stands in all that hold it.
+    limit = F.col("n_e") * F.pow(total / F.col("n_e"), F.lit(1 - MAX_DISCLOSURE)) + 1e-6
+    held = written(held.join(sizes, "entity").withColumn("limit", limit), "personal-entities")
+    highest = held.agg(F.max("limit")).first()[0] or 0.0
+    holders = held.groupBy(*key).agg(F.max("limit").alias("most"))
+
+    words = F.explode(F.array_distinct(F.filter(F.split(F.lower("text"), _BETWEEN), lambda w: F.length(w) >= 4))).alias("term")
+    spread = written(documents.select(words).groupBy("term").agg(F.count("*").alias("n_t")), "word-counts")
+    common = bounded_broadcast(spread.where(F.col("n_t") > highest).select("term"), MAX_BROADCAST_ROWS)
+    keyed = documents.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"), "text")
+    own = keyed.join(bounded_broadcast(holders, MAX_BROADCAST_ROWS), key).select(*key, "most", words).join(common, "term", "left_anti")
+    own = own.join(spread, "term").where("n_t <= most").select(*key, "term", "n_t").distinct()
+    pairs = written(own.join(held, key).where("n_t <= limit").select(*key, "entity", "term", "n_t", "n_e"), "personal-terms")
+
+    told = F.log(total * F.count("*") / (F.first("n_e") * F.first("n_t"))) / F.log(total / F.first("n_e"))
+    revealing = pairs.groupBy("entity", "term").agg(told.alias("told")).where(F.col("told") >= MAX_DISCLOSURE - 1e-9)
+    terms = pairs.join(revealing, ["entity", "term"], "left_semi").groupBy(*key).agg(F.collect_set("term").alias("terms"))
+    terms = bounded_broadcast(written(terms, "personal-revealing"), MAX_BROADCAST_DOCS)
+
+    def find(texts: pa.Array, terms: pa.Array) -> pa.Array:
+        return pa.array([_span_rows(places_of(t.as_py(), w.as_py())) for t, w in zip(texts, terms, strict=True)], pa.list_(_ARROW_SPAN))
+
+    more = F.arrow_udf(find, f"array<{_SPAN}>").asNondeterministic()("text", "terms").alias("more")
+    return keyed.join(terms, key).select(*key, more).dropDuplicates(key)
 
 
 def _listed(spans: Column) -> Column:
@@ -156,7 +171,7 @@ def personal_data(spark: SparkSession, tables: str) -> DataFrame:
     documents = spark.read.parquet(f"{tables}/documents.parquet")
     found = found_in(documents)
     more = written(revealing_spans(found, documents), "personal-spans")
-    rows = found.join(bounded_broadcast(more, MAX_BROADCAST_ROWS), ["doc_id", "text_hash"], "left")
+    rows = found.join(bounded_broadcast(more, MAX_BROADCAST_DOCS), ["doc_id", "text_hash"], "left")
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == KINDS.index(kind))).cast("long").alias(f"n_{kind}")
     every = F.concat("spans", F.coalesce("more", F.array().cast(f"array<{_SPAN}>")))
     return rows.select(
@@ -186,7 +201,7 @@ def redact(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
         lambda texts, spans: pa.array([mask(t.as_py(), s.as_py()) for t, s in zip(texts, spans, strict=True)], pa.string()), "string"
     ).asNondeterministic()
     same = (F.col("doc_id") == F.col("_id")) & (F.xxhash64(F.coalesce("text", F.lit(""))) == F.col("_hash"))
-    rows = docs.join(bounded_broadcast(more, MAX_BROADCAST_ROWS), same, "left").withColumn("text", hidden("text", "_more"))
+    rows = docs.join(bounded_broadcast(more, MAX_BROADCAST_DOCS), same, "left").withColumn("text", hidden("text", "_more"))
     if "n_chars" in docs.columns:
         rows = rows.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return rows.select(docs.columns)

@@ -107,6 +107,15 @@ def test_words_that_reveal_an_address_are_masked(spark):
     assert masked[10] == prose(10, 30)
 
 
+def test_a_revealing_word_is_masked_all_over_its_document(spark):
+    """An invented name stands beside the only mention of an invented address, and again far away from it."""
+    far = f"Contact Zebediah at me@x.org today {prose(1, 60)} Thanks, zebediah"
+    rows = [(0, far, None, None, 0, "")] + [(i, f"{prose(1, 60)} today", None, None, 0, "") for i in range(1, 60)]
+    masked = {r.doc_id: r.text for r in personal.redact(spark, spark.createDataFrame(rows, SCHEMA), "").collect()}
+    assert masked[0] == f"[TERM] [TERM] at [EMAIL] today {prose(1, 60)} [TERM], [TERM]"
+    assert masked[1] == rows[1][1]
+
+
 def test_benchmark_windows_against_brute_force(spark, odd_docs):
     items = [(1, prose(1, 300)[100:300]), (2, "two WORDS"), (3, None), (4, "?"), (4, prose(3, 60))]
     words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").lower())
