@@ -27,18 +27,26 @@ SHORTEST = 12
 Run = tuple[int, int, int]
 
 
-def _numbered(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """A number for each pair of numbers, the same for equal pairs."""
-    return np.unique(first.astype(np.int64) * (int(second.max(initial=0)) + 1) + second, return_inverse=True)[1]
+def _numbered(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A number for each pair of numbers, the same for equal pairs, and the last earlier place of the same pair (or -1)."""
+    pairs = first * (int(second.max(initial=0)) + 1) + second
+    order = pairs.argsort(kind="stable")
+    ordered = pairs[order]
+    same = ordered[1:] == ordered[:-1]
+    numbers, before = np.zeros(len(pairs), np.int64), np.full(len(pairs), -1, np.int64)
+    numbers[order[1:]] = np.cumsum(~same)
+    before[order[1:][same]] = order[:-1][same]
+    return numbers, before
 
 
-def _earlier(numbers: np.ndarray) -> np.ndarray:
-    """The last earlier place with the same number, or -1."""
-    order = np.argsort(numbers, kind="stable")
-    before = np.full(len(numbers), -1, np.int64)
-    same = numbers[order[1:]] == numbers[order[:-1]]
-    before[order[1:][same]] = order[:-1][same]
-    return before
+def _may_repeat(words: np.ndarray) -> bool:
+    """False if no match of half the shortest run's words occurs twice: so it is for most texts."""
+    size = SHORTEST // 2
+    mixed = words[size - 1 :] + 1
+    for back in range(1, size):
+        mixed = mixed * 0x2545F4914F6CDD1D + words[size - 1 - back : len(words) - back]  # wraps around
+    mixed.sort()
+    return bool((mixed[1:] == mixed[:-1]).any())
 
 
 def openings(words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -49,12 +57,11 @@ def openings(words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """
     size = SHORTEST // 2
     # Numbers of the last three words, then of the last six.
-    pairs = _numbered(words[1:], words[:-1])
-    last = _numbered(pairs[1:], words[:-2])
-    numbers = _numbered(last[3:], last[:-3]) if len(last) > 3 else last[:0]
+    pairs, _ = _numbered(words[1:], words[:-1])
+    last, _ = _numbered(pairs[1:], words[:-2])
+    numbers, before = _numbered(last[3:], last[:-3])
     nearest = 1
-    while len(numbers):
-        before = _earlier(numbers)
+    while True:
         here = np.flatnonzero(before >= 0)
         if not len(here):
             return
@@ -70,7 +77,9 @@ def openings(words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield here[wanted] + size - 1, distance[wanted]
             there = before[there]
             here, there = here[there >= 0], there[there >= 0]
-        numbers = _numbered(numbers[size:], numbers[:-size]) if len(numbers) > size else numbers[:0]
+        if len(numbers) <= size:
+            return
+        numbers, before = _numbered(numbers[size:], numbers[:-size])
         size *= 2
         nearest = size
 
@@ -85,10 +94,11 @@ def runs(words: list[bytes]) -> list[Run]:
     if n < SHORTEST:
         return []
     known: dict[bytes, int] = {}
-    numbers = [known.setdefault(w, len(known)) for w in words]
-    if len(known) == n:
+    numbers = list(map(known.setdefault, words, range(n)))  # each word by its first place
+    table = np.array(numbers, np.int64)
+    if len(known) == n or not _may_repeat(table):
         return []
-    found = list(openings(np.array(numbers, np.int64)))
+    found = list(openings(table))
     if not sum(len(places) for places, _ in found):
         return []
     places, distances = (np.concatenate(part) for part in zip(*found, strict=True))
