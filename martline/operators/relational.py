@@ -85,7 +85,9 @@ def new_rows(
     if fits(batch, max_broadcast_keys):
         batch_keys = batch.select(*keys).where(not_null).distinct()
         t = t.join(F.broadcast(batch_keys), list(keys), "left_semi").distinct()
-    return batch.join(t, list(keys), "left_anti")
+    # Rows without a key go round the join, where they would all meet in one task.
+    loose = batch.where(f"NOT ({not_null})")
+    return batch.where(not_null).join(t, list(keys), "left_anti").select(batch.columns).unionByName(loose)
 
 
 def _patch(base: DataFrame, delta: DataFrame, keys: Sequence[str], keep: str, prefer: str) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from martline.functions import line_amount
 from martline.operators.ranking import global_row_number, ntile_of
 from martline.plans.retail import DEFAULT_RUN_DATE, loaded_fact
+from martline.session import shared_dir
 
 
 def _revenue() -> F.Column:
@@ -332,6 +333,46 @@ SELECT gender, CAST(sum({amount}) AS DECIMAL(38,2)) AS total_transactions FROM f
 FACT_ROWS_SQL = "SELECT * FROM fact"
 
 
+def categories_bought_together(fact: DataFrame) -> DataFrame:
+    """Pairs of categories on the same invoice: how many invoices, their share, and how much above chance that is (lift).
+
+    Each invoice becomes the set of its categories, which gives its pairs at once: the fact is never joined with itself,
+    and an invoice adds at most as many pairs as there are pairs of categories.
+    """
+    shared_dir(fact.sparkSession)  # makes sure a checkpoint folder is set
+    sold = fact.where(F.col("invoice_no").isNotNull() & F.col("category_id").isNotNull())
+    baskets = sold.groupBy("invoice_no").agg(F.sort_array(F.collect_set("category_id")).alias("held"))
+    # A category with itself counts its own invoices, and the pair of nulls counts all of them.
+    pair = lambda a, b: F.struct(a.alias("a"), b.alias("b"))
+    pairs = F.flatten(F.transform("held", lambda a, i: F.transform(F.slice("held", i + 1, F.size("held")), lambda b: pair(a, b))))
+    none = F.lit(None).cast("bigint")
+    counted = baskets.select(F.inline(F.concat(pairs, F.array(pair(none, none))))).groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"))
+    counted = counted.checkpoint()  # one row per pair of categories
+    every = (counted.where("a IS NULL").first() or {"n": 0})["n"]
+    alone = counted.where("a = b")
+    joined = (
+        counted.where("a < b")
+        .join(alone.select("a", F.col("n").alias("n_a")), "a")
+        .join(alone.select("b", F.col("n").alias("n_b")), "b")
+    )
+    total = F.lit(float(every))
+    support = F.col("n") / total
+    lift = support / (F.col("n_a") / total * (F.col("n_b") / total))
+    return joined.select(F.col("a").alias("category_a"), F.col("b").alias("category_b"), F.col("n").alias("invoices"), support.alias("support"), lift.alias("lift"))
+
+
+CATEGORIES_BOUGHT_TOGETHER_SQL = """
+WITH held AS (SELECT DISTINCT invoice_no, category_id FROM fact WHERE invoice_no IS NOT NULL AND category_id IS NOT NULL),
+total AS (SELECT count(DISTINCT invoice_no)::DOUBLE AS n FROM held),
+alone AS (SELECT category_id, count(*) AS n FROM held GROUP BY 1)
+SELECT a.category_id AS category_a, b.category_id AS category_b, count(*) AS invoices, count(*) / total.n AS support,
+       count(*) / total.n / (any_value(x.n) / total.n * (any_value(y.n) / total.n)) AS lift
+FROM held a JOIN held b ON a.invoice_no = b.invoice_no AND a.category_id < b.category_id
+JOIN alone x ON x.category_id = a.category_id JOIN alone y ON y.category_id = b.category_id, total
+GROUP BY 1, 2, total.n
+"""
+
+
 # -- jobs ----------------------------------------------------------------------
 
 
@@ -356,6 +397,7 @@ top_categories_per_mall_job = _job(top_categories_per_mall)
 gender_category_revenue_job = _job(gender_category_revenue)
 payment_mix_by_mall_job = _job(payment_mix_by_mall)
 basket_size_distribution_job = _job(basket_size_distribution)
+categories_bought_together_job = _job(categories_bought_together)
 customer_cohort_retention_job = _job(customer_cohort_retention)
 
 

@@ -11,12 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martline.operators.relational import fill_by_key, unique_key_violations, update_by_key, upsert_by_key
+from martline.functions import replace_values
+from martline.operators.relational import bounded_broadcast, fill_by_key, unique_key_violations, update_by_key, upsert_by_key
+from martline.plans.warehouse import FACT_SCHEMA, Warehouse
 from martline.sources.landed import master_sheet_rows
 from martline.sources.masters import sheet_records
 
 KEYS = ["sheet", "id"]
 
+# Master labels up to this many are broadcast; more of them join by shuffle.
+MASTER_BROADCAST_ROWS = 100_000
+
 
 class MasterKeyError(ValueError):
     """A workbook repeats an id within a sheet, or has a row with no id."""
@@ -71,16 +76,13 @@ def change_log(records: DataFrame) -> DataFrame:
 HISTORY_COLUMNS = ["sheet", "id", "version", "label", "is_current"]
 
 
-def history_versions(records: DataFrame) -> DataFrame:
-    """Label versions: every base id as version 1, then one version per daily change."""
-    base = _side(records, "base").select("sheet", "id", F.lit(1).alias("version"), "label")
-    changes = change_log(records).select(
-        "sheet",
-        "id",
-        F.when(F.col("change") == "added", F.lit(1)).otherwise(F.lit(2)).alias("version"),
-        F.col("new_label").alias("label"),
-    )
-    return base.unionByName(changes)
+def next_versions(labels: DataFrame, history: DataFrame) -> DataFrame:
+    """The versions that ``labels`` (sheet, id, label) add to a history: one for each id that is new or has another label than its latest version."""
+    latest = history.groupBy(*KEYS).agg(F.max_by(F.struct("version", "label"), "version").alias("_last"))
+    joined = labels.join(latest, KEYS, "left")
+    changed = F.col("_last").isNull() | ~F.col("label").eqNullSafe(F.col("_last.label"))
+    version = F.coalesce(F.col("_last.version"), F.lit(0)) + 1
+    return joined.where(changed).select("sheet", "id", version.cast("int").alias("version"), "label")
 
 
 def mark_current(versions: DataFrame) -> DataFrame:
@@ -122,31 +124,26 @@ def create_history(spark: SparkSession, history_path: str) -> None:
     spark.createDataFrame([], HISTORY_SCHEMA).write.mode("errorifexists").parquet(history_path)
 
 
-def append_history(history_path: str, records: DataFrame) -> DataFrame:
-    """Append the versions not yet in the history table at ``history_path``.
+def append_history(history_path: str, labels: DataFrame) -> DataFrame:
+    """Append to the history table at ``history_path`` what ``labels`` (sheet, id, label), the current ones, change.
 
-    Old versions are never rewritten: the new versions are anti-joined
-    against the stored ``(sheet, id, version)`` keys and appended. Returns
+    Old versions are never rewritten, and the same labels again add nothing. Returns
     the whole history with ``is_current`` derived on read.
     """
-    spark = records.sparkSession
-    candidates = history_versions(records).select(
-        "sheet", "id", F.col("version").cast("int").alias("version"), "label"
-    )
-    stored = spark.read.schema(HISTORY_SCHEMA).parquet(history_path)
-    fresh = candidates.join(stored.select("sheet", "id", "version"), ["sheet", "id", "version"], "left_anti")
-    fresh.write.mode("append").parquet(history_path)
+    spark = labels.sparkSession
+    next_versions(labels, spark.read.schema(HISTORY_SCHEMA).parquet(history_path)).write.mode("append").parquet(history_path)
     return mark_current(spark.read.schema(HISTORY_SCHEMA).parquet(history_path))
 
 
 def master_dimension_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Job: a versioned label history, appended to a history table in the shared folder."""
+    """Job: a versioned label history in the shared folder: the base labels, then those patched by the daily workbook."""
     from martline.session import fresh_dir
 
     records = sheet_records(master_sheet_rows(spark, tables_dir))
     path = fresh_dir(spark, "master-history")
     create_history(spark, path)
-    return append_history(path, records).select(*HISTORY_COLUMNS)
+    append_history(path, _side(records, "base"))
+    return append_history(path, upsert(records)).select(*HISTORY_COLUMNS)
 
 
 # -- the same results in SQL (DuckDB), for the tests, over ``sheet_records`` -------------------------------
@@ -224,12 +221,60 @@ def label_drift(fact: DataFrame, patched: DataFrame, relabel: dict[str, str]) ->
             (F.col("sheet") == "master_category") & (F.col("label") == F.lit(old)), F.lit(new)
         ).otherwise(label)
     current = patched.select(sheet_to_dim[F.col("sheet")].alias("dimension"), "id", label.alias("current_label"))
-    joined = counted.join(F.broadcast(current), ["dimension", "id"])
+    joined = counted.join(bounded_broadcast(current, MASTER_BROADCAST_ROWS), ["dimension", "id"])
     return joined.where(~F.col("fact_label").eqNullSafe(F.col("current_label"))).select(
         "dimension", "id", "fact_label", "current_label", "fact_rows"
     )
 
 
+def restated(fact: DataFrame, patched: DataFrame, relabel: dict[str, str]) -> DataFrame:
+    """``fact`` with the current master label, null included, of every id that a patched sheet lists.
+
+    ``patched`` has unique ids. Other labels, rows and columns stay as they are.
+    """
+    columns = fact.columns
+    for sheet, (_, id_col, label_col) in FACT_DIMENSIONS.items():
+        label = replace_values("label", relabel) if sheet == "master_category" else F.col("label")
+        current = patched.where(F.col("sheet") == sheet).select(F.col("id").alias(id_col), F.struct(label.alias("label")).alias("_now"))
+        fact = fact.join(bounded_broadcast(current, MASTER_BROADCAST_ROWS), id_col, "left")
+        stored = F.when(F.col("_now").isNotNull(), F.col("_now.label")).otherwise(F.col(label_col))
+        fact = fact.withColumn(label_col, stored).drop("_now")
+    return fact.select(columns)
+
+
+def restate_labels(warehouse: Warehouse, patched: DataFrame, relabel: dict[str, str]) -> str | None:
+    """Give the whole committed fact its current labels; returns the new folder's id, or None if it has them already.
+
+    Only folders that hold an outdated label are rewritten, all of them at once (:meth:`Warehouse.rewrite`).
+    """
+    patched = patched.cache()
+    try:
+        before = warehouse.fact_with_load_id()
+        labels = [label for _, _, label in FACT_DIMENSIONS.values()]
+        kept = before.select("*", F.struct(*labels).alias("_stored"))
+        outdated = restated(kept, patched, relabel).where(~F.struct(*labels).eqNullSafe(F.col("_stored")))
+        folders = outdated.select("load_id").distinct().cache()
+        try:
+            if folders.isEmpty():
+                return None
+            return warehouse.rewrite("fact", FACT_SCHEMA, lambda rows: restated(rows, patched, relabel), folders)
+        finally:
+            folders.unpersist()
+    finally:
+        patched.unpersist()
+
+
+def fact_label_restatement(spark: SparkSession, tables_dir: str, run_date: str = "2024-03-15") -> DataFrame:
+    """Job: an initial and a daily load, then the fact restated with the labels that the daily workbook brought."""
+    from martline.plans.retail import CATEGORY_RELABEL, new_warehouse, run_load
+
+    warehouse = new_warehouse(spark, "restatement")
+    run_load(spark, tables_dir, warehouse, run_date, "initial")
+    run_load(spark, tables_dir, warehouse, run_date, "daily")
+    restate_labels(warehouse, master_upsert(spark, tables_dir), CATEGORY_RELABEL)
+    return warehouse.fact()
+
+
 def fact_label_drift(spark: SparkSession, tables_dir: str, run_date: str = "2024-03-15") -> DataFrame:
     """Job: after an initial and a daily load, fact rows whose stored master label
     differs from the current patched label."""
@@ -259,3 +304,14 @@ JOIN (
 WHERE f.id IS NOT NULL AND f.fact_label IS DISTINCT FROM m.current_label
 GROUP BY ALL
 """
+
+LABEL_RESTATEMENT_SQL = """
+SELECT invoice_no, invoice_date, user_id, full_name, gender_id, gender, category_id,
+       CASE WHEN c.id IS NULL THEN category WHEN c.label = 'Food & Beverage' THEN 'Food and Beverage' ELSE c.label END AS category,
+       quantity, price, payment_method_id, CASE WHEN p.id IS NULL THEN payment_method ELSE p.label END AS payment_method,
+       shopping_mall_id, CASE WHEN m.id IS NULL THEN shopping_mall ELSE m.label END AS shopping_mall
+FROM fact
+LEFT JOIN (SELECT * FROM masters WHERE sheet = 'master_category') c ON c.id = category_id
+LEFT JOIN (SELECT * FROM masters WHERE sheet = 'master_payment_method') p ON p.id = payment_method_id
+LEFT JOIN (SELECT * FROM masters WHERE sheet = 'master_shopping_mall') m ON m.id = shopping_mall_id
+"""

@@ -20,6 +20,7 @@ how a load commits.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -38,9 +39,9 @@ from martline.operators.relational import (
     new_rows,
     revenue_by,
 )
-from martline.plans.masters import check_unique_ids, upsert
+from martline.plans.masters import MASTER_BROADCAST_ROWS, check_unique_ids, upsert
 from martline.plans.warehouse import FACT_COLUMNS, FACT_SCHEMA, STAGING_TEXT_SCHEMA, Warehouse, new_load_id
-from martline.session import fresh_dir
+from martline.session import fresh_dir, shared_dir
 from martline.sources.landed import TRANSACTION_COLUMNS, master_sheet_rows, read_table, read_transactions
 from martline.sources.masters import MASTER_SHEETS, gender_records, require_master_inputs, sheet_records
 from martline.sources.user_api import page_records
@@ -67,8 +68,7 @@ STAGING_COLUMNS = [
     "shopping_mall",
 ]
 
-# Dimensions up to these sizes are broadcast; larger ones join by shuffle.
-MASTER_BROADCAST_ROWS = 100_000
+# Users up to this many are broadcast; more of them join by shuffle.
 USER_BROADCAST_ROWS = 1_000_000
 
 
@@ -203,6 +203,30 @@ def to_fact_layout(staged: DataFrame) -> DataFrame:
     return staged.withColumnRenamed("gender_name", "gender").select(*FACT_COLUMNS)
 
 
+def unseen_lines(tx: DataFrame, run_log: DataFrame) -> DataFrame:
+    """The lines of ``tx`` that no committed load can have seen, from when they were received.
+
+    A load covers its days as far as their lines had come in: an ``initial`` one what
+    was dated and received before its run date, a ``catch_up`` one what was up to the end of its
+    own, and a ``daily`` one its own day until that day was over.
+    """
+    loads = run_log.groupBy("run_date", "mode").agg(F.max("run_ts").alias("run_ts")).orderBy("run_ts").collect()  # days, not rows
+    until, days = None, []
+    for load in loads:
+        if load["mode"] == "daily":
+            days.append(load["run_date"])
+        else:
+            until, days = load["run_date"] + dt.timedelta(days=int(load["mode"] == "catch_up")), []
+    day, received = F.col("invoice_date"), F.col("received_at")
+    midnight = lambda date: date.cast("timestamp_ntz")
+    seen = F.lit(False)
+    if until is not None:
+        seen = (day < F.lit(until)) & (received < midnight(F.lit(until)))
+    if days:
+        seen = seen | (day.isin(days) & (received < midnight(F.date_add(day, 1))))
+    return tx.where(~F.coalesce(seen, F.lit(False)))
+
+
 MART_SCHEMA = T.StructType(
     [T.StructField("gender", T.StringType()), T.StructField("total_transactions", T.DecimalType(38, 2))]
 )
@@ -213,6 +237,22 @@ def gender_mart(fact: DataFrame) -> DataFrame:
     return revenue_by(fact, ["gender"]).withColumnRenamed("revenue", "total_transactions")
 
 
+def publish_mart(warehouse: Warehouse, mart: DataFrame, load_id: str) -> str:
+    """Replace the gender mart by ``mart``, the state after ``load_id``; returns the new version's id.
+
+    Each attempt writes a version of its own, so one that stopped half-way is no obstacle.
+    """
+    version = f"{load_id}.{uuid.uuid4().hex[:8]}"
+    warehouse.replace(mart.coalesce(1), "mart_gender", version)
+    return version
+
+
+def mart_load(warehouse: Warehouse) -> str | None:
+    """The load whose state the current gender mart shows."""
+    version = warehouse.latest_version_id("mart_gender")
+    return version and version.split(".")[0]
+
+
 def add_to_gender_mart(previous: DataFrame, appended: DataFrame) -> DataFrame:
     """The mart after appending rows, from the previous mart and the appended rows only.
 
@@ -258,29 +298,39 @@ def run_load(
     mode: str,
     stop_at: Callable[[str], None] | None = None,
     quarantine: bool = False,
+    received_before: str | None = None,
 ) -> LoadResult:
     """One load: ``initial`` stages the history before ``run_date`` with base masters;
     ``daily`` stages the rows of ``run_date`` with masters patched by the daily
-    workbook. Staged rows with unseen invoices are appended, the load is
-    committed to the run log, then the gender mart is rebuilt.
+    workbook; ``catch_up`` stages, with the same masters, everything up to and including ``run_date``
+    that earlier loads cannot have seen (:func:`unseen_lines`). Staged rows with unseen invoices are appended, the load is
+    committed to the run log, then the gender mart is rebuilt. With ``received_before`` (a date) the load
+    sees only the lines that had landed by then.
 
     ``stop_at`` is called with each step name once the step is done; raising
     from it stops the load there. With ``quarantine`` the rows dropped for
     their price are also written beside the staging table.
     """
-    if mode not in ("initial", "daily"):
+    if mode not in ("initial", "daily", "catch_up"):
         raise ValueError(f"unknown load mode {mode!r}")
     step = stop_at or (lambda _name: None)
     run_ts = dt.datetime.now(dt.timezone.utc)
     load_id = new_load_id(run_ts)
 
     tx = read_transactions(spark, tables_dir)
-    batch = history_slice(tx, "invoice_date", run_date) if mode == "initial" else daily_slice(tx, "invoice_date", run_date)
+    if received_before is not None:
+        tx = tx.where(F.col("received_at") < F.lit(received_before).cast("timestamp_ntz"))
+    if mode == "initial":
+        batch = history_slice(tx, "invoice_date", run_date)
+    elif mode == "daily":
+        batch = daily_slice(tx, "invoice_date", run_date)
+    else:
+        batch = unseen_lines(tx, warehouse.run_log()).where(F.col("invoice_date") <= F.lit(run_date).cast("date"))
     sheet_rows = master_sheet_rows(spark, tables_dir).cache()
     try:
         with ThreadPoolExecutor(max_workers=2) as pool:
             inputs_checked = pool.submit(require_master_inputs, spark, tables_dir, sheet_rows)
-            dims_loaded = pool.submit(load_dimensions, spark, tables_dir, mode == "daily", sheet_rows)
+            dims_loaded = pool.submit(load_dimensions, spark, tables_dir, mode != "initial", sheet_rows)
             inputs_checked.result()  # stops the load, before anything is written, if inputs are missing
             dims = dims_loaded.result()
         try:
@@ -302,7 +352,7 @@ def run_load(
     warehouse.commit(load_id, run_ts, run_date, mode, inserted)
     step("run_log")
 
-    warehouse.replace(gender_mart(warehouse.fact()).coalesce(1), "mart_gender", load_id)
+    publish_mart(warehouse, gender_mart(warehouse.fact()), load_id)
     step("mart")
     return LoadResult(load_id, mode, run_ts, inserted)
 
@@ -363,39 +413,86 @@ def retail_scheduled_run(spark: SparkSession, tables_dir: str, run_date: str = D
     return warehouse.run_log_view()
 
 
+class _StoppingWarehouse(Warehouse):
+    """Stops an append after some of its files are written."""
+
+    def append_fact(self, rows: DataFrame, load_id: str) -> int:
+        some = rows.where(F.pmod(F.xxhash64(*FACT_COLUMNS), F.lit(2)) == 0)
+        super().append_fact(some, load_id)
+        raise LoadInterrupted("stopped part-way through the fact append")
+
+
 def retail_load_restart(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
-    """Job: an initial load stopped after its fact files are written but before it
-    commits, then the scheduled run started again on the same state; returns the fact.
+    """Job: an initial load stopped part-way through its fact append, then the scheduled
+    run started again on the same state; returns the fact.
     """
     warehouse = new_warehouse(spark, "restart")
-
-    def stop_after_append(step: str) -> None:
-        if step == "fact_append":
-            raise LoadInterrupted("stopped after the fact append, before the commit")
-
     try:
-        run_load(spark, tables_dir, warehouse, run_date, "initial", stop_at=stop_after_append)
+        run_load(spark, tables_dir, _StoppingWarehouse(spark, warehouse.root), run_date, "initial")
     except LoadInterrupted:
         pass
     scheduled_run(spark, tables_dir, warehouse, run_date)
     return warehouse.fact()
 
 
+def retail_catch_up_load(
+    spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN_DATE, through_date: str = "2024-03-31"
+) -> DataFrame:
+    """Job: an initial load that saw what had landed by ``run_date``, then, all later runs having been missed, one load
+    of everything up to ``through_date``, late lines for loaded days included; returns the rows it appended.
+    """
+    warehouse = new_warehouse(spark, "catch-up")
+    run_load(spark, tables_dir, warehouse, run_date, "initial", received_before=run_date)
+    return warehouse.appended_by(run_load(spark, tables_dir, warehouse, through_date, "catch_up").load_id)
+
+
+def mart_history(warehouse: Warehouse) -> DataFrame:
+    """The gender mart as published after each load, and how each total changed from the load before.
+
+    A gender that the mart before lacks, or a null total, counts as 0 there.
+    """
+    versions = warehouse.versions("mart_gender").withColumn("load", F.substring_index("version_id", ".", 1))
+    latest = versions.groupBy("load").agg(F.max_by("version_id", F.struct("published_at", "version_id")).alias("version_id"))
+    runs = warehouse.run_log_view_with_ids().join(latest, F.col("load_id") == F.col("load"))
+    runs = runs.select("run_seq", "run_date", F.col("version_id").alias("load_id"))
+    marts = warehouse.all_versions("mart_gender", MART_SCHEMA).join(runs, "load_id")
+    before = marts.select((F.col("run_seq") + 1).alias("_next"), F.col("gender").alias("_gender"), F.col("total_transactions").alias("_total"))
+    joined = marts.join(before, (F.col("run_seq") == F.col("_next")) & F.col("gender").eqNullSafe(F.col("_gender")), "left")
+    zero = F.lit(0).cast("decimal(38,2)")
+    change = (F.coalesce("total_transactions", zero) - F.coalesce("_total", zero)).cast("decimal(38,2)")
+    return joined.select("run_seq", "run_date", "gender", "total_transactions", change.alias("change"))
+
+
+def gender_mart_history(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """Job: two scheduled runs on ``run_date`` and one on each of the next two days; every published mart with its changes."""
+    warehouse = new_warehouse(spark, "mart-history")
+    first = dt.date.fromisoformat(run_date)
+    for days in (0, 0, 1, 2):
+        scheduled_run(spark, tables_dir, warehouse, (first + dt.timedelta(days=days)).isoformat())
+    return mart_history(warehouse)
+
+
 # -- the loaded fact shared by the mart and analysis jobs -------------------------
 
 _LOADED: dict[tuple[str, str, str], str] = {}
 
 
+def landed_state(spark: SparkSession, tables_dir: str) -> str:
+    """A digest of the names, sizes and times of the landed files, from their listing."""
+    tables = ("customer_transaction", "user_pages", "master_sheets", "gender_docs")
+    files = spark.read.format("binaryFile").load([f"{tables_dir.rstrip('/')}/{t}.parquet" for t in tables])
+    state = F.sum(F.xxhash64("path", "length", F.unix_micros("modificationTime")).cast("decimal(38,0)"))
+    return f"{tables_dir.rstrip('/')} {files.agg(state).first()[0]}"
+
+
 def loaded_warehouse(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN_DATE) -> Warehouse:
     """A warehouse holding the fact after an initial load of ``run_date``.
 
     Analysis jobs read the fact the way they would in production: from the
     committed table. Within one session the initial load runs once per
-    (tables, run date) and later jobs read its committed fact.
+    (tables, run date) and later jobs read its committed fact, until the landed files change.
     """
-    from martline.session import shared_dir
-
-    key = (tables_dir.rstrip("/"), run_date, shared_dir(spark))
+    key = (landed_state(spark, tables_dir), run_date, shared_dir(spark))
     root = _LOADED.get(key)
     if root is not None:
         warehouse = Warehouse(spark, root)
@@ -414,8 +511,7 @@ def loaded_fact(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RU
 
 def refresh_mart(warehouse: Warehouse) -> DataFrame:
     """Rebuild the gender mart from the whole committed fact and replace the mart table."""
-    version = new_load_id(dt.datetime.now(dt.timezone.utc))
-    warehouse.replace(gender_mart(warehouse.fact()).coalesce(1), "mart_gender", version)
+    version = publish_mart(warehouse, gender_mart(warehouse.fact()), warehouse.latest_commit() or "none")
     return warehouse.read_version("mart_gender", version, MART_SCHEMA)
 
 

@@ -30,6 +30,7 @@ from martline.operators.positional import zip_by_position
 from martline.session import fresh_dir
 from martline.sinks.text import write_ordered_lines
 from martline.sources.landed import toll_lines
+from martline.sources.lines import scan_lines
 
 # The three members of every toll archive.
 CSV_MEMBER = "vehicle-data.csv"
@@ -84,6 +85,16 @@ def consolidate(lines: DataFrame) -> DataFrame:
     return zipped.select("archive", "line_no", ascii_upper(F.col("line")).alias("line"))
 
 
+def export_records(records: DataFrame, out: str) -> DataFrame:
+    """Write consolidated records as one ordered text file per archive under ``out``, then read those files.
+
+    What is returned, ``(archive, line_no, line)``, comes from the files, numbered by position. So it is
+    what their readers get, and the records are computed once.
+    """
+    write_ordered_lines(records, out, "archive", "line_no", "line")
+    return scan_lines(records.sparkSession, out, folders=["archive"])
+
+
 def consolidate_archives(spark: SparkSession, archives: str, out: str) -> DataFrame:
     """The toll pipeline from files: read every ``.tgz`` under ``archives`` without
     unpacking it, consolidate, and write one ordered text file per archive under ``out``.
@@ -92,9 +103,84 @@ def consolidate_archives(spark: SparkSession, archives: str, out: str) -> DataFr
     """
     from martline.sources.archive import scan_archives
 
-    records = consolidate(scan_archives(spark, archives, root=archives, members=MEMBERS))
-    write_ordered_lines(records, out, "archive", "line_no", "line")
-    return records
+    return export_records(consolidate(scan_archives(spark, archives, root=archives, members=MEMBERS)), out)
+
+
+def consolidate_text_files(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """The toll pipeline from unpacked archives: ``folder`` holds one folder per archive with its members as text files.
+
+    A line's number is its position in its file, however large the file is and however many tasks read it.
+    An archive is named by its folder's path below ``folder``. Writes and returns what
+    :func:`consolidate_archives` does.
+    """
+    lines = scan_lines(spark, folder, root=folder)
+    member = F.substring_index("source", "/", -1)
+    archive = F.left("source", F.length("source") - F.length(member) - 1)
+    named = lines.select(archive.alias("archive"), member.alias("member"), "line_no", "line")
+    return export_records(consolidate(named.where(F.col("member").isin(*MEMBERS))), out)
+
+
+def consolidate_by_id(lines: DataFrame) -> DataFrame:
+    """One row per archive and pass id, with the fields each member has for that pass.
+
+    Members are matched by the id at the start of their lines, not by position, so a doubled, missing or shifted line
+    cannot mix two passes. Where a member repeats an id, its first line counts; lines without an id are left out. A
+    member without the id, and an empty field, give nulls.
+    """
+    member, line = F.col("member"), F.col("line")
+    row_id = (
+        F.when(member == CSV_MEMBER, F.substring_index(line, ",", 1))
+        .when(member == TSV_MEMBER, F.substring_index(line, "\t", 1))
+        .when(member == PAYMENT_MEMBER, F.substring_index(F.trim(line), " ", 1))
+    )
+    keyed = lines.select("archive", row_id.alias("row_id"), "member", "line_no", "line").where(F.col("row_id") != "")
+
+    def first_line(name: str) -> F.Column:
+        return F.min_by(F.when(member == name, line), F.when(member == name, F.col("line_no")))
+
+    passes = keyed.groupBy("archive", "row_id").agg(
+        first_line(CSV_MEMBER).alias("csv"), first_line(TSV_MEMBER).alias("tsv"), first_line(PAYMENT_MEMBER).alias("payment")
+    )
+    csv = F.from_csv("csv", "row_id STRING, pass_time STRING, vehicle_no STRING, vehicle_type STRING, rest STRING", {"quote": '"', "escape": '"'})
+    tsv = F.translate("tsv", "\r", "")
+    tokens = F.split(F.trim("payment"), " +")
+    fields = {
+        "pass_time": csv["pass_time"],
+        "vehicle_no": csv["vehicle_no"],
+        "vehicle_type": csv["vehicle_type"],
+        "axles": field(tsv, "\t", 5),
+        "plaza_id": field(tsv, "\t", 6),
+        "plaza_code": field(tsv, "\t", 7),
+        "payment_code": F.try_element_at(tokens, F.lit(-2)),
+        "vehicle_code": F.try_element_at(tokens, F.lit(-1)),
+    }
+    return passes.select("archive", "row_id", *[F.nullif(ascii_upper(c), F.lit("")).alias(n) for n, c in fields.items()])
+
+
+def plaza_flows(passes: DataFrame) -> DataFrame:
+    """Trips from one plaza to the next: how many, by how many vehicles, and their median time in minutes.
+
+    ``passes`` are those of :func:`consolidate_by_id`. A vehicle's passes within one archive, in order of
+    time, make the trips. Passes without a readable id, vehicle, plaza or time are left out.
+    """
+    typed = passes.select(
+        "archive",
+        F.col("row_id").try_cast("bigint").alias("row_id"),
+        F.col("vehicle_no").try_cast("bigint").alias("vehicle_no"),
+        F.col("plaza_id").try_cast("bigint").alias("from_plaza_id"),
+        parse_ctime("pass_time").cast("timestamp_ntz").alias("at"),
+    ).dropna()
+    drive = Window.partitionBy("archive", "vehicle_no").orderBy("at", "row_id")
+    trips = typed.select(
+        "vehicle_no",
+        "from_plaza_id",
+        F.lead("from_plaza_id").over(drive).alias("to_plaza_id"),
+        F.timestamp_diff("SECOND", F.col("at"), F.lead("at").over(drive)).alias("seconds"),
+    ).where(F.col("to_plaza_id").isNotNull())
+    # The exact median keeps a count per different number of seconds, not per trip.
+    return trips.groupBy("from_plaza_id", "to_plaza_id").agg(
+        F.count(F.lit(1)).alias("trips"), F.count_distinct("vehicle_no").alias("vehicles"), (F.median("seconds") / 60).alias("median_minutes")
+    )
 
 
 def passes_typed(lines: DataFrame) -> DataFrame:
@@ -226,10 +312,17 @@ def late_passes(passes: DataFrame) -> DataFrame:
 
 def toll_consolidation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Job: consolidate every archive and write one ordered text file per archive."""
-    lines = toll_lines(spark, tables_dir)
-    records = consolidate(lines)
-    write_ordered_lines(records, fresh_dir(spark, "toll-consolidated"), "archive", "line_no", "line")
-    return records
+    return export_records(consolidate(toll_lines(spark, tables_dir)), fresh_dir(spark, "toll-consolidated"))
+
+
+def toll_keyed_consolidation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Job: consolidate every archive by pass id."""
+    return consolidate_by_id(toll_lines(spark, tables_dir))
+
+
+def toll_plaza_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Job: trips between toll plazas with their median time."""
+    return plaza_flows(consolidate_by_id(toll_lines(spark, tables_dir)))
 
 
 def vehicle_csv_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -329,6 +422,46 @@ SELECT k.archive, k.line_no,
 FROM k LEFT JOIN c USING (archive, line_no) LEFT JOIN t USING (archive, line_no) LEFT JOIN p USING (archive, line_no)
 """
 
+KEYED_CONSOLIDATION_SQL = f"""
+WITH keyed AS (
+  SELECT archive, member, line_no, line,
+         CASE member WHEN '{CSV_MEMBER}' THEN split_part(line, ',', 1) WHEN '{TSV_MEMBER}' THEN split_part(line, chr(9), 1)
+                     ELSE split_part(trim(line, ' '), ' ', 1) END AS row_id
+  FROM toll_lines WHERE member IN ('{CSV_MEMBER}', '{TSV_MEMBER}', '{PAYMENT_MEMBER}')),
+p AS (
+  SELECT archive, row_id,
+         arg_min(line, line_no) FILTER (member = '{CSV_MEMBER}') AS c,
+         arg_min(line, line_no) FILTER (member = '{TSV_MEMBER}') AS t,
+         arg_min(line, line_no) FILTER (member = '{PAYMENT_MEMBER}') AS p
+  FROM keyed WHERE row_id <> '' GROUP BY ALL),
+f AS (
+  SELECT archive, row_id,
+         list_transform(regexp_extract_all(c, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1),
+                        lambda x: CASE WHEN x LIKE '"%"' THEN replace(x[2:-2], '""', '"') ELSE x END) AS cf,
+         string_split(replace(t, chr(13), ''), chr(9)) AS tf, regexp_split_to_array(trim(p, ' '), ' +') AS pf
+  FROM p)
+SELECT archive, row_id, {", ".join(f"translate(nullif({value}, ''), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS {name}" for name, value in {
+    "pass_time": "cf[2]", "vehicle_no": "cf[3]", "vehicle_type": "cf[4]",
+    "axles": "tf[5]", "plaza_id": "tf[6]", "plaza_code": "tf[7]", "payment_code": "pf[-2]", "vehicle_code": "pf[-1]",
+}.items())}
+FROM f
+"""
+
+PLAZA_FLOWS_SQL = f"""
+WITH passes AS (
+  SELECT archive, TRY_CAST(row_id AS BIGINT) AS row_id, TRY_CAST(vehicle_no AS BIGINT) AS vehicle_no,
+         TRY_CAST(plaza_id AS BIGINT) AS plaza_id,
+         try_strptime(regexp_replace(regexp_replace(trim(pass_time), '^[A-Z]+ +', ''), ' +', ' ', 'g'), '%b %d %H:%M:%S %Y') AS t
+  FROM ({KEYED_CONSOLIDATION_SQL})),
+trips AS (
+  SELECT vehicle_no, plaza_id AS a, lead(plaza_id) OVER w AS b, epoch(lead(t) OVER w - t) / 60 AS minutes
+  FROM passes WHERE row_id IS NOT NULL AND vehicle_no IS NOT NULL AND plaza_id IS NOT NULL AND t IS NOT NULL
+  WINDOW w AS (PARTITION BY archive, vehicle_no ORDER BY t, row_id))
+SELECT a AS from_plaza_id, b AS to_plaza_id, count(*) AS trips, count(DISTINCT vehicle_no) AS vehicles,
+       median(minutes) AS median_minutes
+FROM trips WHERE b IS NOT NULL GROUP BY 1, 2
+"""
+
 MEMBER_LINE_COUNTS_SQL = f"""
 SELECT archive,
        count(DISTINCT line_no) FILTER (WHERE member = '{CSV_MEMBER}') AS csv_lines,

@@ -11,6 +11,7 @@ Layout below a root folder::
     loose_staging/load_id=<id>/     streamed rows without an invoice number (price as text)
     invoice_staging/load_id=<id>/   streamed rows with an invoice number (price as text)
     invoice_arrivals/load_id=<id>/  first arrival time of each invoice a stream loaded
+    rewrites/                       one row per folder whose rows a later one holds instead
 
 Every load writes into folders named by its own fresh ``load_id`` and
 touches nothing else. The run log is the commit record: a load becomes
@@ -25,12 +26,19 @@ doubled, and no file of an earlier run has to be deleted.
 publishes it in the ``versions`` log; the current version of a table is its
 latest published one, so a replace that stops half-way leaves the previous
 version current.
+
+Committed rows can also be rewritten, to compact small files or to change
+stored labels (:meth:`Warehouse.rewrite`). The new files go to a folder of
+their own. One file in the ``rewrites`` log then names that folder and all those it
+stands for, so readers see the old rows or the new ones, never both and never neither.
+One rewrite of a table runs at a time; loads may go on beside it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -85,6 +93,17 @@ VERSIONS_SCHEMA = T.StructType(
     ]
 )
 
+REWRITES_SCHEMA = T.StructType(
+    [
+        T.StructField("table_name", T.StringType()),
+        T.StructField("load_id", T.StringType()),
+        T.StructField("replaces", T.StringType()),
+    ]
+)
+
+# Compacted files have about this size.
+FILE_BYTES = 256 << 20
+
 RUN_LOG_SCHEMA = T.StructType(
     [
         T.StructField("load_id", T.StringType()),
@@ -134,6 +153,7 @@ class Warehouse:
             (ARRIVALS_SCHEMA, f"{self.path('invoice_arrivals')}/load_id={UNCOMMITTED_SEED}"),
             (RUN_LOG_SCHEMA, self.path("run_log")),
             (VERSIONS_SCHEMA, self.path("versions")),
+            (REWRITES_SCHEMA, self.path("rewrites")),
         ]
 
         def seed(schema: T.StructType, path: str) -> None:
@@ -193,45 +213,60 @@ class Warehouse:
     def has_committed_load(self) -> bool:
         return self.run_log().limit(1).count() > 0
 
-    def _committed(self, df: DataFrame) -> DataFrame:
-        ids = F.broadcast(self.run_log().select("load_id"))
-        return df.join(ids, "load_id", "left_semi")
+    def current_folders(self, table: str) -> DataFrame:
+        """The ``load_id`` of every folder of ``table`` that readers see: committed, and not rewritten since.
+
+        One short row per load: Spark broadcasts it for as long as its files are small.
+        """
+        ids = self.run_log().select("load_id")
+        rewrites = self._read("rewrites", REWRITES_SCHEMA)
+        if rewrites is None:
+            return ids
+        rewrites = rewrites.where(F.col("table_name") == table)
+        ids = ids.union(rewrites.select("load_id").distinct())
+        return ids.join(rewrites.select(F.col("replaces").alias("load_id")), "load_id", "left_anti")
 
     def fact_with_load_id(self) -> DataFrame:
+        current = self.current_folders("fact")  # before the files are listed, so that all of its folders are found
         fact = self._read("fact", _with_load_id(FACT_SCHEMA))
         if fact is None:
             return self.spark.createDataFrame([], _with_load_id(FACT_SCHEMA))
-        return self._committed(fact)
+        return fact.join(current, "load_id", "left_semi")
 
     def fact(self) -> DataFrame:
         """The committed fact table (14 columns)."""
         return self.fact_with_load_id().select(*FACT_COLUMNS)
 
     def appended_by(self, load_id: str) -> DataFrame:
-        """The fact rows one committed load appended."""
-        return self.fact_with_load_id().where(F.col("load_id") == load_id).select(*FACT_COLUMNS)
+        """The fact rows one committed load appended, as they were then."""
+        return self.read_version("fact", load_id, FACT_SCHEMA)
 
     def committed_rows(self, table: str, schema: T.StructType) -> DataFrame:
         """All committed versions of an append-style side table (``schema`` columns)."""
+        current = self.current_folders(table)
         rows = self._read(table, _with_load_id(schema))
         if rows is None:
             return self.spark.createDataFrame([], schema)
-        return self._committed(rows).select(*schema.fieldNames())
+        return rows.join(current, "load_id", "left_semi").select(*schema.fieldNames())
 
     def read_version(self, table: str, load_id: str, schema: T.StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.path(table)}/load_id={load_id}")
 
-    def latest_version_id(self, table: str) -> str | None:
-        """The id of the latest published version of ``table`` (None when there is none)."""
+    def all_versions(self, table: str, schema: T.StructType) -> DataFrame:
+        """Every version of a replaced table, with its id as ``load_id``."""
+        return self._read(table, _with_load_id(schema))
+
+    def versions(self, table: str) -> DataFrame:
+        """``(table_name, version_id, published_at)`` of every published version of ``table``."""
         log = self._read("versions", VERSIONS_SCHEMA)
         if log is None:
-            return None
-        row = (
-            log.where(F.col("table_name") == table)
-            .agg(F.max_by("version_id", F.struct("published_at", "version_id")).alias("v"))
-            .first()
-        )
-        return row["v"] if row else None
+            return self.spark.createDataFrame([], VERSIONS_SCHEMA)
+        return log.where(F.col("table_name") == table)
+
+    def latest_version_id(self, table: str) -> str | None:
+        """The id of the latest published version of ``table`` (None when there is none)."""
+        newest = F.max_by("version_id", F.struct("published_at", "version_id"))
+        return self.versions(table).agg(newest).first()[0]
 
     def current_version(self, table: str, schema: T.StructType) -> DataFrame:
         """The latest published version of ``table`` (empty when none was published)."""
@@ -240,6 +275,10 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
         return self.read_version(table, version, schema)
 
+    def latest_commit(self) -> str | None:
+        """The load that ran last."""
+        return self.run_log().agg(F.max_by("load_id", F.struct("run_ts", "load_id"))).first()[0]
+
     def latest_commit_before(self, load_id: str) -> str | None:
         """The load that ran last, apart from ``load_id``."""
         others = self.run_log().where(F.col("load_id") != load_id)
@@ -279,3 +318,64 @@ class Warehouse:
         """Append the run-log row that makes ``load_id`` visible."""
         row = [(load_id, run_ts, dt.date.fromisoformat(run_date), mode, int(rows_inserted))]
         self.spark.createDataFrame(row, RUN_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.path("run_log"))
+
+    # -- rewriting -------------------------------------------------------------
+
+    def rewrite(
+        self, table: str, schema: T.StructType, change: Callable[[DataFrame], DataFrame], folders: DataFrame | None = None
+    ) -> str:
+        """Put ``change(rows)`` in the place of the committed rows of ``table``; returns the new folder's id.
+
+        ``folders`` (``load_id``) limits it to some of the current folders. They are fixed
+        first, so a load that commits meanwhile stays as it is. A rewrite that
+        stops half-way changes nothing, and can be repeated. The old files are left for
+        readers that are still at work.
+        """
+        load_id = "R" + new_load_id(dt.datetime.now(dt.timezone.utc))
+        plan = f"{self.path('rewrite_plans')}/{load_id}"
+        (folders if folders is not None else self.current_folders(table)).select("load_id").write.parquet(plan)
+        chosen = self.spark.read.schema("load_id string").parquet(plan)
+        rows = self._read(table, _with_load_id(schema)).join(chosen, "load_id", "left_semi").select(*schema.fieldNames())
+        self.write_version(change(rows), table, load_id)
+        # A single file: all folders are replaced at once.
+        log = chosen.select(F.lit(table).alias("table_name"), F.lit(load_id).alias("load_id"), F.col("load_id").alias("replaces"))
+        log.coalesce(1).write.mode("append").parquet(self.path("rewrites"))
+        return load_id
+
+    def folder_sizes(self, table: str) -> DataFrame:
+        """``(load_id, files, bytes)`` of the current folders of ``table``, from a listing."""
+        current = self.current_folders(table)
+        listing = (
+            self.spark.read.format("binaryFile")
+            .option("recursiveFileLookup", "true")
+            .option("pathGlobFilter", "*.parquet")
+            .load(self.path(table))
+            .select(F.regexp_extract("path", "/load_id=([^/]+)/", 1).alias("load_id"), "length")
+        )
+        sizes = listing.groupBy("load_id").agg(F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes"))
+        return sizes.join(current, "load_id", "left_semi")
+
+    def compact(
+        self,
+        table: str = "fact",
+        schema: T.StructType = FACT_SCHEMA,
+        order: Sequence[str] = ("invoice_date", "invoice_no"),
+        file_bytes: int = FILE_BYTES,
+    ) -> str | None:
+        """Rewrite folders of small files as files of about ``file_bytes``, sorted by ``order``.
+
+        Rows stay the same, repeated ones included. Folders whose files have half the wanted size on average
+        are left alone. Returns the new folder's id, or None where nothing would become fewer.
+        """
+        small = self.folder_sizes(table).where(F.col("bytes") < F.col("files") * (file_bytes / 2))
+        found = small.agg(F.sum("files").alias("files"), F.sum("bytes").alias("bytes")).first()
+        wanted = -(-(found["bytes"] or 0) // file_bytes)
+        if (found["files"] or 0) <= wanted:
+            return None
+
+        def gathered(rows: DataFrame) -> DataFrame:
+            # The hash spreads rows that share a date and have no invoice number.
+            keys = [*order, F.xxhash64(*schema.fieldNames())]
+            return rows.repartitionByRange(wanted, *keys).sortWithinPartitions(*order)
+
+        return self.rewrite(table, schema, gathered, small)

@@ -17,9 +17,13 @@ in the same order, so the ids agree.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from martline.operators.relational import bounded_broadcast
 
 
 def relative_path_col(path: Column, root: str | None) -> Column:
@@ -29,16 +33,31 @@ def relative_path_col(path: Column, root: str | None) -> Column:
     return F.regexp_replace(path, "^.*?" + re.escape(root.strip("/")) + "/", "")
 
 
-def scan_lines(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
-    """``(source, line_no, line)`` for every line of the text files under ``path``.
+# File splits up to this many are broadcast; more of them join by shuffle.
+BROADCAST_SPLITS = 1_000_000
+
+
+def scan_lines(spark: SparkSession, path: str, root: str | None = None, folders: Sequence[str] = ()) -> DataFrame:
+    """``(source, line_no, line)`` for every line of the text files under ``path``, at any depth.
 
     Lines end at LF only; a CR before it stays part of the line. ``source``
-    is each file's path relative to ``root`` when given.
+    is each file's path relative to ``root`` when given. Where the files lie in one folder per value
+    of some columns, as :func:`martline.sinks.text.write_ordered_lines` leaves them, ``folders`` names those columns, and they
+    take the place of ``source``.
     """
+    reader = spark.read.option("lineSep", "\n")
+    if folders:
+        reader = reader.schema(T.StructType([T.StructField(c, T.StringType()) for c in ("value", *folders)]))
+        names = [F.col(c) for c in folders]
+    else:
+        reader = reader.option("recursiveFileLookup", "true")
+        # Paths are encoded as in an address, where a plus stands for itself.
+        decoded = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+        names = [relative_path_col(decoded, root).alias("source")]
     raw = (
-        spark.read.option("lineSep", "\n")
-        .text(path)
+        reader.text(path)
         .select(
+            *names,
             F.col("_metadata.file_path").alias("_file"),
             F.col("_metadata.file_block_start").alias("_start"),
             F.monotonically_increasing_id().alias("_seq"),
@@ -50,10 +69,10 @@ def scan_lines(spark: SparkSession, path: str, root: str | None = None) -> DataF
     offsets = splits.select(
         "_file", "_start", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
     )
-    # One row per file split: small next to the lines, so it is broadcast.
-    numbered = raw.join(F.broadcast(offsets), ["_file", "_start"])
+    # One row per file split: few next to the lines.
+    numbered = raw.join(bounded_broadcast(offsets, BROADCAST_SPLITS), ["_file", "_start"])
     return numbered.select(
-        relative_path_col(F.col("_file"), root).alias("source"),
+        *(folders or ["source"]),
         (F.col("_seq") - F.col("_first") + F.col("_before") + 1).cast("long").alias("line_no"),
         "line",
     )

@@ -5,14 +5,15 @@
 * :func:`archive_consolidator` consolidates archives as their member lines
   land. Members of one archive may arrive in different micro-batches, so
   each batch first appends its lines to a landed-lines table partitioned by
-  archive and then re-consolidates only the archives it touched, reading
-  just their folders, as a new version. The current consolidation is the latest version
-  of each archive, so every record appears once, also after a replayed
-  batch.
+  archive and then consolidates the archives it touched anew, reading
+  just their folders. Their text files, one ordered file per archive, take the place of
+  the earlier ones once the batch is logged. So every record appears once, also after a replayed
+  batch or a new checkpoint.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Callable
 
@@ -23,7 +24,11 @@ from pyspark.sql.streaming import StreamingQuery
 from martline.functions import archive_date, field
 from martline.operators.relational import fits
 from martline.plans.toll import TSV_MEMBER, consolidate
+from martline.sinks.text import write_ordered_lines
+from martline.sources.lines import scan_lines
 
+_LANDED = "member string, line_no bigint, line string, batch string, archive string"
+_LISTING = "path string, modificationTime timestamp, length bigint, content binary, version string, archive string"
 
 # Up to this many archives in one micro-batch are named for partition pruning.
 PRUNE_ARCHIVES = 10_000
@@ -38,56 +43,57 @@ def plaza_counts(stream: DataFrame) -> DataFrame:
     return plaza.groupBy("archive_date", "plaza_id").agg(F.count(F.lit(1)).alias("passes"))
 
 
-def archive_consolidator(lines_path: str, versions_path: str) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` function: land the batch's lines, re-consolidate the archives it touched."""
+def archive_consolidator(lines_path: str, text_path: str) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function: land the batch's lines, replace the text of the archives it touched."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        attempt = uuid.uuid4().hex[:8]
+        # Versions sort by time: the numbers of batches start again with a new checkpoint.
+        version = f"{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S%f}-{uuid.uuid4().hex[:8]}"
         batch = batch.select("archive", "member", "line_no", "line").persist()
-        batch.write.mode("errorifexists").partitionBy("archive").parquet(f"{lines_path}/batch={batch_id:012d}-{attempt}")
-        touched = batch.select("archive").distinct()
-        landed = spark.read.parquet(lines_path).select("archive", "member", "line_no", "line")
-        if fits(touched, PRUNE_ARCHIVES):
-            # A micro-batch touches few archives: naming them prunes the landed lines to their folders.
-            mine = landed.where(F.col("archive").isin([r["archive"] for r in touched.collect()]))
-        else:
-            mine = landed.join(touched, "archive", "left_semi")
-        version = f"{batch_id:012d}-{attempt}"
-        consolidate(mine).write.mode("errorifexists").parquet(f"{versions_path}/version={version}")
-        batch.unpersist()
-        # The version becomes readable once its log row exists.
-        spark.createDataFrame([(version,)], "version string").write.mode("append").parquet(f"{versions_path}_log")
+        try:
+            batch.write.mode("errorifexists").partitionBy("archive").parquet(f"{lines_path}/batch={version}")
+            touched = batch.select("archive").distinct()
+            landed = spark.read.schema(_LANDED).parquet(lines_path).select("archive", "member", "line_no", "line")
+            if fits(touched, PRUNE_ARCHIVES):
+                # A micro-batch touches few archives: naming them prunes the landed lines to their folders.
+                mine = landed.where(F.col("archive").isin([r["archive"] for r in touched.collect()]))
+            else:
+                mine = landed.join(touched, "archive", "left_semi")
+            write_ordered_lines(consolidate(mine), f"{text_path}/version={version}", "archive", "line_no", "line")
+            # A single file: the texts of all touched archives are replaced at once.
+            log = touched.select("archive", F.lit(version).alias("version"))
+            log.coalesce(1).write.mode("append").parquet(f"{text_path}_log")
+        finally:
+            batch.unpersist()
 
     return run
 
 
-def current_consolidation(spark: SparkSession, versions_path: str) -> DataFrame:
-    """The latest consolidated version of every archive: ``(archive, line_no, line)``."""
-    versions = spark.read.parquet(versions_path)
-    committed = spark.read.parquet(f"{versions_path}_log")
-    versions = versions.join(F.broadcast(committed), "version", "left_semi")
-    latest = versions.groupBy("archive").agg(F.max("version").alias("version"))
-    return versions.join(latest, ["archive", "version"], "left_semi").select("archive", "line_no", "line")
+def _current_versions(spark: SparkSession, text_path: str) -> DataFrame:
+    """(archive, version): which version holds each archive's text. One row per archive."""
+    log = spark.read.schema("archive string, version string").parquet(f"{text_path}_log")
+    return log.groupBy("archive").agg(F.max("version").alias("version"))
 
 
-def export_consolidated_text(spark: SparkSession, versions_path: str, out: str) -> DataFrame:
-    """Write the current consolidation as one ordered text file per archive under ``out``.
+def current_consolidation(spark: SparkSession, text_path: str) -> DataFrame:
+    """The records of every archive's current text file: ``(archive, line_no, line)``."""
+    current = _current_versions(spark, text_path)
+    lines = scan_lines(spark, text_path, folders=["version", "archive"])
+    return lines.join(current, ["archive", "version"], "left_semi").select("archive", "line_no", "line")
 
-    Run when the stream has caught up (for example after an ``availableNow``
-    trigger): each archive's text is then written once, from its final version.
-    """
-    from martline.sinks.text import write_ordered_lines
 
-    records = current_consolidation(spark, versions_path)
-    write_ordered_lines(records, out, "archive", "line_no", "line")
-    return records
+def current_text_files(spark: SparkSession, text_path: str) -> DataFrame:
+    """``(archive, path)``: the one text file that holds each archive's lines as far as they have landed."""
+    current = _current_versions(spark, text_path)
+    listing = spark.read.format("binaryFile").schema(_LISTING).option("pathGlobFilter", "part-*").load(text_path)
+    return listing.join(current, ["archive", "version"], "left_semi").select("archive", "path")
 
 
 def start_archive_stream(
-    stream: DataFrame, lines_path: str, versions_path: str, checkpoint: str, available_now: bool = True
+    stream: DataFrame, lines_path: str, text_path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(archive_consolidator(lines_path, versions_path)).option(
+    writer = stream.writeStream.foreachBatch(archive_consolidator(lines_path, text_path)).option(
         "checkpointLocation", checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 
 from martline.plans.retail import MART_SCHEMA, gender_mart, load_dimensions, new_warehouse
 from martline.sources.landed import TRANSACTION_SCHEMA, TOLL_LINES_SCHEMA
@@ -70,19 +71,26 @@ def test_stream_revenue_counts_on_time_lines(spark, tmp_path):
 
 
 def test_archive_stream_consolidates_members_arriving_apart(spark, tmp_path):
-    landing = str(tmp_path / "landing")
+    landing, archive = str(tmp_path / "landing"), "t/a-20240301.tgz"
     rows = [
-        ("t/a-20240301.tgz", "vehicle-data.csv", 1, "1,x,2,car"),
-        ("t/a-20240301.tgz", "tollplaza-data.tsv", 1, "1\tx\t2\tcar\t2\t40\tpc1\r"),
-        ("t/a-20240301.tgz", "payment-data.txt", 1, " 1 a b c d e 2 40 pc1 pte vc1"),
+        (archive, "vehicle-data.csv", 1, "1,x,2,car"),
+        (archive, "tollplaza-data.tsv", 1, "1\tx\t2\tcar\t2\t40\tpc1\r"),
+        (archive, "payment-data.txt", 1, " 1 a b c d e 2 40 pc1 pte vc1"),
+        ("t/b.tgz", "vehicle-data.csv", 1, "9"),
+        (archive, "vehicle-data.csv", 2, "2"),
     ]
-    lines_path, versions = str(tmp_path / "lines"), str(tmp_path / "versions")
-    for row in rows:
-        spark.createDataFrame([row], TOLL_LINES_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
-        stream = spark.readStream.schema(TOLL_LINES_SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing)
-        toll_streams.start_archive_stream(stream, lines_path, versions, str(tmp_path / "cp")).awaitTermination()
-    out = [tuple(r) for r in toll_streams.current_consolidation(spark, versions).collect()]
-    assert out == [("t/a-20240301.tgz", 1, "1,X,2,CAR,2,40,PC1,PTE,VC1")]
+    lines_path, text = str(tmp_path / "lines"), str(tmp_path / "text")
+    sizes = []
+    for i, row in enumerate(rows):
+        spark.createDataFrame([row], TOLL_LINES_SCHEMA).coalesce(1).write.mode("append").parquet(f"{landing}{i // 3}")
+        stream = spark.readStream.schema(TOLL_LINES_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{landing}{i // 3}")
+        # The last two lines come with a new checkpoint, whose batches count from 0 again.
+        toll_streams.start_archive_stream(stream, lines_path, text, str(tmp_path / f"cp{i // 3}")).awaitTermination()
+        files = {r["archive"]: r["path"] for r in toll_streams.current_text_files(spark, text).collect()}
+        sizes.append(spark.read.text(files[archive]).count())
+    assert sizes == [1, 1, 1, 1, 2] and set(files) == {archive, "t/b.tgz"}
+    out = sorted(tuple(r) for r in toll_streams.current_consolidation(spark, text).collect())
+    assert out == [(archive, 1, "1,X,2,CAR,2,40,PC1,PTE,VC1"), (archive, 2, "2,,"), ("t/b.tgz", 1, "9,,")]
 
 
 def test_invoice_split_between_batches_loads_every_line_once(spark, sf0001, tmp_path):
@@ -161,3 +169,35 @@ def test_price_formats_stay_apart_across_batches(spark, sf0001, tmp_path):
     start = lambda s, cp: streams.start_fact_load(s, warehouse, lambda: load_dimensions(spark, sf0001, patched=False), cp)
     replay(spark, tmp_path, [[line("I-1", day, "12.5")], [line("I-1", day, "12.50"), line("I-1", day, "12.5")]], start)
     assert [r["price"] for r in warehouse.fact().collect()] == [12.5, 12.5]
+
+
+def test_a_batch_that_stopped_before_its_mart_gets_one_after_the_restart(spark, sf0001, tmp_path, monkeypatch):
+    warehouse, day = new_warehouse(spark, "test-mart"), dt.date(2024, 1, 10)
+    start = lambda s, cp: streams.start_fact_load(s, warehouse, lambda: load_dimensions(spark, sf0001, patched=False), cp)
+
+    def stop(*_):
+        raise RuntimeError("stopped before the mart")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(streams, "refresh_mart_incrementally", stop)
+        with pytest.raises(Exception, match="stopped before the mart"):
+            replay(spark, tmp_path, [[line("I-1", day)]], start)
+    assert warehouse.fact().count() == 1 and warehouse.latest_version_id("mart_gender") is None
+    replay(spark, tmp_path, [[line("I-2", day)]], start)
+    assert warehouse.fact().count() == 2
+    mart = warehouse.current_version("mart_gender", MART_SCHEMA)
+    assert rows_of(mart.collect()) == rows_of(gender_mart(warehouse.fact()).collect())
+
+
+def test_labels_follow_the_time_of_receipt_within_one_batch(spark, sf0001, tmp_path):
+    warehouse, day, landed = new_warehouse(spark, "test-labels"), dt.date(2024, 3, 14), dt.datetime(2024, 3, 15)
+    plain, patched = load_dimensions(spark, sf0001, patched=False), load_dimensions(spark, sf0001, patched=True)
+    # The ids that the daily workbook relabels.
+    (category, old, new), *_ = plain.categories.withColumnRenamed("category", "old").join(patched.categories, "id").where("old <> category").collect()
+    sold = lambda invoice, at: (invoice, day, 100002, 1, category, 1, "2.00", 1, 1, at)
+    just_before = landed - dt.timedelta(microseconds=1)
+    lines = [sold("I-1", just_before), sold("I-2", landed), sold(None, just_before), sold(None, landed), sold(None, landed + dt.timedelta(days=1))]
+    start = lambda s, cp: streams.start_fact_load(s, warehouse, lambda: streams.labels_by_arrival(spark, sf0001, landed), cp)
+    replay(spark, tmp_path, [lines], start)
+    got = sorted((r["invoice_no"] or "", r["category"]) for r in warehouse.fact().collect())
+    assert got == sorted([("I-1", old), ("I-2", new), ("", old), ("", new)])

@@ -75,3 +75,60 @@ def test_ordered_text_files_per_group(spark, tmp_path):
     files_b, lines_b = read("b")
     assert lines_a == [f"A{n}" for n in range(1, 1_000_006)] and len(files_a) == 1
     assert lines_b == ["B1", "B2", "B3"] and len(files_b) == 1
+
+
+def lines_of(spark, archive, **members):
+    names = {"csv": toll.CSV_MEMBER, "tsv": toll.TSV_MEMBER, "payment": toll.PAYMENT_MEMBER}
+    rows = [(archive, names[kind], i, line) for kind, lines in members.items() for i, line in enumerate(lines, 1)]
+    return spark.createDataFrame(rows, "archive string, member string, line_no bigint, line string")
+
+
+def test_passes_match_by_id_whatever_the_order_of_lines(spark):
+    """Invented lines: the members are shuffled, one repeats an id, and each lacks one."""
+    lines = lines_of(
+        spark,
+        "a",
+        csv=['2,Thu Mar  7 06:10:00 2024,7,"car, rental",2,vc2', "1,Thu Mar  7 06:00:00 2024,7,süd car,2,vc1", "1,x,0,other,2,vc9", ",no id"],
+        tsv=["3\tt\t8\tbus\t4\t30\tpc 3\r", "1\tt\t7\tcar\t2\t10\tpc1\r", "2\tt\t7\tcar\t2\t20\t\r"],
+        payment=["  3 Thu Mar 7 06:00:00 2024 8 30 pc 3 ptc vc3", "1 Thu Mar 7 06:00:00 2024 7 10 pc1 ptp vc1", "   "],
+    )
+    got = sorted(tuple(r)[1:] for r in toll.consolidate_by_id(lines).collect())
+    assert got == [
+        ("1", "THU MAR  7 06:00:00 2024", "7", "SüD CAR", "2", "10", "PC1", "PTP", "VC1"),
+        ("2", "THU MAR  7 06:10:00 2024", "7", "CAR, RENTAL", "2", "20", None, None, None),
+        ("3", None, None, None, "4", "30", "PC 3", "PTC", "VC3"),
+    ]
+
+
+def test_trips_between_plazas(spark):
+    """Invented passes: vehicle 7 drives 10 -> 20 -> 20 -> 10 -> 20, vehicle 8 drives 10 -> 20 in another archive."""
+    drive = [("06:00:00", 10), ("06:10:00", 20), ("06:10:30", 20), ("07:00:00", 10), ("07:20:00", 20)]
+    csv = [f"{i},Thu Mar  7 {at} 2024,7,car" for i, (at, _) in enumerate(drive)]
+    first = lines_of(spark, "a", csv=csv, tsv=[f"{i}\tt\t7\tcar\t2\t{plaza}\tpc" for i, (_, plaza) in enumerate(drive)])
+    second = lines_of(
+        spark,
+        "b",
+        csv=["1,Thu Mar  7 06:00:00 2024,8,car", "2,Thu Mar  7 09:00:00 2024,8,car", "3,never,8,car"],
+        tsv=["1\tt\t8\tcar\t2\t10\tpc", "2\tt\t8\tcar\t2\t20\tpc", "3\tt\t8\tcar\t2\t10\tpc"],
+    )
+    got = {tuple(r) for r in toll.plaza_flows(toll.consolidate_by_id(first.union(second))).collect()}
+    assert got == {(10, 20, 3, 2, 20.0), (20, 20, 1, 1, 0.5), (20, 10, 1, 1, 49.5)}
+
+
+def test_text_files_are_numbered_across_splits(spark, tmp_path):
+    """Invented members, read in splits of 4 kB."""
+    archive = tmp_path / "in" / "toll" / "tolls 1+1.tgz"
+    archive.mkdir(parents=True)
+    csv = [f"{i},t,{i},ü\r" for i in range(3_000)]
+    (archive / toll.CSV_MEMBER).write_bytes("".join(line + "\n" for line in csv).encode())
+    (archive / toll.PAYMENT_MEMBER).write_bytes(b"whole\n")
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        for key in before:
+            spark.conf.set(key, "4096")
+        got = sorted(tuple(r) for r in toll.consolidate_text_files(spark, str(tmp_path / "in"), str(tmp_path / "out")).collect())
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    want = [("toll/tolls 1+1.tgz", i + 1, f"{i},T,{i},ü\r,,{'WHOLE' if i == 0 else ''}") for i in range(3_000)]
+    assert got == want
