@@ -3,14 +3,15 @@
 A document is the set of its distinct word shingles. One hash a shingle picks a
 bucket, and the least value in each bucket is stored as a register of two bytes:
 the count of leading zeros and ten mantissa bits. Empty buckets borrow from full
-ones. Bands of registers find candidates; a bucket of candidates is never
-expanded to all its pairs, as its members are only tied to two of them, chosen anew in
-each turn. A Jaccard estimate from the registers, corrected for chance collisions,
-drops unlikely pairs, and the full shingle sets decide on the rest.
+ones. Documents that share a band of registers are candidates. Each is first tied to its likeliest
+partner, if a Jaccard estimate from the registers, corrected for chance collisions, and
+then the full shingle sets allow it. That joins nearly all copies of a text. What still shares a band with another group is compared
+with that whole group, on full sets and in blocks of bounded size, without a row for each pair.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -25,11 +26,8 @@ from martline.operators.relational import bounded_broadcast
 #: With 32 bands of 6 registers, a pair at 0.85 similarity shares no band once in four million.
 BANDS, ROWS = 32, 6
 REGISTERS = BANDS * ROWS
-#: Documents outside the largest group of a bucket that are compared with all its members at once.
-FEW = 32
-#: A bucket with more is split by each of the next bands. Pairs share about 12 buckets at 0.85 similarity, and
-#: one of eight further bands in each of them 43 times in 44. After the last split, all are compared, however many.
-SPLITS, DEPTH = 8, 3
+#: Shingles on either side of a block of comparisons: 8 MB.
+BLOCK = 1_000_000
 #: Chance that two unrelated registers agree: equal zeros (about a third) and equal mantissas.
 CHANCE = 0.34 / 1024
 #: Ids that are sent to every executor; more of them join by shuffle.
@@ -181,52 +179,95 @@ def estimate(left: Column, right: Column) -> Column:
     return F.arrow_udf(similarity, "double").asNondeterministic()(left, right)
 
 
-def _spread(buckets: DataFrame, groups: DataFrame | None) -> DataFrame:
-    """(u, component, band, key): each document in each of its buckets, with its present component."""
-    if groups is None:
-        return buckets.select(F.col("doc_id").alias("u"), F.col("doc_id").alias("component"), F.inline("keys"))
-    both = buckets.join(groups.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left")
-    return both.select(F.col("doc_id").alias("u"), F.coalesce("component", "doc_id").alias("component"), F.inline("keys"))
+def _likeliest(rows: DataFrame) -> DataFrame:
+    """(u, v): each document with the hub that it shares most buckets with.
+
+    A bucket's hub is its first document in an order that all buckets have in common, so
+    the members of a large group mostly have the same few hubs.
+    """
+    place = F.struct(F.xxhash64("u").alias("place"), F.col("u").alias("v"))
+    hubs = rows.groupBy("key").agg(F.min(place).alias("hub"), F.count("*").alias("n")).where("n > 1").select("key", "hub.v")
+    ties = rows.join(hubs, "key").where("u != v").groupBy("u", "v").agg(F.count("*").alias("shared"))
+    return ties.groupBy("u").agg(F.max_by("v", F.struct("shared", "v")).alias("v"))
 
 
-def _ties(rows: DataFrame, depth: int) -> DataFrame:
-    """(u, v, shared): each document with the hubs of its buckets, and in how many buckets.
+def _unsettled(rows: DataFrame) -> DataFrame:
+    """(group, u, component, n): what shares a bucket with a document of another component.
 
-    The hubs of a bucket belong to two components. These are ranked alike in all
-    buckets, so that the members of a large group mostly share their hubs.
+    A bucket belongs to its largest component, and all buckets of a component make one group.
     """
-    order = F.xxhash64(F.lit(depth))
-    place = F.struct(F.col("component").bitwiseXOR(order).alias("place"), F.col("u").alias("v"), F.col("component").alias("other"))
-    hubs = rows.groupBy("key").agg(F.min(place).alias("low"), F.max(place).alias("high")).where("low.other != high.other")
-    ties = rows.join(hubs, "key").select("u", "component", F.inline(F.array("low", "high")))
-    ties = ties.where("component != other").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
-    return ties.groupBy("u", "v").agg(F.count("*").alias("shared"))
+    sizes = rows.groupBy("key", "component").agg(F.count("*").alias("n")).groupBy("key")
+    sizes = sizes.agg(F.max(F.struct("n", "component")).alias("most"), F.count("*").alias("components"))
+    mixed = sizes.where("components > 1").select("key", F.col("most.component").alias("group"))
+    return rows.join(mixed, "key").select("group", "u", "component", "n").distinct()
 
 
-def _unsettled(rows: DataFrame) -> DataFrame:
-    """Rows of the buckets with several components: also the largest component, and how many documents are outside it."""
-    sizes = rows.groupBy("key", "component").agg(F.count("*").alias("n"))
-    sizes = sizes.groupBy("key").agg(F.max(F.struct("n", "component")).alias("most"), F.sum("n").alias("n"))
-    sizes = sizes.select("key", F.col("most.component").alias("largest"), (F.col("n") - F.col("most.n")).alias("outside"))
-    return rows.join(sizes.where("outside > 0"), "key")
+def _blocked(members: DataFrame) -> DataFrame:
+    """``members`` of groups dealt to blocks of comparisons (group, x, y): ``outer`` documents against all.
 
+    Outer documents are those outside the component that names the group. Both they and all members are
+    spread over as many parts as their shingles need, and each pair of parts is one block.
+    """
+    outer = F.col("component") != F.col("group")
+    parts = lambda n: F.greatest(F.ceil(n / BLOCK), F.lit(1)).cast("int")
+    sizes = members.groupBy("group").agg(parts(F.sum(F.when(outer, F.col("n")))).alias("nx"), parts(F.sum("n")).alias("ny"))
+    dealt = members.join(sizes, "group").withColumn("hash", F.xxhash64("u"))
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    inner = dealt.select("group", every("nx").alias("x"), F.pmod("hash", "ny").cast("int").alias("y"), F.lit(False).alias("outer"), "u", "component")
+    outside = dealt.where(outer)
+    return inner.union(outside.select("group", F.pmod("hash", "nx").cast("int"), every("ny"), F.lit(True), "u", "component"))
 
-def _across(rows: DataFrame) -> DataFrame:
-    """All pairs (u, v) of documents that share a bucket but no component."""
-    outside = rows.where("component != largest").select("key", F.col("u").alias("a"), F.col("component").alias("own"))
-    pairs = rows.select("key", "u", "component").join(outside, "key").where("component != own")
-    return pairs.select(F.greatest("u", "a").alias("u"), F.least("u", "a").alias("v")).distinct()
 
+Member = tuple[int, int, np.ndarray]
 
-def _split(rows: DataFrame, sketches: DataFrame) -> DataFrame:
-    """(doc_id, keys): the buckets of ``rows``, each split by the bands that follow its last one."""
-    own = rows.groupBy(F.col("u").alias("doc_id")).agg(F.collect_list(F.struct("band", "key")).alias("keys"))
 
-    def further(bucket: Column) -> Column:
-        bands = [(bucket["band"] + k) % BANDS for k in range(1, SPLITS + 1)]
-        return F.array(*[F.struct(b.alias("band"), F.xxhash64(bucket["key"], F.get("bands", b)).alias("key")) for b in bands])
+def block_links(outer: list[Member], every: list[Member], percent: int) -> list[tuple[int, int]]:
+    """Links between documents of different components, from (document, component, shingles) on both sides.
 
-    return own.join(sketches.select("doc_id", "bands"), "doc_id").select("doc_id", F.flatten(F.transform("keys", further)).alias("keys"))
+    Each outer document is compared with all others. Of the links between two components, one is returned.
+    """
+    lengths = np.array([len(shingles) for _, _, shingles in every])
+    known, places = np.unique(np.concatenate([shingles for _, _, shingles in every]), return_inverse=True)
+    starts = np.concatenate([[0], np.cumsum(lengths)[:-1]])
+    component = np.array([c for _, c, _ in every] + [c for _, c, _ in outer])
+    found = []
+    for own, (u, _, shingles) in enumerate(outer, len(every)):
+        here = np.zeros(len(known), np.int32)
+        at = np.searchsorted(known, shingles).clip(0, len(known) - 1)
+        here[at[known[at] == shingles]] = 1
+        common = np.add.reduceat(here[places], starts)
+        for k in np.flatnonzero(100 * common >= percent * (lengths + len(shingles) - common)).tolist():
+            if component[k] != component[own]:
+                found.append((u, every[k][0]))
+                component[component == component[k]] = component[own]
+    return found
+
+
+def _compared(members: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
+    """(u, v): links that join the components of each group of ``members``."""
+    members = written(members, "unsettled-groups")
+    ids = bounded_broadcast(members.select(F.col("u").alias("doc_id")).distinct(), MAX_BROADCAST_IDS)
+    sets = documents.select("doc_id", "text").join(ids, "doc_id", "left_semi")
+    sets = sets.select(F.col("doc_id").alias("u"), shingles_of(F.col("text"), words).alias("s"))
+    block = ["group", "x", "y"]
+    rows = _blocked(members).join(sets, "u").repartition(*block).sortWithinPartitions(*block)
+
+    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def result() -> pa.RecordBatch:
+            pairs = block_links(sides[True], sides[False], percent) if sides[True] and sides[False] else []
+            return pa.RecordBatch.from_arrays([pa.array([p[i] for p in pairs], pa.int64()) for i in (0, 1)], ["u", "v"])
+
+        present, sides = None, {True: [], False: []}
+        for batch in batches:
+            names = zip(*(batch[c].to_pylist() for c in (*block, "outer", "u", "component")), strict=True)
+            for (group, x, y, outer, u, component), shingles in zip(names, batch["s"], strict=True):
+                if (group, x, y) != present:
+                    yield result()
+                    present, sides = (group, x, y), {True: [], False: []}
+                sides[outer].append((u, component, shingles.values.to_numpy()))
+        yield result()
+
+    return rows.select(*block, "outer", "u", "component", "s").mapInArrow(links, "u bigint, v bigint")
 
 
 def _confirmed(pairs: DataFrame, sketches: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
@@ -245,13 +286,6 @@ def _confirmed(pairs: DataFrame, sketches: DataFrame, documents: DataFrame, word
     return both.where(100 * F.col("common") >= percent * union).select("u", "v")
 
 
-def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs whose documents are not in one component yet."""
-    of = lambda name: groups.select(F.col("node").alias(name), F.col("component").alias(f"c_{name}"))
-    both = pairs.join(of("u"), "u", "left").join(of("v"), "v", "left")
-    return both.where(F.coalesce("c_u", "u") != F.coalesce("c_v", "v")).select(*pairs.columns)
-
-
 def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """One row per document row: doc_id, n_shingles and component_id, the least doc_id reachable over links.
 
@@ -265,30 +299,14 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     first = sketches.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first"))
     chosen = sketches.join(first.select(*same, F.col("first").alias("doc_id")), [*same, "doc_id"], "left_semi").dropDuplicates(["doc_id"])
     chosen = written(chosen, "distinct-sketches")
-    groups = links = None
-
-    def link(pairs: DataFrame) -> None:
-        nonlocal groups, links
-        found = written(_confirmed(pairs, chosen, documents, words, percent), "confirmed-pairs")
-        if groups is None or not found.isEmpty():
-            links = found if links is None else links.union(found)
-            groups = written(components(links), "groups")
-
-    buckets = chosen.select("doc_id", F.transform("bands", lambda key, band: F.struct(band.alias("band"), key.alias("key"))).alias("keys"))
-    for depth in range(DEPTH + 1):
-        ties = written(_ties(_spread(buckets, groups), depth), "candidate-pairs")
-        if depth == 0:  # the likeliest partner of each document first: that joins most groups, and leaves few pairs to compare
-            best = ties.groupBy("u").agg(F.max_by("v", "shared").alias("v"))
-            link(best)
-            ties = _apart(ties.join(best, ["u", "v"], "left_anti"), groups)
-        link(ties)
-        rows = written(_unsettled(_spread(buckets, groups)), "unsettled-buckets")
-        small = F.lit(depth == DEPTH) | (F.col("outside") <= FEW)
-        link(written(_across(rows.where(small)), "candidate-pairs"))
-        large = rows.where(~small)
-        if large.isEmpty():
-            break
-        buckets = written(_split(large, chosen), "split-buckets")
+    keys = F.explode(F.transform("bands", lambda key, band: F.xxhash64(band, key))).alias("key")
+    rows = chosen.select(F.col("doc_id").alias("u"), F.col("n_shingles").alias("n"), keys)
+    links = written(_confirmed(_likeliest(rows), chosen, documents, words, percent), "first-links")
+    groups = components(links)
+    known = chosen.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    rows = known.select(F.col("doc_id").alias("u"), "component", F.col("n_shingles").alias("n"), keys)
+    more = written(_compared(_unsettled(rows), documents, words, percent), "further-links")
+    groups = components(links.union(more))
     placed = first.join(groups, first["first"] == groups["node"], "left").select(*same, F.coalesce("component", "first").alias("group_id"))
     rows = sketches.select("doc_id", *same).join(placed, same, "left")
     return rows.select("doc_id", "n_shingles", F.coalesce("group_id", "doc_id").alias("component_id"))
