@@ -12,11 +12,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martline.llm.shared import written
 from martline.operators.relational import bounded_broadcast
 
 WINDOW = 10
 #: Benchmark seeds that are sent to every executor; more of them join by shuffle.
 MAX_BROADCAST_SEEDS = 500_000
+#: The same for the ids of contaminated documents.
+MAX_BROADCAST_IDS = 2_000_000
 
 _NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -37,9 +40,10 @@ def _stride(length: int) -> int:
 def benchmark_seeds(benchmark: DataFrame) -> DataFrame:
     """Every window of every item, once for each place in it where a scanned seed can begin.
 
-    An item with fewer than ten words is a single window; one without words has none.
+    An item with fewer than ten words is a single window; one without words has none. Passages of items
+    without an id are found too, but stand in no list of items.
     """
-    words = benchmark.where(F.col("item_id").isNotNull()).select("item_id", words_of(F.col("text")).alias("item_words"))
+    words = benchmark.select("item_id", words_of(F.col("text")).alias("item_words"))
     count = F.size("item_words")
     starts = F.sequence(F.lit(1), F.greatest(count - WINDOW + 1, F.lit(1)))
     windows = words.where(count > 0).select("item_id", F.explode(F.transform(starts, lambda i: F.slice("item_words", i, WINDOW))).alias("window"))
@@ -52,7 +56,7 @@ def benchmark_seeds(benchmark: DataFrame) -> DataFrame:
 def window_lengths(benchmark: DataFrame) -> list[int]:
     """The different window lengths in a benchmark: at most ten numbers."""
     count = F.least(F.size(words_of(F.col("text"))), F.lit(WINDOW))
-    return sorted(r[0] for r in benchmark.where(F.col("item_id").isNotNull()).select(count).distinct().collect() if r[0])
+    return sorted(r[0] for r in benchmark.select(count).distinct().collect() if r[0])
 
 
 def _scan(length: int) -> Column:
@@ -112,6 +116,10 @@ def benchmark_overlap(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The documents without any benchmark window; all columns stay as they are."""
-    found = overlaps(docs, spark.read.parquet(f"{tables}/benchmark.parquet")).where("n_hit > 0").select("doc_id")
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    """The documents without any benchmark window; all columns stay as they are.
+
+    Rows that share a doc_id, or have none, go together.
+    """
+    found = written(overlaps(docs, spark.read.parquet(f"{tables}/benchmark.parquet")).where("n_hit > 0").select("doc_id"), "contaminated")
+    found = bounded_broadcast(found, MAX_BROADCAST_IDS)
+    return docs.join(found, docs["doc_id"].eqNullSafe(found["doc_id"]), "left_anti").select(docs.columns)

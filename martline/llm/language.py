@@ -48,7 +48,7 @@ class LanguageModel:
         if not self._ready:
             self._ready.update({lang: compressor(c, min_match=4) for lang, c in sorted(self.contents.items())})
         text = _letters(text or "")
-        if not text or not self._ready:
+        if not self._ready or not any(map(str.isalpha, text)):  # numerals such as Ⅷ are no letters
             return UNDETERMINED, 0.0, False
         windows = [text[i : i + self.window].encode() for i in range(0, len(text), self.window)]
         sizes = sorted((sum(len(c.compress(w)) for w in windows), lang) for lang, c in self._ready.items())
@@ -57,19 +57,24 @@ class LanguageModel:
         return lang, 1 - math.exp(-gap / 4), gap >= max(self.min_gap, self.min_margin * best)
 
 
-def learn(documents: DataFrame, sample_docs: int = 400, content_bytes: int = 60_000) -> LanguageModel:
+def learn(documents: DataFrame, sample_docs: int = 400, content_bytes: int = 60_000, slices: int = 3) -> LanguageModel:
     """Build a dictionary for each value of ``lang`` from a bounded sample.
 
-    Reads about ``sample_docs`` whole texts a language, a slice of each goes
-    into the dictionary until it holds ``content_bytes``. Rows without a
-    language or text, and held-out rows, teach nothing.
+    About ``sample_docs`` texts a language each give ``slices`` passages, spread from their beginning to their end, until the
+    dictionary holds ``content_bytes``. A language with fewer texts gives longer passages. Rows without a
+    language or text, and held-out rows, teach nothing. Repeated passages count once; of equally
+    good languages, the first by name wins.
     """
     known = documents.where(F.col("lang").isNotNull() & (F.length("text") > 0) & ~held_out(F.col("doc_id")))
     sample = sample_by(known, "lang", "doc_id", sample_docs)
-    size = content_bytes * 2 // sample_docs
+    sizes = {r[0]: 1 + content_bytes * 2 // (slices * min(r[1], sample_docs)) for r in known.groupBy("lang").count().collect()}
+    size = F.create_map(*[F.lit(v) for pair in sizes.items() for v in pair])[F.col("lang")] if sizes else F.lit(1)
+    room = F.greatest(F.length("text") - F.col("size"), F.lit(0))
+    parts = F.array(*[F.substr("text", (1 + F.floor(room * k / max(1, slices - 1))).cast("int"), F.col("size")) for k in range(slices)])
     texts: dict[str, list[str]] = {}
-    for row in sample.select("lang", F.substring("text", 1, size).alias("part")).orderBy(F.xxhash64("doc_id")).toLocalIterator():
-        texts.setdefault(row.lang, []).append(_letters(row.part))
+    # A text no longer than one passage gives it only once.
+    for row in sample.withColumn("size", size).select("lang", F.array_distinct(parts).alias("parts")).orderBy(F.xxhash64("doc_id")).toLocalIterator():
+        texts.setdefault(row.lang, []).extend(map(_letters, row.parts))
     return LanguageModel({lang: "\n".join(dict.fromkeys(parts)).encode()[:content_bytes] for lang, parts in texts.items()})
 
 
@@ -104,5 +109,6 @@ def language_predictions(spark: SparkSession, tables: str) -> DataFrame:
 
 def keep_identified(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """The documents whose language is identified; ``lang`` takes the verdict, other columns stay."""
-    verdict = docs.withColumn("_verdict", classify_text(F.col("text"), learn(docs)))
-    return verdict.where("_verdict.accepted").withColumn("lang", F.col("_verdict.lang")).drop("_verdict")
+    verdict = docs.select(F.struct(*docs.columns).alias("row"), classify_text(F.col("text"), learn(docs)).alias("verdict"))
+    columns = [F.col("verdict.lang").alias(c) if c == "lang" else F.col("row")[c].alias(c) for c in docs.columns]
+    return verdict.where("verdict.accepted").select(columns)

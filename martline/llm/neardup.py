@@ -319,6 +319,10 @@ def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The first document of each near-duplicate group, on shingles of five words and 80 % similarity."""
-    first = near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """The first document of each near-duplicate group, on shingles of five words and 80 % similarity.
+
+    Rows without a doc_id all stay, as nothing tells them from the one to keep.
+    """
+    others = near_duplicates(docs).where("doc_id != component_id").select("doc_id")
+    others = bounded_broadcast(written(others, "copies"), MAX_BROADCAST_IDS)
+    return docs.join(others, "doc_id", "left_anti").select(docs.columns)

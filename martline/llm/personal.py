@@ -5,6 +5,9 @@ Counts over the corpus then tell how much a word reveals about one of these:
 with N documents, a word that stands in n_t of them, and in n_et of the n_e that hold the
 entity, tells log(N n_et / (n_e n_t)) of the log(N / n_e) that the entity itself would tell.
 Words above a share of that are masked wherever they stand in a document with the entity.
+Together in a single text is no evidence of a link, though, or every rare word of that text would be masked. There, a word
+only counts if it is a name by its looks: beside the entity and capitalised within a sentence, or
+part of the e-mail address.
 Entities are only kept as hashes.
 """
 
@@ -21,6 +24,8 @@ from martline.llm.shared import written
 from martline.operators.relational import bounded_broadcast
 
 KINDS = ["email", "ip", "card", "phone", "term"]
+#: Characters around an entity in which a word may be a name that belongs to it.
+REACH = 40
 #: Share of an entity's information that a word may reveal.
 MAX_DISCLOSURE = 0.8
 #: Rows that are sent to every executor; more of them join by shuffle.
@@ -39,7 +44,7 @@ _BETWEEN = r"[^\p{L}\p{Nl}\p{No}]+"  # what separates such words, as Java writes
 
 _SPAN = "struct<kind: int, start: int, end: int>"
 _ARROW_SPAN = pa.struct([("kind", pa.int32()), ("start", pa.int32()), ("end", pa.int32())])
-_FOUND = f"struct<spans: array<{_SPAN}>, entities: array<bigint>>"
+_FOUND = f"struct<spans: array<{_SPAN}>, entities: array<bigint>, names: array<string>>"
 
 
 def _emails(text: str) -> list[tuple[int, int]]:
@@ -89,6 +94,19 @@ def _entities(text: str, spans: list[tuple[int, int, int]]) -> list[int]:
     return sorted({_hash(f"{kind}:{text[a:b].lower() if kind < 2 else _digits(text[a:b])}") for kind, a, b in spans})
 
 
+def names_beside(text: str, spans: list[tuple[int, int, int]]) -> list[str]:
+    """Words next to an entity that look like a name, in lower case."""
+    found = set()
+    for kind, a, b in spans:
+        for begin, end in ((max(0, a - REACH), a), (b, b + REACH)):
+            for match in _TERM.finditer(text, begin, end):
+                word, before = match[0], text[: match.start()][-3:].rstrip(" ")
+                within = before and before[-1] not in ".!?:\n"
+                if word[0].isupper() and within or kind == 0 and word.lower() in text[a:b].lower():
+                    found.add(word.lower())
+    return sorted(found)
+
+
 def places_of(text: str, terms: list[str]) -> list[tuple[int, int, int]]:
     """A span for every occurrence of the lower-case terms outside personal data."""
     wanted, taken = set(terms), find_spans(text)
@@ -107,48 +125,50 @@ def _span_rows(spans: list[tuple[int, int, int]]) -> list[dict]:
 
 
 def find_personal(text: Column) -> Column:
-    """Struct column: spans of personal data in each whole text, and the hashes of their entities."""
+    """Struct column: spans of personal data in each whole text, the hashes of their entities, and names beside them."""
 
     def find(texts: pa.Array) -> pa.Array:
         out = []
         for value in texts:
             text = value.as_py() or ""
             spans = find_spans(text)
-            out.append({"spans": _span_rows(spans), "entities": _entities(text, spans)})
-        return pa.array(out, pa.struct([("spans", pa.list_(_ARROW_SPAN)), ("entities", pa.list_(pa.int64()))]))
+            out.append({"spans": _span_rows(spans), "entities": _entities(text, spans), "names": names_beside(text, spans)})
+        return pa.array(out, pa.struct([("spans", pa.list_(_ARROW_SPAN)), ("entities", pa.list_(pa.int64())), ("names", pa.list_(pa.string()))]))
 
     return F.arrow_udf(find, _FOUND).asNondeterministic()(text)
 
 
 def found_in(documents: DataFrame) -> DataFrame:
-    """One written row per document row: its key (doc_id and a hash of the text), spans and entities."""
+    """One written row per document row: its key (doc_id and a hash of the text), spans, entities and names."""
     text = F.coalesce("text", F.lit(""))
     rows = documents.select("doc_id", F.xxhash64(text).alias("text_hash"), find_personal(text).alias("found"))
-    return written(rows.select("doc_id", "text_hash", "found.spans", "found.entities"), "personal-data")
+    return written(rows.select("doc_id", "text_hash", "found.spans", "found.entities", "found.names"), "personal-data")
 
 
 def revealing_spans(found: DataFrame, documents: DataFrame) -> DataFrame:
     """Spans of all words that reveal an entity of their document, by doc_id and text hash."""
     key = ["doc_id", "text_hash"]
     total = max(2, found.count())
-    held = found.select(*key, F.explode("entities").alias("entity")).distinct()
+    held = found.select(*key, "names", F.explode("entities").alias("entity")).distinct()
     sizes = held.groupBy("entity").agg(F.count("*").alias("n_e")).where(F.col("n_e") < total)
     # No word in more documents than this can reveal the entity, even if it stands in all that hold it.
     limit = F.col("n_e") * F.pow(total / F.col("n_e"), F.lit(1 - MAX_DISCLOSURE)) + 1e-6
     held = written(held.join(sizes, "entity").withColumn("limit", limit), "personal-entities")
     highest = held.agg(F.max("limit")).first()[0] or 0.0
-    holders = held.groupBy(*key).agg(F.max("limit").alias("most"))
+    holders = held.groupBy(*key).agg(F.max("limit").alias("most"), F.first("names").alias("names"))
 
     words = F.explode(F.array_distinct(F.filter(F.split(F.lower("text"), _BETWEEN), lambda w: F.length(w) >= 4))).alias("term")
     spread = written(documents.select(words).groupBy("term").agg(F.count("*").alias("n_t")), "word-counts")
     common = bounded_broadcast(spread.where(F.col("n_t") > highest).select("term"), MAX_BROADCAST_ROWS)
     keyed = documents.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"), "text")
-    own = keyed.join(bounded_broadcast(holders, MAX_BROADCAST_ROWS), key).select(*key, "most", words).join(common, "term", "left_anti")
-    own = own.join(spread, "term").where("n_t <= most").select(*key, "term", "n_t").distinct()
-    pairs = written(own.join(held, key).where("n_t <= limit").select(*key, "entity", "term", "n_t", "n_e"), "personal-terms")
+    own = keyed.join(bounded_broadcast(holders, MAX_BROADCAST_ROWS), key).select(*key, "most", "names", words).join(common, "term", "left_anti")
+    own = own.join(spread, "term").where("n_t <= most").select(*key, "term", "n_t", F.array_contains("names", F.col("term")).alias("named")).distinct()
+    pairs = written(own.join(held, key).where("n_t <= limit").select(*key, "entity", "term", "n_t", "n_e", "named"), "personal-terms")
 
     told = F.log(total * F.count("*") / (F.first("n_e") * F.first("n_t"))) / F.log(total / F.first("n_e"))
-    revealing = pairs.groupBy("entity", "term").agg(told.alias("told")).where(F.col("told") >= MAX_DISCLOSURE - 1e-9)
+    several = F.min("text_hash") != F.max("text_hash")  # copies of one text are one
+    revealing = pairs.groupBy("entity", "term").agg(told.alias("told"), (several | F.max("named")).alias("evident"))
+    revealing = revealing.where((F.col("told") >= MAX_DISCLOSURE - 1e-9) & F.col("evident"))
     terms = pairs.join(revealing, ["entity", "term"], "left_semi").groupBy(*key).agg(F.collect_set("term").alias("terms"))
     terms = bounded_broadcast(written(terms, "personal-revealing"), MAX_BROADCAST_DOCS)
 
@@ -196,12 +216,14 @@ def mask(text: str | None, more: list[dict] | None) -> str | None:
 
 def redact(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """All documents with personal data and revealing words masked in ``text``; ``n_chars`` follows."""
-    more = written(revealing_spans(found_in(docs), docs), "personal-spans").withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash", "more": "_more"})
+    more = written(revealing_spans(found_in(docs), docs), "personal-spans")
     hidden = F.arrow_udf(
         lambda texts, spans: pa.array([mask(t.as_py(), s.as_py()) for t, s in zip(texts, spans, strict=True)], pa.string()), "string"
     ).asNondeterministic()
-    same = (F.col("doc_id") == F.col("_id")) & (F.xxhash64(F.coalesce("text", F.lit(""))) == F.col("_hash"))
-    rows = docs.join(bounded_broadcast(more, MAX_BROADCAST_DOCS), same, "left").withColumn("text", hidden("text", "_more"))
+    # As one column, the rows may have columns of any name.
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"))
+    rows = rows.join(bounded_broadcast(more, MAX_BROADCAST_DOCS), ["doc_id", "text_hash"], "left").withColumn("masked", hidden("row.text", "more"))
+    new = {"text": F.col("masked")}
     if "n_chars" in docs.columns:
-        rows = rows.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return rows.select(docs.columns)
+        new["n_chars"] = F.length("masked").cast(docs.schema["n_chars"].dataType)
+    return rows.select([new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])

@@ -112,22 +112,23 @@ def test_a_revealing_word_is_masked_all_over_its_document(spark):
     far = f"Contact Zebediah at me@x.org today {prose(1, 60)} Thanks, zebediah"
     rows = [(0, far, None, None, 0, "")] + [(i, f"{prose(1, 60)} today", None, None, 0, "") for i in range(1, 60)]
     masked = {r.doc_id: r.text for r in personal.redact(spark, spark.createDataFrame(rows, SCHEMA), "").collect()}
-    assert masked[0] == f"[TERM] [TERM] at [EMAIL] today {prose(1, 60)} [TERM], [TERM]"
+    # Other words that only this text has are no names, and stay.
+    assert masked[0] == f"Contact [TERM] at [EMAIL] today {prose(1, 60)} Thanks, [TERM]"
     assert masked[1] == rows[1][1]
 
 
 def test_benchmark_windows_against_brute_force(spark, odd_docs):
-    items = [(1, prose(1, 300)[100:300]), (2, "two WORDS"), (3, None), (4, "?"), (4, prose(3, 60))]
+    items = [(1, prose(1, 300)[100:300]), (None, prose(3, 900)[-200:]), (2, "two WORDS"), (3, None), (4, "?"), (4, prose(3, 60))]
     words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").lower())
-    windows = {tuple(w[i : i + 10]): str(k) for k, t in items if (w := words(t)) for i in range(max(1, len(w) - 9))}
+    windows = {tuple(w[i : i + 10]): str(k or "") for k, t in items if (w := words(t)) for i in range(max(1, len(w) - 9))}
     want = {}
     for doc_id, text in texts_of(odd_docs):
         own, hit, found = words(text), set(), set()
         for size in {len(w) for w in windows}:
             for i in range(len(own) - size + 1):
-                if item := windows.get(tuple(own[i : i + size])):
+                if (item := windows.get(tuple(own[i : i + size]))) is not None:
                     hit.update(range(i, i + size))
-                    found.add(item)
+                    found.update({item} - {""})
         want[doc_id] = (len(own), len(hit), sorted(found))
     got = decontaminate.overlaps(odd_docs, spark.createDataFrame(items, "item_id long, text string")).collect()
     assert {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in got} == want
@@ -164,7 +165,7 @@ def test_language_on_held_out_texts(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang")
     rows = language.language_predictions(spark, sf001).join(docs, "doc_id").where("held_out").collect()
     assert sum(r.lang == r.lang_pred for r in rows) > 0.93 * len(rows)
-    assert language.LanguageModel({"en": b"text"}).classify("123 !") == ("und", 0.0, False)
+    assert all(language.LanguageModel({"en": b"text"}).classify(t) == ("und", 0.0, False) for t in ("123 !", "½ ²", "Ⅷ", "", None))
 
 
 def test_toxicity_on_texts_it_has_not_seen():
