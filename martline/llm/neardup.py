@@ -33,7 +33,7 @@ CHANCE = 0.34 / 1024
 #: Ids that are sent to every executor; more of them join by shuffle.
 MAX_BROADCAST_IDS = 2_000_000
 #: Bytes of text hashed together.
-GROUP_BYTES = 2_000_000
+GROUP_BYTES = 500_000
 
 _SKETCH = "struct<n_shingles: bigint, total: bigint, mixed: bigint, registers: binary, bands: array<bigint>>"
 _FOLD = np.arange(256, dtype=np.uint64)
