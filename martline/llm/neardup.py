@@ -12,7 +12,7 @@ with that whole group, on full sets and in blocks of bounded size, without a row
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +34,8 @@ CHANCE = 0.34 / 1024
 MAX_BROADCAST_IDS = 2_000_000
 #: Bytes of text hashed together.
 GROUP_BYTES = 500_000
+#: Bytes whose running sums are in memory at once, however long a text is.
+PIECE = 1 << 16
 
 _SKETCH = "struct<n_shingles: bigint, total: bigint, mixed: bigint, registers: binary, bands: array<bigint>>"
 _FOLD = np.arange(256, dtype=np.uint64)
@@ -52,11 +54,34 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=2)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    up, down = np.full(size, _BASE, np.uint64), np.full(size, pow(_BASE, -1, 1 << 64), np.uint64)
-    up[0] = down[0] = 1
-    return np.cumprod(up), np.cumprod(down)
+@cache
+def _powers() -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the base and of its inverse, for places within a piece."""
+    return _progression(_BASE, PIECE), _progression(pow(_BASE, -1, 1 << 64), PIECE)
+
+
+def _progression(factor: int, size: int) -> np.ndarray:
+    values = np.full(size, factor, np.uint64)
+    values[0] = 1
+    return np.cumprod(values)
+
+
+def _word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash for the bytes of each word, from running sums that are kept for one piece of ``data`` at a time."""
+    up, down = _powers()
+    pieces = len(data) // PIECE + 1
+    step = pow(_BASE, PIECE, 1 << 64)
+    further, back = _progression(step, pieces), _progression(pow(step, -1, 1 << 64), pieces)
+    edges = np.stack([starts, ends], 1).ravel()
+    bounds = np.searchsorted(edges, np.arange(pieces + 1) * PIECE)
+    sums, before = np.empty(len(edges), np.uint64), np.zeros(1, np.uint64)
+    for k in range(pieces):
+        part = _FOLD[data[k * PIECE : (k + 1) * PIECE]]
+        running = np.concatenate([before, before + np.cumsum(part * up[: len(part)]) * further[k]])
+        here = slice(bounds[k], bounds[k + 1])
+        sums[here] = running[edges[here] - k * PIECE]
+        before = running[-1:]
+    return (sums[1::2] - sums[::2]) * down[starts % PIECE] * back[starts // PIECE]
 
 
 def shingle_sets(texts: list[bytes], words: int) -> list[np.ndarray]:
@@ -70,9 +95,7 @@ def shingle_sets(texts: list[bytes], words: int) -> list[np.ndarray]:
     space = _SPACE[data]
     edges = np.flatnonzero(np.diff(space, prepend=True))
     starts, ends = edges[::2], edges[1::2]
-    up, down = _powers(1 << max(16, int(len(data)).bit_length()))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_FOLD[data] * up[: len(data)])])
-    hashes = _mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+    hashes = _mix(_word_hashes(data, starts, ends) + (ends - starts).astype(np.uint64))
     last = np.searchsorted(starts, stops)
     if len(hashes) >= words:
         rows = len(hashes) - words + 1
@@ -121,17 +144,17 @@ def registers_of(sets: list[np.ndarray]) -> np.ndarray:
     return ((64 - np.minimum(exponent, 64)).clip(0, 63) * 1024 + ((mantissa - 0.5) * 2048).astype(np.int64).clip(0, 1023)).astype("<u2")
 
 
-def _grouped(texts: pa.Array) -> list[list[bytes]]:
-    """UTF-8 texts in groups of a bounded size; null is empty."""
-    groups, size = [[]], 0
+def _grouped(texts: pa.Array) -> Iterator[list[bytes]]:
+    """UTF-8 texts in groups of a bounded size, one group at a time; null is empty."""
+    group, size = [], 0
     for value in texts:
-        text = value.as_buffer().to_pybytes() if value.is_valid else b""
+        group.append(value.as_buffer().to_pybytes() if value.is_valid else b"")
+        size += len(group[-1])
         if size > GROUP_BYTES:
-            groups.append([])
-            size = 0
-        groups[-1].append(text)
-        size += len(text)
-    return groups
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
 
 
 def sketch_text(text: Column, words: int) -> Column:
