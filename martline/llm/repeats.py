@@ -30,6 +30,9 @@ ANCHOR = 48
 MAX_BROADCAST_PLACES = 5_000_000
 MAX_BROADCAST_DOCS = 300_000
 
+#: Bytes of a text that are hashed at once, however long it is.
+PIECE = 1 << 17
+
 _BASE = 0xD1342543DE82EF95  # odd, so that it has an inverse
 _BYTES = (np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) ^ np.uint64(0x2545F4914F6CDD1D)
 
@@ -59,6 +62,18 @@ def _sliding(values: np.ndarray, width: int, keep: np.ufunc, pad: int) -> np.nda
 
 def anchors(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Places, hashes and context hashes of the anchors of a text; none if it is shorter than ``length``."""
+    parts = []
+    for begin in range(0, max(1, len(text)), PIECE):
+        # Windows and contexts reach no further than ``length`` to either side of a place.
+        low = max(0, begin - length)
+        at, hashes, contexts = _anchors(text[low : begin + PIECE + length], length)
+        own = slice(*np.searchsorted(at + low, [begin, begin + PIECE]))
+        parts.append((at[own] + low, hashes[own], contexts[own]))
+    at, hashes, contexts = (np.concatenate(column) for column in zip(*parts, strict=True))
+    return at, hashes, contexts
+
+
+def _anchors(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     size = len(text)
     if size < length:
         return np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.uint64)
@@ -127,18 +142,25 @@ def _key() -> Column:
 
 
 def _marks(documents: DataFrame, length: int) -> DataFrame:
-    """One row for each anchor: document key, place, hash, context hash, and bytes of context on both sides."""
+    """One row for each anchor: document key, place, hash, context hash, and bytes of context on both sides.
+
+    Anchors in a row with equal hashes and contexts, as in a long run of one character, are one
+    row from ``at`` to ``until``. They are so close that their repeats overlap.
+    """
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["key", "at", "anchor", "context", "before", "after"]
+        names = ["key", "at", "until", "anchor", "context", "before", "after"]
         for batch in batches:
             parts, size = [], 0
             for key, text in zip(batch["key"].to_pylist(), batch["text"], strict=True):
                 data = text.as_buffer().to_pybytes() if text.is_valid else b""
                 at, hashes, contexts = anchors(data, length)
                 if len(at):
+                    changes = 1 + np.flatnonzero((hashes[1:] != hashes[:-1]) | (contexts[1:] != contexts[:-1]))
+                    first, until = np.append(0, changes), at[np.append(changes, len(at)) - 1]
+                    at, hashes, contexts = at[first], hashes[first], contexts[first]
                     before, after = np.minimum(at, length - ANCHOR), np.minimum(len(data) - at, length)
-                    parts.append((np.full(len(at), key), at, hashes.astype(np.int64), contexts.astype(np.int64), before, after))
+                    parts.append((np.full(len(at), key), at, until, hashes.astype(np.int64), contexts.astype(np.int64), before, after))
                     size += len(at)
                 if size > 200_000:
                     yield _batch(names, parts)
@@ -147,11 +169,11 @@ def _marks(documents: DataFrame, length: int) -> DataFrame:
                 yield _batch(names, parts)
 
     rows = documents.select(_key().alias("key"), "text")
-    return rows.mapInArrow(mark, "key bigint, at int, anchor bigint, context bigint, before int, after int")
+    return rows.mapInArrow(mark, "key bigint, at int, until int, anchor bigint, context bigint, before int, after int")
 
 
 def _batch(names: list[str], parts: list[tuple]) -> pa.RecordBatch:
-    small = {"at", "before", "after"}
+    small = {"at", "until", "before", "after"}
     columns = [np.concatenate([p[i] for p in parts]) for i in range(len(names))]
     return pa.RecordBatch.from_arrays([pa.array(c, pa.int32() if n in small else pa.int64()) for n, c in zip(names, columns, strict=True)], names)
 
@@ -217,7 +239,7 @@ def repeated_spans(documents: DataFrame, length: int = 400) -> DataFrame:
     marks = written(_marks(documents, length), "anchors")
     # One occurrence stands for all with the same surroundings.
     kinds = marks.groupBy("anchor", "context").agg(
-        F.count("*").alias("n"), *[F.first(c).alias(c) for c in ("key", "at", "before", "after")]
+        F.sum(F.when(F.col("until") > F.col("at"), 2).otherwise(1)).alias("n"), *[F.first(c).alias(c) for c in ("key", "at", "before", "after")]
     )
     kinds = written(kinds, "anchor-contexts")
     # Where every context occurs twice, all is repeated as far as it reaches, and nothing needs comparing.
@@ -226,8 +248,8 @@ def repeated_spans(documents: DataFrame, length: int = 400) -> DataFrame:
     alone = kinds.where((F.col("least") > 1) & (F.col("before") + F.col("after") >= length)).select("anchor", "context", "before", "after")
     wanted = written(kinds.where("least = 1").select("key", "at", (F.col("n") > 1).alias("many")), "anchor-places")
     reach = written(alone.union(_compared(_with_text(wanted, documents, length), length)), "repeat-reach")
-    spans = marks.select("key", "at", "anchor", "context").join(reach, ["anchor", "context"])
-    span = F.shiftleft((F.col("at") - F.col("before")).cast("long"), 32) + F.col("at") + F.col("after")
+    spans = marks.select("key", "at", "until", "anchor", "context").join(reach, ["anchor", "context"])
+    span = F.shiftleft((F.col("at") - F.col("before")).cast("long"), 32) + F.col("until") + F.col("after")
     merged = F.arrow_udf(lambda lists: pa.array([_merged(spans.as_py()) for spans in lists], pa.list_(pa.int32())), "array<int>")
     return written(spans.groupBy("key").agg(merged(F.collect_set(span)).alias("spans")), "repeat-spans")
 

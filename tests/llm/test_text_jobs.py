@@ -46,9 +46,8 @@ def test_encoding_equals_the_tokenizers_library(spark, odd_docs):
     assert tokenize.token_digests(odd_docs, ours).count() == odd_docs.count()
 
 
-def test_repeated_strings_against_brute_force(odd_docs):
-    length = 400
-    data = [(d, (t or "").encode()) for d, t in texts_of(odd_docs)]
+def assert_repeats_are_gone(docs, length=400):
+    data = [(d, (t or "").encode()) for d, t in texts_of(docs)]
     seen = Counter(b[i : i + length] for _, b in data for i in range(len(b) - length + 1))
     want = Counter()
     for doc_id, text in data:
@@ -57,10 +56,22 @@ def test_repeated_strings_against_brute_force(odd_docs):
             if seen[text[i : i + length]] > 1:
                 gone[i : i + length] = True
         want[doc_id, np.frombuffer(text, np.uint8)[~gone].tobytes(), int((np.diff(gone.astype(int), prepend=0) == 1).sum())] += 1
-    got = Counter((r.doc_id, bytes(r.bytes), r.n_spans) for r in repeats.without_repeats(odd_docs, length).collect())
+    got = Counter((r.doc_id, bytes(r.bytes), r.n_spans) for r in repeats.without_repeats(docs, length).collect())
     assert got == want
 
 
+def test_repeated_strings_against_brute_force(odd_docs):
+    assert_repeats_are_gone(odd_docs)
+
+
+def test_runs_of_one_character_and_short_periods(spark):
+    noise = lambda seed: "".join(random.Random(seed).choices("abcdefgh ", k=300))
+    texts = ["x" * 5000, noise(1) + "x" * 399 + noise(2), noise(3) + "x" * 400, "ab" * 200, noise(4) + "ab" * 300 + noise(5), "-" * 401, "=" * 400, noise(6) + "123" * 2000 + noise(1)]
+    assert_repeats_are_gone(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    rows = repeats._marks(spark.createDataFrame([(1, "x" * 50_000)], "doc_id long, text string"), 400)
+    assert rows.count() < 1000
+
+
 def test_near_duplicates_against_all_pairs(odd_docs):
     def shingles(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
