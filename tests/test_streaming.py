@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from martline.plans.retail import MART_SCHEMA, gender_mart, load_dimensions, new_warehouse
+from martline.plans.warehouse import ARRIVALS_SCHEMA
 from martline.sources.landed import TRANSACTION_SCHEMA, TOLL_LINES_SCHEMA
 from martline.streaming import retail as streams
 from martline.streaming import toll as toll_streams
@@ -201,3 +202,19 @@ def test_labels_follow_the_time_of_receipt_within_one_batch(spark, sf0001, tmp_p
     replay(spark, tmp_path, [lines], start)
     got = sorted((r["invoice_no"] or "", r["category"]) for r in warehouse.fact().collect())
     assert got == sorted([("I-1", old), ("I-2", new), ("", old), ("", new)])
+
+
+def test_lines_are_not_shuffled_to_find_first_arrivals(spark):
+    day, at = dt.date(2024, 1, 10), lambda hour: dt.datetime(2024, 1, 10, hour)
+    rows = [("I-1", 8), ("I-1", 8), ("I-2", 8), ("I-2", 9), ("known", 9), ("split", 9), ("split", 10), ("loaded", 9)]
+    batch = spark.createDataFrame([line(invoice, day, received=at(hour)) for invoice, hour in rows], TRANSACTION_SCHEMA)
+    known = spark.createDataFrame([("known", at(7)), ("split", at(9)), ("elsewhere", at(7))], ARRIVALS_SCHEMA)
+    loaded = spark.createDataFrame([("loaded",), (None,)], "invoice_no string")
+    invoices = streams.batch_invoices(batch, known, loaded)
+    assert invoices.count() == 5
+    found = streams.first_arrivals(batch, invoices)
+    plan = found._jdf.queryExecution().executedPlan().toString().split("InMemoryRelation")[0]
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+    assert sorted((r["invoice_no"], r["received_at"].hour) for r in found.collect()) == [("I-1", 8), ("I-1", 8), ("I-2", 8)]
+    assert [(r["invoice_no"], r["received_at"].hour) for r in streams.split_arrivals(batch, invoices).collect()] == [("split", 9)]
+    invoices.unpersist()
