@@ -218,3 +218,13 @@ def test_lines_are_not_shuffled_to_find_first_arrivals(spark):
     assert sorted((r["invoice_no"], r["received_at"].hour) for r in found.collect()) == [("I-1", 8), ("I-1", 8), ("I-2", 8)]
     assert [(r["invoice_no"], r["received_at"].hour) for r in streams.split_arrivals(batch, invoices).collect()] == [("split", 9)]
     invoices.unpersist()
+
+
+def test_distinct_lines_of_a_day_go_to_few_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(streams, "LINES_PER_TASK", 100)
+    out, days = str(tmp_path / "distinct"), [dt.date(2024, 1, 1) + dt.timedelta(days=i) for i in range(20)]
+    rows = [line(f"I-{i}", day) for day in days for i in range(20)]
+    replay(spark, tmp_path, [rows + rows[:50]], lambda s, cp: streams.start_distinct_lines(s, out, cp))
+    assert rows_of(spark.read.parquet(out).drop("received_day").collect()) == rows_of(rows)
+    # Five tasks share 20 days: each day has a file of its own, and up to one more where tasks meet.
+    assert len(list((tmp_path / "distinct").glob("received_day=*/*.parquet"))) <= 20 + 5
