@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martline.llm.components import components
-from martline.llm.shared import written
+from martline.llm.shared import bounded_batches, written
 from martline.operators.relational import bounded_broadcast
 
 #: With 32 bands of 6 registers, a pair at 0.85 similarity shares no band once in four million.
@@ -346,6 +346,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataF
 
     Rows without a doc_id all stay, as nothing tells them from the one to keep.
     """
+    bounded_batches(spark)
     others = near_duplicates(docs).where("doc_id != component_id").select("doc_id")
     others = bounded_broadcast(written(others, "copies"), MAX_BROADCAST_IDS)
     return docs.join(others, "doc_id", "left_anti").select(docs.columns)

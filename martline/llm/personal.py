@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martline.llm.shared import written
+from martline.llm.shared import bounded_batches, written
 from martline.operators.relational import bounded_broadcast
 
 KINDS = ["email", "ip", "card", "phone", "term"]
@@ -216,13 +216,21 @@ def mask(text: str | None, more: list[dict] | None) -> str | None:
 
 def redact(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """All documents with personal data and revealing words masked in ``text``; ``n_chars`` follows."""
-    more = written(revealing_spans(found_in(docs), docs), "personal-spans")
+    bounded_batches(spark)
+    key, found = ["doc_id", "text_hash"], found_in(docs)
+    more = written(revealing_spans(found, docs), "personal-spans")
+    # Most texts hold no personal data, and need not pass through Python again.
+    held = found.where(F.size("spans") > 0).select(*key).distinct().join(more, key, "left").select(F.struct(*key).alias("held"), "more")
     hidden = F.arrow_udf(
         lambda texts, spans: pa.array([mask(t.as_py(), s.as_py()) for t, s in zip(texts, spans, strict=True)], pa.string()), "string"
     ).asNondeterministic()
     # As one column, the rows may have columns of any name.
     rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"))
-    rows = rows.join(bounded_broadcast(more, MAX_BROADCAST_DOCS), ["doc_id", "text_hash"], "left").withColumn("masked", hidden("row.text", "more"))
+    # Null-safe: a document without an id has its personal data masked too.
+    same = F.col("doc_id").eqNullSafe(F.col("held.doc_id")) & (F.col("text_hash") == F.col("held.text_hash"))
+    rows = rows.join(bounded_broadcast(written(held, "personal-documents"), MAX_BROADCAST_DOCS), same, "left")
+    masked = hidden(F.when(F.col("held").isNotNull(), F.col("row.text")), "more")
+    rows = rows.withColumn("masked", F.coalesce(masked, "row.text"))
     new = {"text": F.col("masked")}
     if "n_chars" in docs.columns:
         new["n_chars"] = F.length("masked").cast(docs.schema["n_chars"].dataType)

@@ -27,6 +27,8 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martline.llm.shared import bounded_batches
+
 #: Words kept by a worker before its cache starts afresh (about 200 bytes each).
 CACHED_WORDS = 150_000
 #: Characters whose words are encoded together.
@@ -294,6 +296,7 @@ def token_round_trip(spark: SparkSession, tables: str, vocabulary_path: str | No
 
 def tokenized(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """The documents as packed token ids, without those whose ids do not decode to any text."""
+    bounded_batches(spark)
     vocabulary = Vocabulary.load(default_path())
     both = docs.select("doc_id", "lang", "source", encode_and_decode(F.col("text"), vocabulary).alias("both"))
     both = both.select("doc_id", "lang", "source", "both.*").where(F.length("decoded") > 0)

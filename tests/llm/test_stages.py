@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 import corpus_pipeline
+import pyarrow as pa
+import pytest
+
+from martline.llm import personal
 
 from .test_text_jobs import prose
 
@@ -38,3 +42,21 @@ def test_stages_accept_an_empty_table(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+@pytest.mark.parametrize("stage", [name for name, _ in corpus_pipeline.STAGES if name != "benchmark_overlap"])
+def test_long_texts_go_to_python_in_small_batches(spark, tmp_path, stage):
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    dict(corpus_pipeline.STAGES)[stage](spark, spark.createDataFrame([], SCHEMA), str(tmp_path))
+    texts = spark.range(0, 4_000, numPartitions=1).selectExpr("repeat('word ', 1000) AS text")
+    sizes = lambda batches: (pa.RecordBatch.from_pydict({"size": [b.nbytes]}) for b in batches)
+    got = [r.size for r in texts.mapInArrow(sizes, "size long").collect()]
+    assert sum(got) >= 20_000_000 and max(got) < 2_000_000
+
+
+def test_redaction_reaches_copies_and_rows_without_an_id(spark):
+    text = f"{prose(1, 20)} me@x.org"  # an invented address
+    rows = [(i, t, None, None, 0, None, None, None) for i, t in [(None, text), (1, text), (1, text), (2, None), (3, prose(2, 20)), (None, "")]]
+    got = sorted((r.doc_id or 0, r.text or "") for r in personal.redact(spark, spark.createDataFrame(rows, SCHEMA), "").collect())
+    masked = f"{prose(1, 20)} [EMAIL]"
+    assert got == sorted([(0, masked), (1, masked), (1, masked), (2, ""), (3, prose(2, 20)), (0, "")])
