@@ -49,6 +49,21 @@ def test_compaction_keeps_every_row_in_fewer_files(spark):
     assert rows_of(warehouse.fact().collect()) == before + rows_of([row("K-1")])
 
 
+def test_compaction_deals_many_rows_to_several_files(spark):
+    warehouse = retail.new_warehouse(spark, "test-compaction-rows")
+    for turn in range(4):
+        committed(spark, warehouse, [row(f"I-{turn}-{i}") for i in range(30)], turn)
+    before = rows_of(warehouse.fact().collect())
+    done = warehouse.compact(file_rows=40)
+    rows = [r["count"] for r in warehouse.read_version("fact", done, FACT_SCHEMA).groupBy(F.input_file_name()).count().collect()]
+    assert len(rows) == 3 and max(rows) < 60 and rows_of(warehouse.fact().collect()) == before
+    # Full files stay as they are when more rows come.
+    assert warehouse.compact(file_rows=40) is None
+    committed(spark, warehouse, [row("K-1"), row("K-2"), row("K-3")], 9)
+    assert warehouse.compact(file_rows=40) is not None
+    assert done in {r.load_id for r in warehouse.current_folders("fact").collect()}
+
+
 def test_restated_labels_leave_no_drift(spark):
     warehouse = retail.new_warehouse(spark, "test-restatement")
     same = committed(spark, warehouse, [row("I-0", 5, "Toys")])
